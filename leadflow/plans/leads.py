@@ -91,3 +91,37 @@ def crm_match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report of the funnel from export lines to enriched CRM contacts."""
+    from leadflow.plans import enrich as enrich_plan
+    from leadflow.plans import ingest as ingest_plan
+    from leadflow.sources.engagements import read_engagements
+
+    def metric(name: str, df: DataFrame, value=None) -> DataFrame:
+        value = value if value is not None else F.count("*")
+        return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    e = read_engagements(spark, data_dir)
+    snap = crm.snapshot_contacts(read_table(spark, data_dir, "crm_pages"))
+    enriched = enrich_plan.enriched_contacts(spark, data_dir)
+    found = enrich_plan.latest_org_per_domain(spark, data_dir).where("organization_found").select(
+        F.col("domain").alias("_d")
+    )
+    with_org = enriched.join(found, enriched["domain"] == found["_d"], "left_semi")
+    parts = [
+        metric("export_lines", read_table(spark, data_dir, "engagements")),
+        metric("engagers", e, F.count_distinct("profileLink")),
+        metric("contacts_built", ingest_plan.build_contacts(spark, data_dir)),
+        metric("contacts_new", ingest_plan.new_contacts(spark, data_dir)),
+        metric("warehouse_leads", warehouse_leads(spark, data_dir)),
+        metric("leads_to_push", lead_sync_records(spark, data_dir)),
+        metric("crm_contacts", snap, F.count_distinct("vid")),
+        metric("crm_with_email", enriched),
+        metric("crm_with_organization", with_org),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
