@@ -66,3 +66,11 @@ def crm_stage_by_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts per (post_id, organic_social_stage), nulls as their own groups."""
     flat = crm.flatten_fixed(snapshot(spark, data_dir), ["post_id", "organic_social_stage"])
     return flat.groupBy("post_id", "organic_social_stage").agg(F.count("vid").alias("contacts"))
+
+
+def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM contacts and engagement profiles grouped into people, transitively."""
+    from leadflow.operators.identity import identity_clusters
+    from leadflow.sources.engagements import read_engagements
+
+    return identity_clusters(snapshot(spark, data_dir), read_engagements(spark, data_dir))

@@ -109,3 +109,29 @@ def profile_link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose sheet entry is missing, blank or listed twice."""
     return eg.post_lookup_gaps(_e(spark, data_dir), read_post_links(spark, data_dir))
+
+
+def contact_headline_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's headline periods, merged into a stored history table.
+
+    The landed exports are merged into a history table in a fresh folder
+    (empty at the start), closing current periods whose headline changed;
+    the written table is returned.
+    """
+    from leadflow.operators import history
+
+    out = new_work_dir(spark, "headline-history")
+    empty = spark.createDataFrame(
+        [],
+        "profileLink string, occupation string, from_export_id bigint, from_row_no bigint, "
+        "valid_from timestamp, valid_to timestamp, is_current boolean",
+    )
+    history.merge_history(empty, _e(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def post_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared people and Jaccard index for every pair of posts sharing someone."""
+    from leadflow.operators import overlap
+
+    return overlap.post_overlap(overlap.audience(_e(spark, data_dir)))

@@ -125,3 +125,18 @@ def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def lead_stage_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every engaged person's chance of becoming a qualified lead.
+
+    Trained on people the CRM holds with a known sales stage; returns
+    (profileLink, label, score) with label null for people not in the CRM.
+    """
+    from leadflow.operators import propensity
+    from leadflow.sources.engagements import read_engagements
+
+    features = propensity.engagement_features(read_engagements(spark, data_dir)).cache()
+    labels = propensity.stage_labels(crm.snapshot_contacts(read_table(spark, data_dir, "crm_pages")))
+    scores, _model = propensity.train_and_score(features, labels)
+    return scores
