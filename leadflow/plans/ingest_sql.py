@@ -140,6 +140,45 @@ SELECT companyUrl, CAST(replace(split_part(t, ' ', 1), ',', '') AS BIGINT) AS fo
 FROM p
 QUALIFY row_number() OVER (PARTITION BY companyUrl ORDER BY export_id DESC, row_no DESC) = 1"""
 
+ENGAGEMENT_ROW_QUARANTINE = f"""WITH {E_CTE},
+pos AS (
+  SELECT export_id, row_no, count(*) AS copies, bool_or(profileLink IS NULL) AS no_link,
+    bool_or(postUrl IS NULL) AS no_post
+  FROM e GROUP BY 1, 2
+)
+SELECT export_id, row_no, 'null_profile_link' AS reason, copies FROM pos WHERE no_link
+UNION ALL SELECT export_id, row_no, 'null_post_url', copies FROM pos WHERE no_post
+UNION ALL SELECT export_id, row_no, 'repeated_line', copies FROM pos WHERE copies > 1"""
+
+INGEST_ENGAGEMENTS = f"""
+SELECT 'contacts' AS table_name, (SELECT count(*) FROM ({NEW_CONTACTS})) AS rows_loaded
+UNION ALL SELECT 'companies', (SELECT count(*) FROM ({NEW_COMPANIES}))
+UNION ALL SELECT 'posts', (SELECT count(*) FROM ({NEW_POSTS}))"""
+
+REFRESH_COMPANY_FOLLOWERS = f"""WITH {E_CTE},
+latest AS (
+  SELECT {slug_sql('companyName')} AS companyId, companyName, companyUrl, followersCount FROM e
+  WHERE companyName IS NOT NULL AND companyUrl IS NOT NULL AND followersCount IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY companyUrl ORDER BY export_id DESC, row_no DESC) = 1
+)
+SELECT s.companyId, s.companyName, s.companyUrl, coalesce(l.followersCount, s.followersCount) AS followersCount
+FROM wh_companies s LEFT JOIN latest l ON l.companyUrl = s.companyUrl
+UNION ALL
+SELECT companyId, companyName, companyUrl, followersCount FROM latest l
+WHERE NOT EXISTS (SELECT 1 FROM wh_companies s WHERE s.companyUrl = l.companyUrl)"""
+
+BACKFILL_POST_NAMES = """WITH entry AS (
+  SELECT link, post, id FROM post_links
+  QUALIFY row_number() OVER (PARTITION BY link ORDER BY sheet_row) = 1
+)
+SELECT p.postUrl, p.platform,
+  CASE WHEN en.link IS NOT NULL AND (p.postId IS NULL OR p.postId = '') THEN en.id ELSE p.postId END AS postId,
+  CASE WHEN en.link IS NOT NULL AND (p.postName IS NULL OR p.postName = '') THEN en.post ELSE p.postName END
+    AS postName
+FROM wh_posts p LEFT JOIN entry en ON en.link = p.postUrl"""
+
+WAREHOUSE_QUERY = """SELECT c.*, p.postName FROM wh_contacts c LEFT JOIN wh_posts p ON c.postId = p.postId"""
+
 SQL = {
     "read_engagements": READ_ENGAGEMENTS,
     "engagement_post_join": ENGAGEMENT_POST_JOIN,
@@ -153,4 +192,9 @@ SQL = {
     "company_slug_collisions": COMPANY_SLUG_COLLISIONS,
     "stored_key_duplicates": STORED_KEY_DUPLICATES,
     "company_followers_parsed": COMPANY_FOLLOWERS_PARSED,
+    "engagement_row_quarantine": ENGAGEMENT_ROW_QUARANTINE,
+    "ingest_engagements": INGEST_ENGAGEMENTS,
+    "refresh_company_followers": REFRESH_COMPANY_FOLLOWERS,
+    "backfill_post_names": BACKFILL_POST_NAMES,
+    "warehouse_query": WAREHOUSE_QUERY,
 }

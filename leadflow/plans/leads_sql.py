@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from leadflow.plans.crm_sql import ENTRIES_CTE, VALIDATION_CTE
-from leadflow.plans.ingest_sql import py_strip_sql
+from leadflow.plans.crm_sql import ENTRIES_CTE, SNAPSHOT_CTE, VALIDATION_CTE
+from leadflow.plans.enrich_sql import ENRICHED_CONTACTS, ENRICHED_CTE
+from leadflow.plans.ingest_sql import BUILD_CONTACTS, NEW_CONTACTS, READ_ENGAGEMENTS, py_strip_sql
+
+_SNAPSHOT = f"WITH {SNAPSHOT_CTE} SELECT * FROM snap"
+_WITH_ORG = f"""WITH {ENRICHED_CTE}
+SELECT * FROM enriched WHERE domain IN (SELECT domain FROM latest WHERE organization_found)"""
 
 _LEAD_COLS = (
     "sourceUserId", "name", "occupation", "profileLink", "degree", "companyUrl", "postId",
@@ -73,10 +78,22 @@ SELECT r.hs_linkedin_url AS profileLink, c.vid, c.matches
 FROM records r JOIN crm_norm c ON {_norm('r.hs_linkedin_url')} = c.n
 WHERE r.hs_linkedin_url IS NOT NULL"""
 
+LEAD_FUNNEL = f"""
+SELECT 'export_lines' AS metric, (SELECT count(*) FROM engagements) AS value
+UNION ALL SELECT 'engagers', (SELECT count(DISTINCT profileLink) FROM ({READ_ENGAGEMENTS}))
+UNION ALL SELECT 'contacts_built', (SELECT count(*) FROM ({BUILD_CONTACTS}))
+UNION ALL SELECT 'contacts_new', (SELECT count(*) FROM ({NEW_CONTACTS}))
+UNION ALL SELECT 'warehouse_leads', (SELECT count(*) FROM ({WAREHOUSE_LEADS}))
+UNION ALL SELECT 'leads_to_push', (SELECT count(*) FROM ({LEAD_SYNC}))
+UNION ALL SELECT 'crm_contacts', (SELECT count(DISTINCT vid) FROM ({_SNAPSHOT}))
+UNION ALL SELECT 'crm_with_email', (SELECT count(*) FROM ({ENRICHED_CONTACTS}))
+UNION ALL SELECT 'crm_with_organization', (SELECT count(*) FROM ({_WITH_ORG}))"""
+
 SQL = {
     "warehouse_leads": WAREHOUSE_LEADS,
     "lead_sync": LEAD_SYNC,
     "lead_sync_counts": LEAD_SYNC_COUNTS,
     "new_leads_per_post": NEW_LEADS_PER_POST,
     "crm_match_normalized": CRM_MATCH_NORMALIZED,
+    "lead_funnel": LEAD_FUNNEL,
 }
