@@ -20,35 +20,50 @@ from pyspark.sql import functions as F
 from leadflow.session import checkpoint_root
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int = 3
+) -> DataFrame:
     """(node, cluster) for labelled nodes; ``nodes`` has (node, label) with null labels for hubs.
 
-    Raises if the labels have not settled after ``max_rounds`` rounds rather
-    than return a partial answer.
+    Only nodes whose label improved in the last round offer labels in the
+    next one, so late rounds touch a small frontier rather than the whole
+    graph. Rounds are persisted, and every ``checkpoint_every`` rounds the
+    labels and frontier are checkpointed to the shared folder, which bounds
+    both the lineage and the work a lost executor forces to redo. Raises if
+    the labels have not settled after ``max_rounds`` rounds rather than
+    return a partial answer.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", "label").checkpoint()
-    for _ in range(max_rounds):
+    frontier = labels.where(F.col("label").isNotNull())
+    held: list[DataFrame] = []
+    for round_no in range(1, max_rounds + 1):
         offered = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .where(F.col("label").isNotNull())
+            both.join(frontier.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("_offer"))
         )
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.col("_offer")).alias("label"),
-            F.coalesce(F.col("_offer") < F.col("label"), F.col("label").isNull() & F.col("_offer").isNotNull()).alias(
-                "_changed"
-            ),
+        improved = (
+            offered.join(labels, "node")
+            .where(F.col("label").isNull() | (F.col("_offer") < F.col("label")))
+            .select("node", F.col("_offer").alias("label"))
         )
-        updated = updated.checkpoint()
-        if updated.where("_changed").limit(1).count() == 0:
-            return updated.select("node", F.col("label").alias("cluster"))
-        labels = updated.drop("_changed")
+        labels = labels.join(improved.withColumnRenamed("label", "_new"), "node", "left").select(
+            "node", F.coalesce(F.col("_new"), F.col("label")).alias("label")
+        )
+        if round_no % checkpoint_every == 0:
+            improved, labels = improved.checkpoint(), labels.checkpoint()
+        else:
+            improved, labels = improved.persist(), labels.persist()
+        if improved.limit(1).count() == 0:
+            result = labels.select("node", F.col("label").alias("cluster"))
+            for df in held:
+                df.unpersist()
+            return result
+        held += [improved, labels]
+        frontier = improved
     raise RuntimeError(f"identity components did not settle in {max_rounds} rounds")
 
 

@@ -65,15 +65,15 @@ def create_payload(leads: DataFrame) -> DataFrame:
     )
 
 
+def create_payload_json() -> F.Column:
+    """{"properties": {...}} of the create properties, null values kept."""
+    props = F.struct(*[F.col(c) for c in CREATE_PROPERTIES])
+    return F.to_json(F.struct(props.alias("properties")), {"ignoreNullFields": "false"})
+
+
 def create_records_json(payload: DataFrame, key: str = "hs_linkedin_url") -> DataFrame:
     """Outbox rows: (record_key, payload) with payload {"properties": {...}}.
 
     Create records keep null values in the JSON.
     """
-    props = F.struct(*[F.col(c) for c in CREATE_PROPERTIES])
-    return payload.select(
-        F.col(key).alias("record_key"),
-        F.to_json(F.struct(props.alias("properties")), {"ignoreNullFields": "false"}).alias(
-            "payload"
-        ),
-    )
+    return payload.select(F.col(key).alias("record_key"), create_payload_json().alias("payload"))

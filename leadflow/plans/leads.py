@@ -37,15 +37,23 @@ def lead_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lead sync: write the create outbox and return the records.
 
     Lists whose read is incomplete are left out of the CRM side. The outbox
-    holds (record_key, payload) with payload {"properties": {...}}, nulls
-    kept; the run's counts go beside it.
+    holds the create properties plus (record_key, payload) with payload
+    {"properties": {...}}, nulls kept. It is computed once and written; the
+    run's counts and the returned records are read from the written outbox.
     """
+    from leadflow.schemas import CREATE_PROPERTIES
+
     records = lead_sync_records(spark, data_dir)
+    rows = records.select(
+        *CREATE_PROPERTIES,
+        F.col("hs_linkedin_url").alias("record_key"),
+        ld.create_payload_json().alias("payload"),
+    )
     out = new_work_dir(spark, "lead-sync")
-    ld.create_records_json(records).write.mode("overwrite").parquet(f"{out}/outbox")
+    rows.write.mode("overwrite").parquet(f"{out}/outbox")
     outbox = spark.read.parquet(f"{out}/outbox")
     lead_sync_counts_of(spark, data_dir, outbox.count()).write.mode("overwrite").parquet(f"{out}/counts")
-    return records
+    return outbox.select(*CREATE_PROPERTIES)
 
 
 def lead_sync_counts_of(spark: SparkSession, data_dir: str, leads_to_push: int | None = None) -> DataFrame:

@@ -69,15 +69,17 @@ class Warehouse:
         """Exactly the table's columns, in order and with its types."""
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self._schema(name).fields])
 
-    def append(self, name: str, df: DataFrame, load_id: str) -> int:
+    def append(self, name: str, df: DataFrame, load_id: str, count: bool = True) -> int | None:
         """Write ``df`` as load ``load_id`` of the table; return rows in that load.
 
         Rerunning the same load replaces its partition, so the append is
-        idempotent per load id.
+        idempotent per load id. The count is read from the written files'
+        metadata, not recomputed.
         """
         out = self.conform(name, df)
-        out.write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_COLUMN}={load_id}")
-        return self.spark.read.parquet(f"{self.path(name)}/{LOAD_COLUMN}={load_id}").count()
+        path = f"{self.path(name)}/{LOAD_COLUMN}={load_id}"
+        out.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).count() if count else None
 
     def load_rows(self, name: str, load_id: str) -> DataFrame:
         """The rows one load appended."""
@@ -99,9 +101,9 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
-    def seed(self, name: str, df: DataFrame) -> int:
+    def seed(self, name: str, df: DataFrame) -> None:
         """Start a table from existing rows (load id 'seed')."""
-        return self.append(name, df, "seed")
+        self.append(name, df, "seed", count=False)
 
 
 def seeded_warehouse(spark: SparkSession, root: str, contacts: DataFrame, companies: DataFrame, posts: DataFrame) -> Warehouse:
