@@ -67,11 +67,15 @@ def components(
     raise RuntimeError(f"identity components did not settle in {max_rounds} rounds")
 
 
-def identity_graph(snapshot: DataFrame, profile_links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (node, label, real) and edges (src, dst) of the identity graph."""
+def identity_graph(contacts: DataFrame, profile_links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (node, label) and edges (src, dst) of the identity graph.
+
+    ``contacts`` holds listed CRM contacts (vid, properties); a vid listed
+    several times contributes the URL and email of every listing.
+    """
     from leadflow.functions.text import py_strip
 
-    contacts = snapshot.where(F.col("vid").isNotNull()).select(
+    contacts = contacts.where(F.col("vid").isNotNull()).select(
         F.concat(F.lit("vid:"), F.col("vid").cast("string")).alias("vid_node"),
         py_strip(F.col("properties")["hs_linkedin_url"]["value"]).alias("_url"),
         F.lower(py_strip(F.col("properties")["email"]["value"])).alias("_email"),
@@ -95,10 +99,10 @@ def identity_graph(snapshot: DataFrame, profile_links: DataFrame) -> tuple[DataF
     return real.unionByName(hubs), link_edges.unionByName(email_edges)
 
 
-def identity_clusters(snapshot: DataFrame, e: DataFrame) -> DataFrame:
+def identity_clusters(contacts: DataFrame, e: DataFrame) -> DataFrame:
     """(node, cluster, size) for every vid and profile-link node."""
     links = e.where(F.col("profileLink").isNotNull()).select("profileLink").distinct()
-    nodes, edges = identity_graph(snapshot, links)
+    nodes, edges = identity_graph(contacts, links)
     labelled = components(nodes, edges).where(~F.col("node").startswith("email:"))
     sizes = labelled.groupBy("cluster").agg(F.count("*").alias("size"))
     return labelled.join(sizes, "cluster").select("node", "cluster", "size")

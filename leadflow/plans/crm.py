@@ -73,4 +73,6 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from leadflow.operators.identity import identity_clusters
     from leadflow.sources.engagements import read_engagements
 
-    return identity_clusters(snapshot(spark, data_dir), read_engagements(spark, data_dir))
+    p = pages(spark, data_dir)
+    listed = crm.list_entries(crm.complete_pages(p))
+    return identity_clusters(listed, read_engagements(spark, data_dir))

@@ -83,9 +83,9 @@ def new_leads_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads to push that the CRM holds under a differently written profile URL."""
     leads = lead_sync_records(spark, data_dir).where(F.col("hs_linkedin_url").isNotNull())
-    snap = crm.snapshot_contacts(read_table(spark, data_dir, "crm_pages"))
+    listed = crm_pages_snapshot(spark, data_dir)
     crm_norm = (
-        snap.select("vid", normalize_profile_link(crm.prop("hs_linkedin_url")).alias("_norm"))
+        listed.select("vid", normalize_profile_link(crm.prop("hs_linkedin_url")).alias("_norm"))
         .where(F.col("_norm").isNotNull())
         .groupBy("_norm")
         .agg(F.min("vid").alias("vid"), F.count_distinct("vid").alias("matches"))

@@ -65,14 +65,10 @@ def _norm(expr: str) -> str:
 
 
 CRM_MATCH_NORMALIZED = f"""WITH {RECORDS_CTE},
-snap AS (
-  SELECT * FROM complete_entries
-  QUALIFY row_number() OVER (PARTITION BY vid ORDER BY list_id, page, position) = 1
-),
 crm_norm AS (
   SELECT {_norm("properties['hs_linkedin_url'].value")} AS n, min(vid) AS vid,
     count(DISTINCT vid) AS matches
-  FROM snap GROUP BY 1 HAVING n IS NOT NULL
+  FROM complete_entries GROUP BY 1 HAVING n IS NOT NULL
 )
 SELECT r.hs_linkedin_url AS profileLink, c.vid, c.matches
 FROM records r JOIN crm_norm c ON {_norm('r.hs_linkedin_url')} = c.n

@@ -37,7 +37,7 @@ c AS (
   SELECT 'vid:' || CAST(vid AS VARCHAR) AS v,
     {py_strip_sql("properties['hs_linkedin_url'].value")} AS url,
     lower({py_strip_sql("properties['email'].value")}) AS email
-  FROM snap WHERE vid IS NOT NULL
+  FROM complete_entries WHERE vid IS NOT NULL
 ),
 edges AS (
   SELECT v AS a, 'link:' || url AS b FROM c WHERE url IS NOT NULL AND url <> ''
@@ -46,7 +46,7 @@ edges AS (
     WHERE x.email <> '' AND strpos(x.email, '@') > 0 AND x.v <> y.v
 ),
 nodes AS (
-  SELECT v AS node FROM c
+  SELECT DISTINCT v AS node FROM c
   UNION SELECT 'link:' || url FROM c WHERE url IS NOT NULL AND url <> ''
   UNION SELECT 'link:' || profileLink FROM e WHERE profileLink IS NOT NULL
 ),
