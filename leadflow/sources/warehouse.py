@@ -91,6 +91,9 @@ class Warehouse:
         The new content is first materialised in the checkpoint folder, which
         cuts its lineage to the old files, then written over the table.
         """
+        from leadflow.session import checkpoint_root
+
+        checkpoint_root(self.spark)
         load_id = load_id or batch_load_id()
         staged = self.conform(name, df).checkpoint(eager=True)
         (
