@@ -76,3 +76,11 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pages(spark, data_dir)
     listed = crm.list_entries(crm.complete_pages(p))
     return identity_clusters(listed, read_engagements(spark, data_dir))
+
+
+def crm_list_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed pages of list reads that failed validation, with the reason, one row per landed page."""
+    return crm.rejected_pages(pages(spark, data_dir)).select(
+        "list_id", "page", "reason", "has_more", "vid_offset",
+        F.when(F.col("contacts").isNotNull(), F.size("contacts")).alias("contacts"),
+    )

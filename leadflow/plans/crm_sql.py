@@ -98,6 +98,11 @@ SELECT properties['post_id'].value AS post_id,
   properties['organic_social_stage'].value AS organic_social_stage, count(vid) AS contacts
 FROM snap GROUP BY 1, 2"""
 
+CRM_LIST_QUARANTINE = f"""WITH {VALIDATION_CTE}
+SELECT p.list_id, p.page, v.reason, p.has_more, p.vid_offset,
+  CAST(len(p.contacts) AS INTEGER) AS contacts
+FROM crm_pages p JOIN validation v ON v.list_id = p.list_id WHERE NOT v.complete"""
+
 SQL = {
     "crm_list_validation": CRM_LIST_VALIDATION,
     "crm_contacts_from_pages": CRM_CONTACTS_FROM_PAGES,
@@ -106,4 +111,5 @@ SQL = {
     "crm_duplicate_profiles": CRM_DUPLICATE_PROFILES,
     "crm_email_quality": CRM_EMAIL_QUALITY,
     "crm_stage_by_post": CRM_STAGE_BY_POST,
+    "crm_list_quarantine": CRM_LIST_QUARANTINE,
 }

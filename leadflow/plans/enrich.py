@@ -135,3 +135,8 @@ def patch_crm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_patch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the enrichment would change: old and new value per contact and property."""
     return en.patch_changes(snapshot_long(spark, data_dir), en.updates_long(enrich_updates(spark, data_dir)))
+
+
+def enrich_update_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update outbox: (record_key = vid as text, payload) without null values."""
+    return en.update_records_json(enrich_updates(spark, data_dir))

@@ -148,3 +148,8 @@ def lead_stage_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = propensity.stage_labels(crm.snapshot_contacts(read_table(spark, data_dir, "crm_pages")))
     scores, _model = propensity.train_and_score(features, labels)
     return scores
+
+
+def lead_sync_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The create outbox: (record_key, payload) per new lead, null values kept in the JSON."""
+    return ld.create_records_json(lead_sync_records(spark, data_dir))

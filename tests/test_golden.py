@@ -105,3 +105,21 @@ def test_new_leads_against_crm(spark, golden):
     assert payload[None].firstname == "" and payload[None].lastname == ""
     assert payload["p/ada"].phantombuster_source_user_id == "7"
     assert payload["p/ada"].company_id is None
+
+
+def test_outbox_payloads_round_trip(spark):
+    import json
+
+    from leadflow.plans import enrich, leads
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.01")
+    records = {r.hs_linkedin_url: r.asDict() for r in leads.lead_sync_records(spark, d).collect()}
+    outbox = leads.lead_sync_outbox(spark, d).collect()
+    assert len(outbox) == len(records)
+    for row in outbox:
+        assert json.loads(row.payload) == {"properties": records[row.record_key]}
+    updates = {str(r.vid): r.asDict() for r in enrich.enrich_updates(spark, d).collect()}
+    for row in enrich.enrich_update_outbox(spark, d).collect():
+        sent = {k: v for k, v in updates[row.record_key].items() if k != "vid" and v is not None}
+        assert json.loads(row.payload) == {"properties": sent}
