@@ -83,7 +83,8 @@ _RAW_STRINGS = (
 EXPORT_QUALITY_REPORT = f"""WITH {E_CTE},
 tok AS (
   SELECT export_id,
-    sum({" + ".join(f"(CASE WHEN {c} IN ({TOKENS}) THEN 1 ELSE 0 END)" for c in _RAW_STRINGS)}) AS null_token_cells
+    CAST(sum({" + ".join(f"(CASE WHEN {c} IN ({TOKENS}) THEN 1 ELSE 0 END)" for c in _RAW_STRINGS)}) AS BIGINT)
+      AS null_token_cells
   FROM engagements GROUP BY 1
 )
 SELECT x.export_id, count(*) AS lines, count(DISTINCT row_no) AS positions,
