@@ -93,3 +93,8 @@ def has_upper(c: Column | str) -> Column:
     """True when the text holds a character that lower-casing changes."""
     c = _col(c)
     return c != F.lower(c)
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))

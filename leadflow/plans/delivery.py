@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions.text import utc_date
 from leadflow.operators import enrich as en
 from leadflow.operators import leads as ld
 from leadflow.plans import enrich as enrich_plan
@@ -54,7 +55,7 @@ def delivery_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     ok = is_success("kind", "status")
     return (
-        log.groupBy(F.to_date("attempted_at").alias("day"), "kind")
+        log.groupBy(utc_date("attempted_at").alias("day"), "kind")
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(ok).alias("successes"),

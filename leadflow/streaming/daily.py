@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions.text import utc_date
 from leadflow.sources.engagements import apply_null_tokens
 from leadflow.streaming.exports import export_stream, run_until_caught_up
 
@@ -19,7 +20,7 @@ def daily_engagers(lines: DataFrame) -> DataFrame:
     """(postUrl, day, engagers) over lines with post, person and reaction time."""
     kept = lines.where(
         F.col("postUrl").isNotNull() & F.col("profileLink").isNotNull() & F.col("engaged_at").isNotNull()
-    ).select("postUrl", F.to_date("engaged_at").alias("day"), "profileLink")
+    ).select("postUrl", utc_date("engaged_at").alias("day"), "profileLink")
     return (
         kept.dropDuplicates(["postUrl", "day", "profileLink"])
         .groupBy("postUrl", "day")

@@ -79,3 +79,15 @@ def test_null_tokens_exact(spark):
         assert one(spark, text.null_tokens_to_null, token) is None
     for value in kept:
         assert one(spark, text.null_tokens_to_null, value) == value
+
+
+def test_utc_date_ignores_session_zone(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert str(df.select(text.utc_date("t").alias("d")).first().d) == "2026-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
