@@ -72,16 +72,19 @@ def first_line_per_profile(joined: DataFrame) -> DataFrame:
     return keep_first(joined, ["profileLink"], list(SOURCE_ORDER), cols)
 
 
-def build_contacts(joined: DataFrame, strict_people: bool = False) -> DataFrame:
+def build_contacts(
+    joined: DataFrame, strict_people: bool = False, winners: DataFrame | None = None
+) -> DataFrame:
     """First line per profile link, minus the lines that became company rows.
 
     A chosen line is dropped only if it is the very line chosen for some
     companyUrl; a company page whose first line was incomplete, or whose URL
     another line won, stays. ``strict_people`` also drops chosen lines that
-    name a company. companyId is always null.
+    name a company. companyId is always null. ``winners`` may pass in
+    company_winners(joined) when the caller already computed it.
     """
     firsts = first_line_per_profile(joined)
-    winners = company_winners(joined).select(
+    winners = (winners if winners is not None else company_winners(joined)).select(
         *[F.col(c).alias(f"_w_{c}") for c in ROW_IDENTITY]
     )
     cond = (

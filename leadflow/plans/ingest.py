@@ -14,11 +14,6 @@ from leadflow.sources.engagements import read_post_links
 from leadflow.sources.tables import read_table
 from leadflow.sources.warehouse import Warehouse, batch_load_id
 
-ENTITY_BUILDERS = {
-    "contacts": ent.build_contacts,
-    "companies": ent.build_companies,
-    "posts": ent.build_posts,
-}
 ENTITY_DIFF = {
     "contacts": ent.new_contacts,
     "companies": ent.new_companies,
@@ -135,12 +130,19 @@ def ingest(
     """
     load_id = load_id or batch_load_id()
     joined = ent.join_post_lookup(engagements, post_links)
+    # One row per company page: computed once, shared by both entities.
+    winners = ent.company_winners(joined).persist()
+    built = {
+        "contacts": ent.build_contacts(joined, winners=winners),
+        "companies": winners.select(*ent.COMPANY_COLUMNS),
+        "posts": ent.build_posts(joined),
+    }
     report = []
     for name in ("contacts", "companies", "posts"):
-        built = ENTITY_BUILDERS[name](joined)
         stored = warehouse.read(name, exclude_load=load_id)
-        delta = ENTITY_DIFF[name](built, stored, null_safe=null_safe)
+        delta = ENTITY_DIFF[name](built[name], stored, null_safe=null_safe)
         report.append((name, warehouse.append(name, delta, load_id)))
+    winners.unpersist()
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint")
 
 
