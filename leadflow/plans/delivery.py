@@ -10,9 +10,11 @@ from leadflow.operators import enrich as en
 from leadflow.operators import leads as ld
 from leadflow.plans import enrich as enrich_plan
 from leadflow.plans import leads as leads_plan
-from leadflow.session import new_work_dir
-from leadflow.sinks.delivery import deliver, dry_run_sender, is_success
+from leadflow.schemas import DELIVERY_LOG
+from leadflow.session import checkpoint_root, new_work_dir
+from leadflow.sinks.delivery import as_log_rows, deliver, dry_run_sender, is_success
 from leadflow.sources.tables import read_table
+from leadflow.sources.warehouse import Warehouse
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,25 +91,43 @@ def double_created_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _write_results(spark: SparkSession, results: DataFrame, purpose: str) -> DataFrame:
-    out = new_work_dir(spark, purpose)
-    results.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def deliver_and_log(
+    spark: SparkSession, outbox: DataFrame, kind: str, send, log: Warehouse, run_id: int | None = None
+) -> DataFrame:
+    """Deliver the pending records of ``outbox`` and append every outcome to ``log``.
+
+    Keys the log already shows as delivered are skipped, so rerunning a
+    delivery sends only what has not succeeded yet. The outcomes are
+    materialised in the checkpoint folder before they are logged, so
+    writing the log never calls the sender again.
+    """
+    checkpoint_root(spark)
+    stored = log.read("delivery_log")
+    last = stored.agg(F.max("attempt_id").alias("a"), F.max("run_id").alias("r")).first()
+    run_id = run_id if run_id is not None else (last.r or 0) + 1
+    results = deliver(outbox, kind, send, stored).checkpoint(eager=True)
+    log.append("delivery_log", as_log_rows(results, run_id, (last.a or 0) + 1), f"run{run_id:012d}", count=False)
+    return results
+
+
+def delivery_log_store(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+    """A delivery log table in a fresh folder, seeded with the landed log."""
+    log = Warehouse(spark, new_work_dir(spark, purpose), {"delivery_log": DELIVERY_LOG})
+    log.seed("delivery_log", _log(spark, data_dir))
+    return log
 
 
 def deliver_crm_creates(spark: SparkSession, data_dir: str, send=dry_run_sender) -> DataFrame:
     """Send the lead sync's create records once per key and record each outcome.
 
-    Keys the delivery log already shows as created are skipped. Results are
-    written once, so a retried task cannot report a record twice.
+    Keys the delivery log already shows as created are skipped; the
+    outcomes are appended to a copy of the log and returned.
     """
     outbox = ld.create_records_json(leads_plan.lead_sync_records(spark, data_dir))
-    results = deliver(outbox, "create", send, _log(spark, data_dir))
-    return _write_results(spark, results, "deliver-creates")
+    return deliver_and_log(spark, outbox, "create", send, delivery_log_store(spark, data_dir, "deliver-creates"))
 
 
 def deliver_crm_patches(spark: SparkSession, data_dir: str, send=dry_run_sender) -> DataFrame:
     """Send the enrichment's update records as partial updates and record each outcome."""
     outbox = en.update_records_json(enrich_plan.enrich_updates(spark, data_dir))
-    results = deliver(outbox, "patch", send, None)
-    return _write_results(spark, results, "deliver-patches")
+    return deliver_and_log(spark, outbox, "patch", send, delivery_log_store(spark, data_dir, "deliver-patches"))

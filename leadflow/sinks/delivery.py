@@ -96,16 +96,24 @@ def _send_batches(kind: str, send: Sender):
 
 
 def pending_records(outbox: DataFrame, delivery_log: DataFrame | None, kind: str) -> DataFrame:
-    """One record per key, leaving out keys the log shows as already delivered."""
+    """One record per key, leaving out what the log shows as already delivered.
+
+    A create is done once its key succeeded; a patch is done only when the
+    same payload succeeded, so changed values are sent again.
+    """
     one = keep_first(outbox, ["record_key"], ["payload"], ["record_key", "payload"])
     if delivery_log is None:
         return one
-    done = (
-        delivery_log.where((F.col("kind") == kind) & is_success("kind", "status"))
-        .select(F.col("record_key").alias("_done_key"))
-        .distinct()
+    done = delivery_log.where((F.col("kind") == kind) & is_success("kind", "status")).select(
+        F.col("record_key").alias("_done_key"), F.col("payload").alias("_done_payload")
     )
-    return one.join(done, one["record_key"].eqNullSafe(done["_done_key"]), "left_anti")
+    cond = one["record_key"].eqNullSafe(done["_done_key"])
+    if kind == "create":
+        done = done.select("_done_key").distinct()
+    else:
+        done = done.distinct()
+        cond = one["record_key"].eqNullSafe(done["_done_key"]) & (one["payload"] == done["_done_payload"])
+    return one.join(done, cond, "left_anti")
 
 
 def deliver(
@@ -118,3 +126,21 @@ def deliver(
     """Send each pending record once and return one result row per record."""
     pending = pending_records(outbox, delivery_log, kind).repartition(concurrency)
     return pending.mapInPandas(_send_batches(kind, send), RESULT_SCHEMA)
+
+
+def as_log_rows(results: DataFrame, run_id: int, first_attempt_id: int) -> DataFrame:
+    """Delivery results in the delivery log's shape, with fresh attempt ids.
+
+    Ids are ``first_attempt_id`` plus a per-partition increasing id: unique
+    and rising within the run, assigned once when the results are written.
+    """
+    return results.select(
+        (F.lit(first_attempt_id).cast("bigint") + F.monotonically_increasing_id()).alias("attempt_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        "kind",
+        "record_key",
+        "payload",
+        "status",
+        "error",
+        "attempted_at",
+    )

@@ -43,3 +43,36 @@ def test_dry_run_checks_payload(spark):
     assert dry_run_sender("create", "k", '{"properties":{"a":null}}') == (201, None)
     assert dry_run_sender("patch", "k", "not json")[0] == 400
     assert dry_run_sender("patch", None, '{"properties":{}}')[0] == 400
+
+
+def test_second_run_sends_only_failures(spark, scratch):
+    from leadflow.plans.delivery import deliver_and_log
+    from leadflow.schemas import DELIVERY_LOG
+    from leadflow.sources.warehouse import Warehouse
+
+    outbox = spark.createDataFrame(
+        [("a", '{"properties":{}}'), ("bad", '{"properties":{}}'), ("boom", '{"properties":{}}')],
+        "record_key string, payload string",
+    )
+    log = Warehouse(spark, scratch, {"delivery_log": DELIVERY_LOG})
+    first = {r.record_key: r.ok for r in deliver_and_log(spark, outbox, "create", flaky_sender, log).collect()}
+    assert first == {"a": True, "bad": False, "boom": False}
+    second = {r.record_key for r in deliver_and_log(spark, outbox, "create", flaky_sender, log).collect()}
+    assert second == {"bad", "boom"}
+    logged = log.read("delivery_log").collect()
+    assert len(logged) == 5
+    assert len({r.attempt_id for r in logged}) == 5
+    assert sorted({r.run_id for r in logged}) == [1, 2]
+
+
+def test_patch_resent_only_when_payload_changes(spark, scratch):
+    from leadflow.plans.delivery import deliver_and_log
+    from leadflow.schemas import DELIVERY_LOG
+    from leadflow.sources.warehouse import Warehouse
+
+    log = Warehouse(spark, scratch, {"delivery_log": DELIVERY_LOG})
+    first = spark.createDataFrame([("1", '{"properties":{"state":"Ohio"}}')], "record_key string, payload string")
+    assert deliver_and_log(spark, first, "patch", flaky_sender, log).count() == 1
+    assert deliver_and_log(spark, first, "patch", flaky_sender, log).count() == 0
+    changed = spark.createDataFrame([("1", '{"properties":{"state":"Utah"}}')], "record_key string, payload string")
+    assert deliver_and_log(spark, changed, "patch", flaky_sender, log).count() == 1
