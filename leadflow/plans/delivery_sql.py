@@ -6,15 +6,18 @@ _OK = "((kind = 'create' AND status = 201) OR (kind = 'patch' AND status BETWEEN
 
 DELIVERY_RETRY_QUEUE = f"""
 WITH r AS (
-  SELECT kind, record_key, count(*) AS attempts, bool_or(coalesce({_OK}, false)) AS ok,
-    arg_max(status, (attempted_at, attempt_id)) AS last_status,
-    arg_max(error, (attempted_at, attempt_id)) AS last_error,
-    max(attempted_at) AS last_attempt_at
+  SELECT kind, record_key, count(*) AS attempts, bool_or(coalesce({_OK}, false)) AS ok
   FROM delivery_log GROUP BY 1, 2
+),
+last AS (
+  SELECT kind, record_key, status AS last_status, error AS last_error, attempted_at AS last_attempt_at
+  FROM delivery_log
+  QUALIFY row_number() OVER (PARTITION BY kind, record_key ORDER BY attempted_at DESC, attempt_id DESC) = 1
 )
-SELECT kind, record_key, attempts, last_status, last_error, last_attempt_at,
+SELECT r.kind, r.record_key, attempts, last_status, last_error, last_attempt_at,
   (last_status IS NULL OR last_status = 429 OR last_status >= 500) AS retryable
-FROM r WHERE NOT ok"""
+FROM r JOIN last ON last.kind = r.kind AND last.record_key IS NOT DISTINCT FROM r.record_key
+WHERE NOT ok"""
 
 DELIVERY_OUTCOMES_DAILY = f"""
 SELECT CAST(attempted_at AS DATE) AS day, kind, count(*) AS attempts,

@@ -15,7 +15,7 @@ def _field(path: str) -> str:
 
 
 def _money(path: str) -> str:
-    return f"CAST({_field(path)} AS DECIMAL(38,2))"
+    return f"TRY_CAST({_field(path)} AS DECIMAL(38,2))"
 
 
 PARSED_CTE = f"""parsed AS (
