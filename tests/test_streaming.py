@@ -86,3 +86,37 @@ def test_reactions_stream_restart(spark, scratch):
     got = sorted(tuple(r) for r in table.read("reactions").collect())
     assert got == [("c/x", "u1", 1, 2, None), ("c/y", "u2", 2, 3, None), ("p/a", "u1", 1, 1, "Like"),
                    ("p/b", "u1", 3, 3, "Like"), ("p/b", "u2", 2, 2, "Like"), ("p/c", "u9", 3, 1, None)]
+
+
+class CrashingWarehouse(Warehouse):
+    """Fails the first append to one table, as a lost driver would mid-export."""
+
+    def __init__(self, spark, root, fail_table):
+        super().__init__(spark, root)
+        self.fail_table = fail_table
+        self.failed = False
+
+    def append(self, name, df, load_id, count=True):
+        if name == self.fail_table and not self.failed and load_id.endswith("2"):
+            self.failed = True
+            raise RuntimeError("simulated crash")
+        return super().append(name, df, load_id, count)
+
+
+def test_ingest_stream_crash_mid_export(spark, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    links = post_links_df(spark, GOLDEN_LINKS)
+    for export_id in EXPORTS:
+        land(spark, f"{scratch}/landing", export_id)
+    crashing = CrashingWarehouse(spark, f"{scratch}/wh", "companies")
+    with pytest.raises((StreamingQueryException, RuntimeError)):
+        stream_ingest.start_ingest_stream(spark, f"{scratch}/landing/*", links, crashing, f"{scratch}/ck")
+    assert crashing.failed
+    assert crashing.read("contacts").count() > 0
+    wh = Warehouse(spark, f"{scratch}/wh")
+    stream_ingest.start_ingest_stream(spark, f"{scratch}/landing/*", links, wh, f"{scratch}/ck")
+    got = sorted((tuple(r) for r in stream_ingest.loaded_entities(wh).collect()), key=repr)
+    expected = expected_ingest(spark, scratch)
+    assert got == expected
