@@ -100,9 +100,18 @@ def identity_graph(contacts: DataFrame, profile_links: DataFrame) -> tuple[DataF
 
 
 def identity_clusters(contacts: DataFrame, e: DataFrame) -> DataFrame:
-    """(node, cluster, size) for every vid and profile-link node."""
+    """(node, cluster, size) for every vid and profile-link node.
+
+    Only nodes with an edge take part in label propagation; every other
+    node is a cluster of its own.
+    """
     links = e.where(F.col("profileLink").isNotNull()).select("profileLink").distinct()
     nodes, edges = identity_graph(contacts, links)
-    labelled = components(nodes, edges).where(~F.col("node").startswith("email:"))
+    ends = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    linked = nodes.join(ends, "node", "left_semi")
+    alone = nodes.join(ends, "node", "left_anti").where(F.col("label").isNotNull())
+    labelled = components(linked, edges).where(~F.col("node").startswith("email:")).unionByName(
+        alone.select("node", F.col("label").alias("cluster"))
+    )
     sizes = labelled.groupBy("cluster").agg(F.count("*").alias("size"))
     return labelled.join(sizes, "cluster").select("node", "cluster", "size")
