@@ -47,13 +47,22 @@ def leads_not_in_crm(leads: DataFrame, crm_keys: DataFrame) -> DataFrame:
     return leads.join(keys, leads["profileLink"] == keys["crm_key"], "left_anti")
 
 
-def create_payload(leads: DataFrame) -> DataFrame:
-    """Map each lead to the twelve CRM create properties; nulls stay null."""
+def create_payload(leads: DataFrame, null_text: str | None = None) -> DataFrame:
+    """Map each lead to the twelve CRM create properties; nulls stay null.
+
+    ``null_text`` (for example "None") renders a null company id and source
+    user id as that text instead, for CRMs that expect the old text form.
+    """
+
+    def as_text(c: str):
+        value = F.col(c).cast("string")
+        return F.coalesce(value, F.lit(null_text)) if null_text is not None else value
+
     return leads.select(
         F.col("postId").alias("post_id"),
         F.col("reactionType").alias("reaction_type"),
         F.col("platform"),
-        F.col("companyId").cast("string").alias("company_id"),
+        as_text("companyId").alias("company_id"),
         F.col("postName").alias("post_name"),
         first_name("name").alias("firstname"),
         last_name("name").alias("lastname"),
@@ -61,7 +70,7 @@ def create_payload(leads: DataFrame) -> DataFrame:
         F.col("profileLink").alias("linkedin_profile_url_organic_social_pipeline"),
         F.col("profileLink").alias("hs_linkedin_url"),
         F.col("profileLink").alias("pb_linkedin_profile_url"),
-        F.col("sourceUserId").cast("string").alias("phantombuster_source_user_id"),
+        as_text("sourceUserId").alias("phantombuster_source_user_id"),
     )
 
 

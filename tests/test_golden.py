@@ -123,3 +123,11 @@ def test_outbox_payloads_round_trip(spark):
     for row in enrich.enrich_update_outbox(spark, d).collect():
         sent = {k: v for k, v in updates[row.record_key].items() if k != "vid" and v is not None}
         assert json.loads(row.payload) == {"properties": sent}
+
+
+def test_create_payload_null_text(spark, golden):
+    _, _, joined = golden
+    rows = ld.create_payload(ent.build_contacts(joined).withColumn("postName", F.lit(None).cast("string")),
+                             null_text="None").collect()
+    assert {r.company_id for r in rows} == {"None"}
+    assert {r.phantombuster_source_user_id for r in rows} == {"7"}
