@@ -26,12 +26,13 @@ def components(
     """(node, cluster) for labelled nodes; ``nodes`` has (node, label) with null labels for hubs.
 
     Only nodes whose label improved in the last round offer labels in the
-    next one, so late rounds touch a small frontier rather than the whole
-    graph. Rounds are persisted, and every ``checkpoint_every`` rounds the
-    labels and frontier are checkpointed to the shared folder, which bounds
-    both the lineage and the work a lost executor forces to redo. Raises if
-    the labels have not settled after ``max_rounds`` rounds rather than
-    return a partial answer.
+    next one, so the edge join touches a small frontier in late rounds. One
+    left join per round both applies the offers and marks the changed
+    nodes. Rounds are persisted, and every ``checkpoint_every`` rounds the
+    labels are checkpointed to the shared folder, which bounds both the
+    lineage and the work a lost executor forces to redo. Raises if the
+    labels have not settled after ``max_rounds`` rounds rather than return
+    a partial answer.
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -45,25 +46,21 @@ def components(
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("_offer"))
         )
-        improved = (
-            offered.join(labels, "node")
-            .where(F.col("label").isNull() | (F.col("_offer") < F.col("label")))
-            .select("node", F.col("_offer").alias("label"))
+        changed = F.col("_offer").isNotNull() & (F.col("label").isNull() | (F.col("_offer") < F.col("label")))
+        step = labels.join(offered, "node", "left").select(
+            "node",
+            F.when(changed, F.col("_offer")).otherwise(F.col("label")).alias("label"),
+            changed.alias("_changed"),
         )
-        labels = labels.join(improved.withColumnRenamed("label", "_new"), "node", "left").select(
-            "node", F.coalesce(F.col("_new"), F.col("label")).alias("label")
-        )
-        if round_no % checkpoint_every == 0:
-            improved, labels = improved.checkpoint(), labels.checkpoint()
-        else:
-            improved, labels = improved.persist(), labels.persist()
-        if improved.limit(1).count() == 0:
+        step = step.checkpoint() if round_no % checkpoint_every == 0 else step.persist()
+        frontier = step.where("_changed").select("node", "label")
+        labels = step.select("node", "label")
+        if frontier.limit(1).count() == 0:
             result = labels.select("node", F.col("label").alias("cluster"))
             for df in held:
                 df.unpersist()
             return result
-        held += [improved, labels]
-        frontier = improved
+        held.append(step)
     raise RuntimeError(f"identity components did not settle in {max_rounds} rounds")
 
 
