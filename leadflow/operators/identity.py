@@ -39,7 +39,7 @@ def components(
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", "label").checkpoint()
     frontier = labels.where(F.col("label").isNotNull())
-    held: list[DataFrame] = []
+    previous: DataFrame | None = None
     for round_no in range(1, max_rounds + 1):
         offered = (
             both.join(frontier.withColumnRenamed("node", "src"), "src")
@@ -52,15 +52,22 @@ def components(
             F.when(changed, F.col("_offer")).otherwise(F.col("label")).alias("label"),
             changed.alias("_changed"),
         )
-        step = step.checkpoint() if round_no % checkpoint_every == 0 else step.persist()
-        frontier = step.where("_changed").select("node", "label")
+        if round_no % checkpoint_every == 0:
+            step = step.checkpoint()
+        else:
+            step = step.persist()
+        # One pass over every partition both fills the cache and counts the
+        # changed nodes, so the previous round can be released safely.
+        n_changed = step.agg(F.count_if("_changed")).first()[0]
+        if previous is not None:
+            previous.unpersist()
+        previous = step
         labels = step.select("node", "label")
-        if frontier.limit(1).count() == 0:
-            result = labels.select("node", F.col("label").alias("cluster"))
-            for df in held:
-                df.unpersist()
+        if n_changed == 0:
+            result = labels.select("node", F.col("label").alias("cluster")).checkpoint()
+            step.unpersist()
             return result
-        held.append(step)
+        frontier = step.where("_changed").select("node", "label")
     raise RuntimeError(f"identity components did not settle in {max_rounds} rounds")
 
 

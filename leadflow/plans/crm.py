@@ -22,13 +22,15 @@ def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_list_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each landed list read and quarantine the lists that fail.
 
-    The pages of rejected lists are written, with their reason, to a fresh
-    quarantine folder so that no job reads them as a snapshot.
+    The validation and the pages of rejected lists (with their reason) are
+    written to a fresh folder, so that no job reads rejected lists as a
+    snapshot.
     """
     p = pages(spark, data_dir)
-    validation = crm.validate_lists(p).cache()
-    out = new_work_dir(spark, "crm-quarantine")
-    crm.rejected_pages(p, validation).write.mode("overwrite").parquet(out)
+    out = new_work_dir(spark, "crm-validation")
+    crm.validate_lists(p).write.mode("overwrite").parquet(f"{out}/validation")
+    validation = spark.read.parquet(f"{out}/validation")
+    crm.rejected_pages(p, validation).write.mode("overwrite").parquet(f"{out}/quarantine")
     return validation
 
 

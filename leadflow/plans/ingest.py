@@ -49,7 +49,6 @@ def quarantine_lines(e: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("copies"),
         F.any_value(F.struct(*[F.col(c) for c in e.columns])).alias("_line"),
     )
-    per_pos = per_pos.cache()
     reasons = F.array(
         F.when(F.col("_line.profileLink").isNull(), F.lit("null_profile_link")),
         F.when(F.col("_line.postUrl").isNull(), F.lit("null_post_url")),

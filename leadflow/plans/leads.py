@@ -144,7 +144,10 @@ def lead_stage_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     from leadflow.operators import propensity
     from leadflow.sources.engagements import read_engagements
 
-    features = propensity.engagement_features(read_engagements(spark, data_dir)).cache()
+    from leadflow.session import checkpoint_root
+
+    checkpoint_root(spark)
+    features = propensity.engagement_features(read_engagements(spark, data_dir)).checkpoint()
     labels = propensity.stage_labels(crm.snapshot_contacts(read_table(spark, data_dir, "crm_pages")))
     scores, _model = propensity.train_and_score(features, labels)
     return scores
