@@ -37,29 +37,33 @@ def engagement_post_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_lines(e: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split E into (clean, quarantine).
-
-    A line position is (export_id, row_no). Quarantine holds one row per
-    position and reason: 'null_profile_link', 'null_post_url',
-    'repeated_line' (the position occurs more than once), with the number of
-    copies. Clean holds one row per position with neither null reason.
-    """
-    per_pos = e.groupBy("export_id", "row_no").agg(
+def line_positions(e: DataFrame) -> DataFrame:
+    """One row per line position (export_id, row_no): copies and one of its lines."""
+    return e.groupBy("export_id", "row_no").agg(
         F.count("*").alias("copies"),
         F.any_value(F.struct(*[F.col(c) for c in e.columns])).alias("_line"),
     )
+
+
+def quarantine_lines(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split line positions into (clean, quarantine).
+
+    Quarantine holds one row per position and reason: 'null_profile_link',
+    'null_post_url', 'repeated_line' (the position occurs more than once),
+    with the number of copies. Clean holds one line per position with
+    neither null reason.
+    """
     reasons = F.array(
         F.when(F.col("_line.profileLink").isNull(), F.lit("null_profile_link")),
         F.when(F.col("_line.postUrl").isNull(), F.lit("null_post_url")),
         F.when(F.col("copies") > 1, F.lit("repeated_line")),
     )
     quarantine = (
-        per_pos.select("export_id", "row_no", "copies", F.explode(reasons).alias("reason"))
+        positions.select("export_id", "row_no", "copies", F.explode(reasons).alias("reason"))
         .where(F.col("reason").isNotNull())
         .select("export_id", "row_no", "reason", F.col("copies").cast("bigint"))
     )
-    clean = per_pos.where(
+    clean = positions.where(
         F.col("_line.profileLink").isNotNull() & F.col("_line.postUrl").isNotNull()
     ).select("_line.*")
     return clean, quarantine
@@ -68,11 +72,14 @@ def quarantine_lines(e: DataFrame) -> tuple[DataFrame, DataFrame]:
 def engagement_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside export lines that cannot be loaded or repeat, with a reason.
 
-    Writes the clean lines (one per position) and the quarantined positions
-    to a fresh run folder and returns the quarantine table.
+    The per-position table is computed once (one shuffle of the export) and
+    staged in a fresh run folder; the clean lines (one per position) and the
+    quarantined positions are both written from it, and the quarantine table
+    is returned.
     """
-    clean, quarantine = quarantine_lines(_read_e(spark, data_dir))
     out = new_work_dir(spark, "engagement-quarantine")
+    line_positions(_read_e(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/positions")
+    clean, quarantine = quarantine_lines(spark.read.parquet(f"{out}/positions"))
     clean.write.mode("overwrite").parquet(f"{out}/clean")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")

@@ -74,3 +74,18 @@ def test_entities_ignore_partitioning_and_keys_are_unique(spark):
     assert contacts.count() == contacts.select("profileLink").distinct().count()
     posts = ent.build_posts(plain)
     assert posts.count() == posts.select("postUrl").distinct().count()
+
+
+def test_quarantine_split_is_complete(spark):
+    from leadflow.plans.ingest import line_positions, quarantine_lines
+
+    e = read_engagements(spark, data_dir("odd"))
+    positions = line_positions(e)
+    clean, quarantine = quarantine_lines(positions)
+    n_positions = positions.count()
+    assert clean.count() == clean.select("export_id", "row_no").distinct().count()
+    assert clean.where(F.col("profileLink").isNull() | F.col("postUrl").isNull()).count() == 0
+    null_positions = quarantine.where(F.col("reason") != "repeated_line").select("export_id", "row_no").distinct()
+    assert clean.count() + null_positions.count() == n_positions
+    repeated = e.groupBy("export_id", "row_no").count().where("count > 1").count()
+    assert quarantine.where(F.col("reason") == "repeated_line").count() == repeated
