@@ -128,8 +128,9 @@ TABLE_SCHEMAS = {
     "delivery_log": DELIVERY_LOG,
 }
 
-# Text the export reader turns into null: the default missing-value markers of
-# the pandas CSV reader the original export loader used. Matching is exact.
+# Text the export reader turns into null: the default missing-value markers
+# of pandas.read_csv, so an export reads the same here as with pandas.
+# Matching is exact.
 NULL_TOKENS = (
     "",
     "#N/A",
