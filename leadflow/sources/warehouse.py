@@ -1,10 +1,15 @@
 """Warehouse tables stored as Parquet folders, one partition per load.
 
-Each table lives at ``<root>/<table>/load=<load_id>/``. A load writes only its
-own partition and overwrites it when it runs again, so a retried load neither
-duplicates nor loses rows, and the rows a load compares against (every other
-partition) do not change under it while it writes. Readers get exactly the
-table's columns; the ``load`` partition column is internal.
+Each table lives at ``<root>/<table>/version=<n>/load=<load_id>/``. A load
+writes only its own partition and overwrites it when it runs again, so a
+retried load neither duplicates nor loses rows, and the rows a load compares
+against (every other partition) do not change under it while it writes.
+
+A rewrite (compaction, upsert) writes the whole table as the next version
+beside the current one; readers use the newest version whose write
+committed, so a rewrite that fails half-way leaves the current version in
+place and no earlier files are deleted. Readers get exactly the table's
+columns; the ``load`` partition column is internal.
 """
 
 from __future__ import annotations
@@ -38,24 +43,45 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.schemas = dict(schemas or {k: v[0] for k, v in WAREHOUSE_TABLES.items()})
 
-    def path(self, name: str) -> str:
+    def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _versions(self, name: str) -> dict[int, bool]:
+        """Version number -> whether its full rewrite committed (version 0 always counts)."""
+        path, fs = self._fs(self.table_dir(name))
+        if not fs.exists(path):
+            return {}
+        found = {}
+        for status in fs.listStatus(path):
+            child = status.getPath().getName()
+            if status.isDirectory() and child.startswith("version="):
+                number = int(child.split("=", 1)[1])
+                marker, _ = self._fs(f"{self.table_dir(name)}/{child}/_SUCCESS")
+                found[number] = number == 0 or fs.exists(marker)
+        return found
+
+    def current_version(self, name: str) -> int | None:
+        committed = [v for v, ok in self._versions(name).items() if ok]
+        return max(committed) if committed else None
+
+    def path(self, name: str) -> str:
+        """The folder of the table's current version (version 0 before any rewrite)."""
+        version = self.current_version(name)
+        return f"{self.table_dir(name)}/version={0 if version is None else version}"
+
     def _schema(self, name: str) -> T.StructType:
         return self.schemas[name]
 
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
     def read_with_load(self, name: str) -> DataFrame:
         schema = self._schema(name)
-        if not self._exists(name):
-            full = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
-            return self.spark.createDataFrame([], full)
         full = T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
+        if self.current_version(name) is None:
+            return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path(name))
 
     def read(self, name: str, exclude_load: str | None = None) -> DataFrame:
@@ -86,23 +112,20 @@ class Warehouse:
         return self.read_with_load(name).where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
 
     def replace(self, name: str, df: DataFrame, load_id: str | None = None) -> None:
-        """Replace the whole table with ``df``.
+        """Replace the whole table with ``df`` as its next version.
 
         The new content is first materialised in the checkpoint folder, which
-        cuts its lineage to the old files, then written over the table.
+        cuts its lineage to the current files, then written to a fresh
+        version folder; it becomes the table once that write commits.
         """
         from leadflow.session import checkpoint_root
 
         checkpoint_root(self.spark)
         load_id = load_id or batch_load_id()
         staged = self.conform(name, df).checkpoint(eager=True)
-        (
-            staged.withColumn(LOAD_COLUMN, F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(LOAD_COLUMN)
-            .parquet(self.path(name))
-        )
+        versions = self._versions(name)
+        target = f"{self.table_dir(name)}/version={max(versions, default=0) + 1}"
+        staged.withColumn(LOAD_COLUMN, F.lit(load_id)).write.partitionBy(LOAD_COLUMN).parquet(target)
 
     def seed(self, name: str, df: DataFrame) -> None:
         """Start a table from existing rows (load id 'seed')."""

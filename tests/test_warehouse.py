@@ -38,3 +38,22 @@ def test_backfill_posts(spark):
     got = sorted(tuple(r) for r in backfill_posts(stored, links).collect())
     assert got == [("u1", "LinkedIn", "1", "Launch"), ("u1", "LinkedIn", "1", "Launch"),
                    ("u2", "LinkedIn", "2", "Summit"), ("u3", "LinkedIn", "", "Old")]
+
+
+def test_replace_writes_a_new_version_and_skips_unfinished_ones(spark, scratch):
+    import os
+
+    wh = Warehouse(spark, scratch)
+    wh.seed("posts", posts_df(spark, [("u1", "LinkedIn", "1", "A")]))
+    wh.replace("posts", posts_df(spark, [("u2", "LinkedIn", "2", "B")]))
+    assert wh.current_version("posts") == 1
+    assert [r.postUrl for r in wh.read("posts").collect()] == ["u2"]
+    # A rewrite that died before committing leaves a folder without _SUCCESS.
+    os.makedirs(f"{scratch}/posts/version=2/load=x", exist_ok=True)
+    assert wh.current_version("posts") == 1
+    assert [r.postUrl for r in wh.read("posts").collect()] == ["u2"]
+    wh.replace("posts", posts_df(spark, [("u3", "LinkedIn", "3", "C")]))
+    assert wh.current_version("posts") == 3
+    wh.append("posts", posts_df(spark, [("u4", "LinkedIn", "4", "D")]), "b1")
+    assert sorted(r.postUrl for r in wh.read("posts").collect()) == ["u3", "u4"]
+    assert os.path.isdir(f"{scratch}/posts/version=0")
