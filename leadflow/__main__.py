@@ -35,7 +35,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m leadflow", description="Run one leadflow job.")
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("data_dir", help="folder holding the landed tables as <name>.parquet")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a path that does not exist yet)")
     parser.add_argument("--master", help="Spark master URL; the environment's default when omitted")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
@@ -45,7 +45,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=60)
 

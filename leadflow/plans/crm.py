@@ -28,9 +28,9 @@ def crm_list_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = pages(spark, data_dir)
     out = new_work_dir(spark, "crm-validation")
-    crm.validate_lists(p).write.mode("overwrite").parquet(f"{out}/validation")
+    crm.validate_lists(p).write.parquet(f"{out}/validation")
     validation = spark.read.parquet(f"{out}/validation")
-    crm.rejected_pages(p, validation).write.mode("overwrite").parquet(f"{out}/quarantine")
+    crm.rejected_pages(p, validation).write.parquet(f"{out}/quarantine")
     return validation
 
 

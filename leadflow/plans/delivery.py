@@ -45,11 +45,10 @@ def retry_queue(log: DataFrame) -> DataFrame:
 def delivery_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records never delivered; the retryable ones are written as the next outbox."""
     out = new_work_dir(spark, "retry-queue")
-    retry_queue(_log(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/queue")
+    retry_queue(_log(spark, data_dir)).write.parquet(f"{out}/queue")
     queue = spark.read.parquet(f"{out}/queue")
-    queue.where("retryable").select("kind", "record_key", F.col("_payload").alias("payload")).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/outbox")
+    outbox = queue.where("retryable").select("kind", "record_key", F.col("_payload").alias("payload"))
+    outbox.write.parquet(f"{out}/outbox")
     return queue.drop("_payload")
 
 

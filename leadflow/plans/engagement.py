@@ -25,7 +25,7 @@ def reaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = eg.reaction_facts(_e(spark, data_dir))
     out = new_work_dir(spark, "reaction-facts")
     stored = spark.createDataFrame([], facts.schema)
-    eg.merge_reaction_facts(stored, facts).write.mode("overwrite").parquet(out)
+    eg.merge_reaction_facts(stored, facts).write.parquet(out)
     return spark.read.parquet(out).select(*eg.FACT_COLUMNS)
 
 
@@ -126,7 +126,7 @@ def contact_headline_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "profileLink string, occupation string, from_export_id bigint, from_row_no bigint, "
         "valid_from timestamp, valid_to timestamp, is_current boolean",
     )
-    history.merge_history(empty, _e(spark, data_dir)).write.mode("overwrite").parquet(out)
+    history.merge_history(empty, _e(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

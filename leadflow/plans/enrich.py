@@ -47,7 +47,7 @@ def enrich_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     updates = enrich_updates(spark, data_dir)
     out = new_work_dir(spark, "enrich")
-    en.update_records_json(updates).write.mode("overwrite").parquet(f"{out}/outbox")
+    en.update_records_json(updates).write.parquet(f"{out}/outbox")
     return updates
 
 
@@ -99,7 +99,7 @@ def domains_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct("vid").alias("contacts"))
     )
     out = new_work_dir(spark, "lookup-queue")
-    queue.write.mode("overwrite").parquet(out)
+    queue.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -128,7 +128,7 @@ def patch_crm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     patched = en.patch_snapshot(snapshot_long(spark, data_dir), en.updates_long(enrich_updates(spark, data_dir)))
     out = new_work_dir(spark, "crm-patched")
-    patched.write.mode("overwrite").parquet(out)
+    patched.write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -78,10 +78,10 @@ def engagement_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     is returned.
     """
     out = new_work_dir(spark, "engagement-quarantine")
-    line_positions(_read_e(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/positions")
+    line_positions(_read_e(spark, data_dir)).write.parquet(f"{out}/positions")
     clean, quarantine = quarantine_lines(spark.read.parquet(f"{out}/positions"))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

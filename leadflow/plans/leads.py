@@ -50,9 +50,9 @@ def lead_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         ld.create_payload_json().alias("payload"),
     )
     out = new_work_dir(spark, "lead-sync")
-    rows.write.mode("overwrite").parquet(f"{out}/outbox")
+    rows.write.parquet(f"{out}/outbox")
     outbox = spark.read.parquet(f"{out}/outbox")
-    lead_sync_counts_of(spark, data_dir, outbox.count()).write.mode("overwrite").parquet(f"{out}/counts")
+    lead_sync_counts_of(spark, data_dir, outbox.count()).write.parquet(f"{out}/counts")
     return outbox.select(*CREATE_PROPERTIES)
 
 

@@ -2,8 +2,11 @@
 
 Lines of any lateness count, so there is no watermark: the stream keeps the
 distinct (post, day, person) triples in its state store and re-emits the full
-per-(post, day) count table after each export, which overwrites the stored
-daily table. On a cluster the state store should be RocksDB-backed.
+per-(post, day) count table after each export. Each export's table is written
+to its own ``batch=<id>`` folder under the table path and ``read_daily``
+returns the newest one that committed, so an update never deletes the
+previous table and a replayed batch rewrites only its own folder. On a
+cluster the state store should be RocksDB-backed.
 """
 
 from __future__ import annotations
@@ -32,8 +35,25 @@ def start_daily_stream(spark: SparkSession, landing_glob: str, table_path: str,
     """Update the stored daily table after each landed export."""
     counts = daily_engagers(apply_null_tokens(export_stream(spark, landing_glob)))
 
-    def write(df: DataFrame, _batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(table_path)
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:012d}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
     return run_until_caught_up(writer, checkpoint)
+
+
+def read_daily(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored daily table: the newest committed batch folder."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = sorted(
+        status.getPath().getName()
+        for status in fs.listStatus(root)
+        if status.isDirectory()
+        and status.getPath().getName().startswith("batch=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    )
+    if not batches:
+        raise FileNotFoundError(f"no committed daily table under {table_path}")
+    return spark.read.parquet(f"{table_path}/{batches[-1]}")

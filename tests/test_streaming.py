@@ -71,7 +71,7 @@ def test_daily_stream_restart(spark, scratch):
     land(spark, f"{scratch}/landing", 2)
     land(spark, f"{scratch}/landing", 3)
     daily.start_daily_stream(spark, f"{scratch}/landing/*", f"{scratch}/daily", f"{scratch}/ck")
-    got = {(r.postUrl, str(r.day)): r.engagers for r in spark.read.parquet(f"{scratch}/daily").collect()}
+    got = {(r.postUrl, str(r.day)): r.engagers for r in daily.read_daily(spark, f"{scratch}/daily").collect()}
     assert got == {("u1", "2026-03-30"): 1, ("u2", "2026-03-02"): 1, ("u9", "2026-04-01"): 1,
                    ("u1", "2026-03-31"): 1}
 
