@@ -31,15 +31,34 @@ def daily_engagers(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_stream(spark: SparkSession, landing_glob: str, table_path: str, checkpoint: str):
-    """Update the stored daily table after each landed export."""
+def start_daily_stream(
+    spark: SparkSession,
+    landing_glob: str,
+    table_path: str,
+    checkpoint: str,
+    state_partitions: int | None = None,
+):
+    """Update the stored daily table after each landed export.
+
+    ``state_partitions`` sets how many partitions hold the stream's state
+    (the session's shuffle partition count when omitted). It is fixed when
+    the checkpoint is first created; later restarts keep it.
+    """
     counts = daily_engagers(apply_null_tokens(export_stream(spark, landing_glob)))
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:012d}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
-    return run_until_caught_up(writer, checkpoint)
+    if state_partitions is None:
+        return run_until_caught_up(writer, checkpoint)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return run_until_caught_up(writer, checkpoint)
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_daily(spark: SparkSession, table_path: str) -> DataFrame:
