@@ -156,3 +156,15 @@ def lead_stage_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_sync_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The create outbox: (record_key, payload) per new lead, null values kept in the JSON."""
     return ld.create_records_json(lead_sync_records(spark, data_dir))
+
+
+def lead_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads to push with their stage-propensity score, likeliest first to contact.
+
+    Every lead of the sync keeps its row. Leads are scored from how they
+    engaged, so a lead whose profile link is null or appears in no export
+    line gets a null score.
+    """
+    records = lead_sync_records(spark, data_dir)
+    scores = lead_stage_propensity(spark, data_dir).select(F.col("profileLink").alias("_scored"), "score")
+    return records.join(scores, records["hs_linkedin_url"] == scores["_scored"], "left").drop("_scored")

@@ -131,3 +131,22 @@ def test_create_payload_null_text(spark, golden):
                              null_text="None").collect()
     assert {r.company_id for r in rows} == {"None"}
     assert {r.phantombuster_source_user_id for r in rows} == {"7"}
+
+
+def test_lead_priority_keeps_every_lead(spark):
+    from leadflow.plans import leads
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.01")
+    records = leads.lead_sync_records(spark, d)
+    ranked = leads.lead_priority(spark, d)
+    assert ranked.count() == records.count()
+    assert ranked.select("hs_linkedin_url").distinct().count() == records.select("hs_linkedin_url").distinct().count()
+    from leadflow.sources.engagements import read_engagements
+
+    engaged = {r.profileLink for r in read_engagements(spark, d).select("profileLink").distinct().collect()}
+    for r in ranked.collect():
+        if r.hs_linkedin_url is not None and r.hs_linkedin_url in engaged:
+            assert r.score is not None and 0.0 <= r.score <= 1.0
+        else:
+            assert r.score is None
