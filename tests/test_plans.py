@@ -75,3 +75,13 @@ def test_top_n_windows_are_bounded(spark):
         text = plan_text(plan(spark, data_dir("sf0.001")))
         assert "TakeOrderedAndProject" in text or "Limit" in text
     assert TOP_N
+
+
+def test_distinct_counts_shuffle_on_the_pair(spark):
+    df = engagement.post_engagement_summary(spark, data_dir("sf0.001"))
+    text = plan_text(df)
+    pair_exchange = [
+        line for line in text.splitlines()
+        if "Exchange hashpartitioning(" in line and "postUrl" in line and "profileLink" in line
+    ]
+    assert pair_exchange, "expected a shuffle keyed by (postUrl, profileLink) before the per-post count"
