@@ -21,12 +21,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadflow.llm.spans import DOC, between, merged, removed, text_digest, with_gaps
 from leadflow.session import stored
 from leadflow.sources.tables import read_table
 
 #: Bytes, without line breaks, from which a repeated run is removed.
 RUN_BYTES = 100
-DOC = ("doc_id", "digest")
 
 
 def _lines(text: Column) -> Column:
@@ -45,7 +45,7 @@ def later_copies(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
 
     Documents are ordered by doc_id, then by the digest of their text.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.posexplode(_lines(F.col("text"))).alias("line", "s"))
+    lines = docs.select("doc_id", text_digest(F.col("text")).alias("digest"), F.posexplode(_lines(F.col("text"))).alias("line", "s"))
     lines = lines.select(
         *DOC, "line", F.octet_length("s").alias("bytes"), F.xxhash64("s").alias("id"), F.hash("s").alias("id2")
     )
@@ -83,30 +83,20 @@ def without_later_copies(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFra
     Null texts stay null and have no lines. Equal rows count as one document
     and stay equal; rows that share only their doc_id are separate documents.
     """
-    place = Window.partitionBy(*DOC).orderBy("line")
-    # Overlapping runs become one gap: a run opens a new one if it starts behind all before it.
-    reach = F.max("end").over(place.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = later_copies(docs, run_bytes).withColumn("opens", F.coalesce(F.col("line") > reach, F.lit(True)).cast("int"))
-    gaps = gaps.withColumn("gap", F.sum("opens").over(place.rowsBetween(Window.unboundedPreceding, 0)))
-    gaps = gaps.groupBy(*DOC, "gap").agg(F.min("line").alias("start"), F.max("end").alias("end"))
-    gaps = gaps.groupBy(*DOC).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gaps"))
-    gaps = stored(gaps, "gaps").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "gaps")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("digest"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
-    rows = rows.join(gaps, same, "left")
-    n_lines = F.coalesce(F.size(_lines(F.col("text"))), F.lit(0))
-    starts = F.concat(F.array(F.lit(0)), F.col("gaps.end"))
-    ends = F.concat(F.col("gaps.start"), F.array(n_lines))
+    copies = later_copies(docs, run_bytes).withColumnRenamed("line", "start")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", text_digest(F.col("text")).alias("digest"))
+    rows = with_gaps(rows, stored(merged(copies), "gaps"))
+    n_lines = F.size(_lines(F.col("text")))
+    rows = rows.withColumn("lines", F.when(F.col("gaps").isNotNull(), _lines(F.col("text"))))
     kept = F.transform(
-        F.arrays_zip(starts.alias("a"), ends.alias("b")), lambda x: F.slice("lines", x["a"] + 1, x["b"] - x["a"])
+        between(F.col("gaps"), n_lines),
+        lambda x: F.slice("lines", (x["a"] + 1).cast("int"), (x["b"] - x["a"]).cast("int")),
     )
-    removed = F.aggregate("gaps", F.lit(0), lambda n, x: n + x["end"] - x["start"])
-    rows = rows.withColumn("lines", F.when(F.col("gaps").isNotNull(), _lines(F.col("text"))))
     return rows.select(
         "row",
         F.when(F.col("gaps").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(kept), "\n")).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines"),
-        F.coalesce(removed, F.lit(0)).alias("n_removed"),
+        F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
+        removed(F.col("gaps")).alias("n_removed"),
     )
 
 
