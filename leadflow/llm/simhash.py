@@ -150,6 +150,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     groups = near_duplicate_groups(docs)
     first = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "first")
     rows = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("row"))
-    rows = rows.join(first.withColumnRenamed("doc_id", "_first"), F.col("_id").eqNullSafe(F.col("_first")), "left_semi")
+    # The ids grow with the documents, so they are merged in order, never broadcast.
+    first = first.withColumnRenamed("doc_id", "_first").hint("merge")
+    rows = rows.join(first, F.col("_id").eqNullSafe(F.col("_first")), "left_semi")
     again = F.row_number().over(Window.partitionBy("_id").orderBy(F.xxhash64("row.text")))
     return rows.withColumn("_again", again).where("_again = 1").select("row.*")

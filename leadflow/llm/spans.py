@@ -27,10 +27,13 @@ def merged(spans: DataFrame) -> DataFrame:
 
 
 def with_gaps(docs: DataFrame, gaps: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, digest and others) with the gaps of each, null where there are none."""
+    """``docs`` (doc_id, digest and others) with the gaps of each, null where there are none.
+
+    Gaps grow with the documents, so they are merged in order, never broadcast.
+    """
     gaps = gaps.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "gaps")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
-    return docs.join(gaps, same, "left").drop("_id", "_digest")
+    return docs.join(gaps.hint("merge"), same, "left").drop("_id", "_digest")
 
 
 def removed(gaps: Column) -> Column:

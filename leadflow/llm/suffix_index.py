@@ -137,7 +137,7 @@ def repeated_passages(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     partly = partly.agg(F.collect_list(F.struct("core", "one.first", "one.last", "n")).alias("suffixes"))
     partly = stored(partly, "partly-repeated").withColumnsRenamed({"doc_id": "_id", "digest": "_digest"})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
-    passages = stored(_passages(docs.join(partly, same)), "passages")
+    passages = stored(_passages(docs.join(partly.hint("merge"), same)), "passages")
     twice = passages.groupBy("core", "passage").agg(F.count("*").alias("times")).where("times > 1").drop("times")
     parts = passages.where("n = 1").join(twice, ["core", "passage"])
     parts = parts.select(*DOC, F.col("at").alias("start"), (F.col("at") + PASSAGE).alias("end"))
