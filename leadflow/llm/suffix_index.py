@@ -13,9 +13,10 @@ the logarithm of the number of batches.
 
 What the index finds is settled exactly. Suffixes that agree in all passages
 that belong to them are repeated as a whole. Where they agree only in part, at
-the ends of copies, the passages are compared one by one. One suffix stands for
-all equal ones, so a text that a third of all documents contain costs no more
-there than a text in two.
+the ends of copies, their passages are compared in blocks, and those of blocks
+that again agree in part one by one. One suffix stands for all equal ones, so a
+text that a third of all documents contain costs no more there than a text in
+two.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ PASSAGE = 400
 WINDOW = 256
 CORE = PASSAGE - WINDOW + 1
 BATCHES = 4
+#: Passages in a block, from step to step.
+BLOCKS = (16, 1)
 #: Random numbers for the hash of 16 bytes that picks the sampled places.
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 MULTIPLIERS = [np.uint64(0x9E3779B97F4A7C15 ** (1 << i) % (1 << 64)) for i in range(4)]
@@ -61,11 +64,15 @@ def sampled_suffixes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place[first], first, np.append(first[1:], passages) - 1
 
 
+TABLE = "doc_id long, digest long, core long, whole long, place long, first long, last long"
+
+
 def suffix_table(docs: DataFrame) -> DataFrame:
     """Every sampled suffix of ``docs`` (doc_id, digest, text).
 
-    ``core`` is the digest of its first bytes and ``whole`` that of all bytes
-    of its passages, which start from ``first`` to ``last``.
+    ``place`` is where it starts, ``core`` the digest of its first bytes and
+    ``whole`` that of all bytes of its passages, which start from ``first`` to
+    ``last``.
     """
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,7 +85,8 @@ def suffix_table(docs: DataFrame) -> DataFrame:
                 spans = list(zip(place.tolist(), first.tolist(), last.tolist()))
                 core = np.array([digest(data[p : p + CORE]) for p, _, _ in spans], np.uint64)
                 whole = np.array([digest(data[a : b + PASSAGE], p - a) for p, a, b in spans], np.uint64)
-                columns = {"core": core.view(np.int64), "whole": whole.view(np.int64), "first": first, "last": last}
+                digests = {"core": core.view(np.int64), "whole": whole.view(np.int64)}
+                columns = digests | {"place": place, "first": first, "last": last}
                 rows.append(pd.DataFrame({"doc_id": doc_id, "digest": text_id, **columns}))
                 size += len(spans)
                 if size > 100_000:
@@ -87,34 +95,83 @@ def suffix_table(docs: DataFrame) -> DataFrame:
             if rows:
                 yield pd.concat(rows)
 
-    schema = "doc_id long, digest long, core long, whole long, first long, last long"
-    return docs.select("doc_id", "digest", "text").mapInPandas(suffixes, schema)
+    return docs.select("doc_id", "digest", "text").mapInPandas(suffixes, TABLE)
 
 
 class SuffixIndex:
-    """Sorted tables of suffixes, whose sizes double from rank to rank."""
+    """Sorted tables of suffixes, each twice as large as the next smaller one."""
 
     def __init__(self) -> None:
-        self.tables: dict[int, DataFrame] = {}
+        self.tables: list[tuple[int, DataFrame]] = []
 
     def add(self, suffixes: DataFrame) -> list[DataFrame]:
         """Index a batch; returns tables of the cores that occur again within it or in earlier batches."""
+        while len(self.tables) > 1 and self.tables[-1][0] == self.tables[-2][0]:
+            (rank, a), (_, b) = self.tables.pop(), self.tables.pop()
+            self.tables.append((rank + 1, stored(a.unionByName(b).distinct(), "suffixes")))
         own = stored(suffixes.groupBy("core").agg(F.count("*").alias("n")), "suffixes")
         again = [own.where("n > 1").select("core")]
-        table = own.select("core")
-        again += [table.join(earlier, "core", "left_semi") for earlier in self.tables.values()]
-        rank = 0
-        while rank in self.tables:
-            table = table.unionByName(self.tables.pop(rank)).distinct()
-            rank += 1
-        self.tables[rank] = stored(table, "suffixes") if rank else table
+        own = own.select("core")
+        again += [own.join(earlier, "core", "left_semi") for _, earlier in self.tables]
+        self.tables.append((0, own))
         return again
 
 
-def repeated_passages(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """(doc_id, digest, start, end): spans of ``docs`` (doc_id, digest, text) made up of repeated passages.
+def _settled(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of ``table`` that are repeated as a whole, and what agrees with others in its core only.
+
+    The latter has one row for each document, with one range for all equal ones.
+    """
+    one = F.min(F.struct(*DOC, "place", "first", "last")).alias("one")
+    kinds = stored(table.groupBy("core", "whole").agg(F.count("*").alias("n"), one), "kinds")
+    spans = table.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
+    spans = spans.select(*DOC, F.col("first").alias("start"), (F.col("last") + PASSAGE).alias("end"))
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+    partly = kinds.join(mixed, "core").groupBy("one.doc_id", "one.digest")
+    ranges = F.collect_list(F.struct("core", "one.place", "one.first", "one.last"))
+    return spans, stored(partly.agg(ranges.alias("ranges")), "partly-repeated")
+
+
+def _joined(docs: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    """``docs`` with the row of ``other`` for the same document; both grow, so neither is broadcast."""
+    other = other.withColumnsRenamed({"doc_id": "_id", "digest": "_digest"}).hint("merge")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    return docs.join(other, same, how)
+
+
+def _blocks(docs: DataFrame, width: int) -> DataFrame:
+    """The ``ranges`` of ``docs`` in blocks of ``width`` passages, as a table like that of the suffixes.
+
+    Blocks are counted back from the suffix, so that equal passages are in
+    equal blocks. The core of a block is what all of its passages contain.
+    """
 
-    Equal rows repeat each other, so their passages go from all of them.
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            for doc_id, text_id, text, ranges in zip(*[batch[c] for c in ("doc_id", "digest", "text", "ranges")]):
+                data, rows = text.encode(), []
+                for r in ranges:
+                    place, first, last = r["place"], r["first"], r["last"]
+                    for back in range((place - last) // width * width, place - first + 1, width):
+                        a, b = max(first, place - back - width + 1), min(last, place - back)
+                        seed = (r["core"] + back) % (1 << 64)
+                        core = digest(data[place - back : place - back - width + 1 + PASSAGE], seed)
+                        rows.append((core, digest(data[a : b + PASSAGE], place - back - a), place - back, a, b))
+                core, whole, *places = zip(*rows)
+                digests = {"core": np.array(core, np.uint64), "whole": np.array(whole, np.uint64)}
+                digests = {name: values.view(np.int64) for name, values in digests.items()}
+                columns = digests | dict(zip(("place", "first", "last"), places))
+                yield pd.DataFrame({"doc_id": doc_id, "digest": text_id, **columns})
+
+    return docs.select("doc_id", "digest", "text", "ranges").mapInPandas(blocks, TABLE)
+
+
+def without_repeated_passages(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+    """The rows of ``docs`` (doc_id, digest, text) that have repeated passages: doc_id, digest, gaps and kept.
+
+    gaps are the removed spans and kept the remaining bytes. Equal rows repeat
+    each other, so their passages go from all of them.
     """
     suffixes = suffix_table(docs).withColumn("batch", F.pmod(F.hash("digest"), F.lit(batches)))
     suffixes = stored(suffixes, "suffixes")
@@ -126,66 +183,38 @@ def repeated_passages(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     for more in again[1:]:
         cores = cores.unionByName(more)
     known = stored(suffixes.join(cores.distinct(), "core").drop("batch"), "repeated-suffixes")
-    kinds = known.groupBy("core", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct(*DOC, "first", "last")).alias("one")
-    )
-    kinds = stored(kinds, "kinds")
-    whole = known.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
-    whole = whole.select(*DOC, F.col("first").alias("start"), (F.col("last") + PASSAGE).alias("end"))
-    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    partly = kinds.join(mixed, "core").groupBy("one.doc_id", "one.digest")
-    partly = partly.agg(F.collect_list(F.struct("core", "one.first", "one.last", "n")).alias("suffixes"))
-    partly = stored(partly, "partly-repeated").withColumnsRenamed({"doc_id": "_id", "digest": "_digest"})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
-    passages = stored(_passages(docs.join(partly.hint("merge"), same)), "passages")
-    twice = passages.groupBy("core", "passage").agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    parts = passages.where("n = 1").join(twice, ["core", "passage"])
-    parts = parts.select(*DOC, F.col("at").alias("start"), (F.col("at") + PASSAGE).alias("end"))
-    return whole.unionByName(parts)
-
-
-def _passages(docs: DataFrame) -> DataFrame:
-    """A row for each passage of the ``suffixes`` of ``docs``, with its digest."""
-
-    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest = xxhash.xxh3_64_intdigest
-        for batch in batches:
-            for doc_id, text_id, text, suffixes in zip(*[batch[c] for c in ("doc_id", "digest", "text", "suffixes")]):
-                data = text.encode()
-                at = [np.arange(s["first"], s["last"] + 1) for s in suffixes]
-                lengths = list(map(len, at))
-                at = np.concatenate(at)
-                found = np.array([digest(data[p : p + PASSAGE]) for p in at.tolist()], np.uint64).view(np.int64)
-                each = {c: np.repeat([s[c] for s in suffixes], lengths) for c in ("core", "n")}
-                yield pd.DataFrame({"doc_id": doc_id, "digest": text_id, **each, "passage": found, "at": at})
-
-    schema = "doc_id long, digest long, core long, n long, passage long, at long"
-    return docs.select("doc_id", "digest", "text", "suffixes").mapInPandas(passages, schema)
-
-
-def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, gaps and the remaining bytes, ``kept``, of each row of ``docs`` (doc_id, text)."""
-    docs = docs.select("doc_id", "text", text_digest(docs["text"]).alias("digest"))
-    gaps = stored(merged(repeated_passages(docs)), "gaps")
-    return with_gaps(docs, gaps).select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "gaps",
-        remaining_bytes(F.col("text"), F.col("gaps")).alias("kept"),
+    # All further steps read only the texts that share something.
+    texts = stored(_joined(docs, known.select(*DOC).distinct(), "left_semi"), "sharing-texts")
+    spans, partly = _settled(known)
+    for width in BLOCKS:
+        more, partly = _settled(stored(_blocks(_joined(texts, partly), width), "blocks"))
+        spans = spans.unionByName(more)
+    changed = with_gaps(texts, stored(merged(spans), "gaps")).where(F.col("gaps").isNotNull())
+    return changed.select(*DOC, "gaps", remaining_bytes(F.col("text"), F.col("gaps")).alias("kept"))
+
+
+def removal_report(docs: DataFrame) -> DataFrame:
+    """What goes from each row of ``docs`` (doc_id, text), and the digest of what is left; null text is empty."""
+    docs = docs.select("doc_id", text_digest(docs["text"]).alias("digest"), "text")
+    changed = without_repeated_passages(docs).select(
+        *DOC,
+        removed(F.col("gaps")).alias("n_removed"),
+        F.size("gaps").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
-
-
-def removal_report(rows: DataFrame) -> DataFrame:
-    """What was removed from each document, and the digest of what is left."""
-    return rows.select(
+    # Equal rows have equal results.
+    changed = stored(changed.distinct(), "changed").withColumnRenamed("kept_sha256", "changed_sha256")
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    every = docs.select(*DOC, F.octet_length(data).cast("long").alias("n_bytes"), F.sha2(data, 256).alias("sha256"))
+    return _joined(every, changed, "left").select(
         "doc_id",
         "n_bytes",
-        removed(F.col("gaps")).alias("n_removed"),
-        F.coalesce(F.size("gaps"), F.lit(0)).cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("changed_sha256", "sha256").alias("kept_sha256"),
     )
 
 
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document is passages that occur more than once in the documents table."""
-    return removal_report(without_repeated_passages(read_table(spark, sf_dir, "documents")))
+    return removal_report(read_table(spark, sf_dir, "documents"))
