@@ -73,7 +73,7 @@ def normalize_profile_link(c: Column | str) -> Column:
     """Loose profile URL form: strip, cut the query string, drop trailing '/', lower."""
     stripped = py_strip(c)
     no_query = F.substring_index(stripped, "?", 1)
-    return F.lower(F.regexp_replace(no_query, "/+$", ""))
+    return F.lower(F.regexp_replace(no_query, r"/+\z", ""))
 
 
 def money_text(c: Column | str) -> Column:

@@ -16,19 +16,18 @@ from pyspark.sql import functions as F
 from leadflow.operators.relational import keep_first
 from leadflow.schemas import FLAT_CRM_PROPERTIES
 
-# Lists with more distinct property names than this are refused by the wide
-# flattening: its output schema has one column per name.
-MAX_WIDE_COLUMNS = 10_000
-
 
 def with_page_digest(pages: DataFrame) -> DataFrame:
     """Add a digest of a page's content, so identical copies compare equal.
 
-    Maps are not comparable in Spark, so the content is compared through its
-    JSON text.
+    Maps are not comparable in Spark, so the content is compared through the
+    JSON text of their sorted entries.
     """
+    contacts = F.transform(
+        "contacts", lambda c: F.struct(c["vid"], F.array_sort(F.map_entries(c["properties"])).alias("properties"))
+    )
     content = F.to_json(
-        F.struct(F.col("has_more"), F.col("vid_offset"), F.col("contacts")),
+        F.struct(F.col("has_more"), F.col("vid_offset"), contacts.alias("contacts")),
         {"ignoreNullFields": "false"},
     )
     return pages.withColumn("_digest", F.sha2(content, 256))
@@ -161,17 +160,26 @@ def property_long(contacts: DataFrame) -> DataFrame:
     )
 
 
-def property_names(contacts: DataFrame, limit: int = MAX_WIDE_COLUMNS) -> list[str]:
-    """Distinct property names over all contacts, sorted.
+def property_names(contacts: DataFrame) -> list[str]:
+    """Distinct property names over all contacts, sorted: the columns of the wide form."""
+    names = contacts.select(F.explode(F.map_keys("properties")).alias("k")).distinct()
+    return sorted(r.k for r in names.collect())
+
+
+def column_names(names: Sequence[str]) -> dict[str, str]:
+    """A column name for each property: its own, numbered where it differs from a column only by case.
 
-    The names become output columns, so their number is checked before
-    they reach the driver.
+    Files cannot hold two columns like 'Email' and 'email'.
     """
-    names = contacts.select(F.explode(F.map_keys("properties")).alias("k")).distinct()
-    found = [r.k for r in names.orderBy("k").limit(limit + 1).collect()]
-    if len(found) > limit:
-        raise ValueError(f"more than {limit} distinct CRM property names")
-    return found
+    taken, columns = {"vid"}, {}
+    for name in names:
+        column, n = name, 1
+        while column.lower() in taken:
+            n += 1
+            column = f"{name}_{n}"
+        taken.add(column.lower())
+        columns[name] = column
+    return columns
 
 
 def flatten_all(contacts: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -180,8 +188,8 @@ def flatten_all(contacts: DataFrame, names: Sequence[str] | None = None) -> Data
     vid wins over a property of that name.
     """
     names = list(names) if names is not None else property_names(contacts)
-    cols = [prop(n).alias(n) for n in names if n != "vid"]
-    return contacts.select("vid", *cols)
+    columns = column_names([n for n in names if n != "vid"])
+    return contacts.select("vid", *[prop(n).alias(column) for n, column in columns.items()])
 
 
 def duplicate_profiles(contacts: DataFrame) -> DataFrame:

@@ -100,12 +100,12 @@ def engagers_per_post(e: DataFrame) -> DataFrame:
     )
 
 
-def approx_engagers_per_post(e: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct people per post (relative error ~rsd)."""
+def approx_engagers_per_post(e: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Sketch estimate of distinct people per post, exact for small audiences and within about 1% for large ones."""
     return (
         e.where(F.col("postUrl").isNotNull())
         .groupBy("postUrl")
-        .agg(F.approx_count_distinct("profileLink", rsd).cast("double").alias("engagers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("profileLink", log2_registers)).cast("double").alias("engagers_estimate"))
     )
 
 

@@ -4,12 +4,7 @@ Nodes are 'vid:<vid>' and 'link:<profile link>'. A vid links to its stripped
 profile URL; vids sharing an email link through a hub node 'email:<address>'
 instead of through every pair of vids, so a free-mail address shared by a
 third of all contacts adds one edge per contact, not a quadratic number.
-Hubs carry no label of their own and are left out of the result.
-
-Components are found by min-label propagation: every node repeatedly takes
-the least label among itself and its neighbours until nothing changes. Each
-round's labels are checkpointed to the shared checkpoint folder, which cuts
-the lineage and lets a lost executor recompute only one round.
+Hubs name no cluster and are left out of the result.
 """
 
 from __future__ import annotations
@@ -17,105 +12,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.session import checkpoint_root
-
-
-def components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000, checkpoint_every: int = 3
-) -> DataFrame:
-    """(node, cluster) for labelled nodes; ``nodes`` has (node, label) with null labels for hubs.
-
-    Only nodes whose label improved in the last round offer labels in the
-    next one, so the edge join touches a small frontier in late rounds. One
-    left join per round both applies the offers and marks the changed
-    nodes. Rounds are persisted, and every ``checkpoint_every`` rounds the
-    labels are checkpointed to the shared folder, which bounds both the
-    lineage and the work a lost executor forces to redo. Raises if the
-    labels have not settled after ``max_rounds`` rounds rather than return
-    a partial answer.
-    """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", "label").checkpoint()
-    frontier = labels.where(F.col("label").isNotNull())
-    previous: DataFrame | None = None
-    for round_no in range(1, max_rounds + 1):
-        offered = (
-            both.join(frontier.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("_offer"))
-        )
-        changed = F.col("_offer").isNotNull() & (F.col("label").isNull() | (F.col("_offer") < F.col("label")))
-        step = labels.join(offered, "node", "left").select(
-            "node",
-            F.when(changed, F.col("_offer")).otherwise(F.col("label")).alias("label"),
-            changed.alias("_changed"),
-        )
-        if round_no % checkpoint_every == 0:
-            step = step.checkpoint()
-        else:
-            step = step.persist()
-        # One pass over every partition both fills the cache and counts the
-        # changed nodes, so the previous round can be released safely.
-        n_changed = step.agg(F.count_if("_changed")).first()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = step
-        labels = step.select("node", "label")
-        if n_changed == 0:
-            result = labels.select("node", F.col("label").alias("cluster")).checkpoint()
-            step.unpersist()
-            return result
-        frontier = step.where("_changed").select("node", "label")
-    raise RuntimeError(f"identity components did not settle in {max_rounds} rounds")
+from leadflow.functions.text import py_strip
+from leadflow.operators.components import connected_components
+from leadflow.session import stored
 
 
-def identity_graph(contacts: DataFrame, profile_links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (node, label) and edges (src, dst) of the identity graph.
+def identity_edges(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vid nodes (node) and the edges (src, dst) of listed CRM contacts (vid, properties).
 
-    ``contacts`` holds listed CRM contacts (vid, properties); a vid listed
-    several times contributes the URL and email of every listing.
+    A vid listed several times contributes the URL and email of every listing.
     """
-    from leadflow.functions.text import py_strip
-
     contacts = contacts.where(F.col("vid").isNotNull()).select(
-        F.concat(F.lit("vid:"), F.col("vid").cast("string")).alias("vid_node"),
-        py_strip(F.col("properties")["hs_linkedin_url"]["value"]).alias("_url"),
-        F.lower(py_strip(F.col("properties")["email"]["value"])).alias("_email"),
-    )
-    link_edges = contacts.where(F.col("_url").isNotNull() & (F.col("_url") != "")).select(
-        F.col("vid_node").alias("src"), F.concat(F.lit("link:"), F.col("_url")).alias("dst")
+        F.concat(F.lit("vid:"), F.col("vid").cast("string")).alias("node"),
+        py_strip(F.col("properties")["hs_linkedin_url"]["value"]).alias("url"),
+        F.lower(py_strip(F.col("properties")["email"]["value"])).alias("email"),
     )
-    email_edges = contacts.where(
-        F.col("_email").isNotNull() & (F.col("_email") != "") & F.col("_email").contains("@")
-    ).select(F.col("vid_node").alias("src"), F.concat(F.lit("email:"), F.col("_email")).alias("dst"))
-    real = (
-        contacts.select(F.col("vid_node").alias("node"))
-        .unionByName(link_edges.select(F.col("dst").alias("node")))
-        .unionByName(profile_links.select(F.concat(F.lit("link:"), F.col("profileLink")).alias("node")))
-        .distinct()
-        .select("node", F.col("node").alias("label"))
+    # The pages are read and checked once for all that follows.
+    contacts = stored(contacts.distinct(), "identities")
+    links = contacts.where("url != ''").select(
+        F.col("node").alias("src"), F.concat(F.lit("link:"), F.col("url")).alias("dst")
     )
-    hubs = email_edges.select(F.col("dst").alias("node")).distinct().select(
-        "node", F.lit(None).cast("string").alias("label")
+    emails = contacts.where(F.col("email").contains("@")).select(
+        F.col("node").alias("src"), F.concat(F.lit("email:"), F.col("email")).alias("dst")
     )
-    return real.unionByName(hubs), link_edges.unionByName(email_edges)
+    return contacts.select("node").distinct(), links.unionByName(emails)
 
 
 def identity_clusters(contacts: DataFrame, e: DataFrame) -> DataFrame:
-    """(node, cluster, size) for every vid and profile-link node.
-
-    Only nodes with an edge take part in label propagation; every other
-    node is a cluster of its own.
-    """
-    links = e.where(F.col("profileLink").isNotNull()).select("profileLink").distinct()
-    nodes, edges = identity_graph(contacts, links)
-    ends = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    linked = nodes.join(ends, "node", "left_semi")
-    alone = nodes.join(ends, "node", "left_anti").where(F.col("label").isNotNull())
-    labelled = components(linked, edges).where(~F.col("node").startswith("email:")).unionByName(
-        alone.select("node", F.col("label").alias("cluster"))
+    """(node, cluster, size) for every vid and profile-link node; a cluster is named after its least node."""
+    vids, edges = identity_edges(contacts)
+    hub = F.col("node").startswith("email:")
+    linked = stored(connected_components(edges).where(~hub), "linked-identities")
+    clusters = linked.groupBy("component").agg(F.min("node").alias("cluster"), F.count("*").alias("size"))
+    links = e.where(F.col("profileLink").isNotNull()).select(F.concat(F.lit("link:"), "profileLink").alias("node"))
+    alone = vids.unionByName(links.distinct()).join(linked, "node", "left_anti")
+    return (
+        linked.join(clusters, "component")
+        .select("node", "cluster", "size")
+        .unionByName(alone.select("node", F.col("node").alias("cluster"), F.lit(1).cast("long").alias("size")))
     )
-    sizes = labelled.groupBy("cluster").agg(F.count("*").alias("size"))
-    return labelled.join(sizes, "cluster").select("node", "cluster", "size")

@@ -20,11 +20,11 @@ def warehouse_leads(contacts: DataFrame, posts: DataFrame) -> DataFrame:
     """Stored contacts with the name of their post, one row per profile link.
 
     Left join on postId (exact: '' matches '', null matches nothing, a postId
-    held by several stored posts multiplies the row). The surviving row per
-    profileLink has the smallest postName, then the smallest remaining
+    held by several stored posts has the smallest of their names). The
+    surviving row per profileLink has the smallest postName, then the smallest remaining
     columns in table order, all ascending with nulls last.
     """
-    names = posts.select(F.col("postId").alias("_p_postId"), "postName")
+    names = posts.groupBy(F.col("postId").alias("_p_postId")).agg(F.min("postName").alias("postName"))
     joined = contacts.join(names, contacts["postId"] == names["_p_postId"], "left").drop("_p_postId")
     order = [asc_nulls_last("postName")] + [
         asc_nulls_last(c) for c in LEAD_COLUMNS if c != "postName"

@@ -1,76 +1,35 @@
-"""Audience overlap between posts without emitting pairs per person.
+"""Audience overlap between posts that share someone.
 
-Each post gets a dense index and each person a bitmask of the posts they
-reacted to (64 posts per long). For every post, summing the bits of its
-audience's masks gives the number of people it shares with every other
-post at once: the work is one row per (post, person) incidence times the
-mask width, and a person active on many posts never fans out into pairs.
-Both aggregations combine map-side, so a post with a tenth of all lines is
-split across tasks before its final merge. Posts are processed in blocks of
-columns, so any number of posts is handled exactly.
+People are joined to themselves on the person, which gives only pairs of posts
+that do share someone, and the pairs are counted with a partial count before
+the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.session import checkpoint_root
 
-BLOCK = 256
-
-
-def post_overlap(audience: DataFrame, block: int = BLOCK) -> DataFrame:
+def post_overlap(audience: DataFrame) -> DataFrame:
     """(post_a, post_b, shared, jaccard) for post pairs sharing someone, post_a < post_b.
 
     ``audience`` holds distinct (postUrl, profileLink) pairs.
     """
-    spark = audience.sparkSession
-    checkpoint_root(spark)
-    posts = audience.select("postUrl").distinct()
-    index = posts.withColumn("idx", (F.row_number().over(Window.orderBy("postUrl")) - 1).cast("int")).checkpoint()
-    n_posts = index.count()
-    if n_posts == 0:
-        return spark.createDataFrame([], "post_a string, post_b string, shared bigint, jaccard double")
-    words = (n_posts + 63) // 64
-    incid = audience.join(index, "postUrl")
-    masks = incid.groupBy("profileLink").agg(
-        *[
-            F.bit_or(F.expr(f"CASE WHEN idx div 64 = {w} THEN shiftleft(1L, idx % 64) ELSE 0L END")).alias(f"m{w}")
-            for w in range(words)
-        ]
-    )
-    rows = incid.select("idx", "profileLink").join(masks, "profileLink")
-    parts = []
-    for start in range(0, n_posts, block):
-        bits = range(start, min(start + block, n_posts))
-        counts = rows.groupBy(F.col("idx").alias("a")).agg(
-            *[
-                F.sum(F.shiftright(F.col(f"m{b // 64}"), b % 64).bitwiseAND(F.lit(1))).alias(f"c{b}")
-                for b in bits
-            ]
+    a = audience.select("profileLink", F.col("postUrl").alias("post_a"))
+    b = audience.select("profileLink", F.col("postUrl").alias("post_b"))
+    pairs = a.join(b, "profileLink").where(F.col("post_a") < F.col("post_b"))
+    shared = pairs.groupBy("post_a", "post_b").agg(F.count("*").alias("shared"))
+    sizes = audience.groupBy("postUrl").agg(F.count("*").alias("n"))
+    return (
+        shared.join(sizes.select(F.col("postUrl").alias("post_a"), F.col("n").alias("n_a")), "post_a")
+        .join(sizes.select(F.col("postUrl").alias("post_b"), F.col("n").alias("n_b")), "post_b")
+        .select(
+            "post_a",
+            "post_b",
+            "shared",
+            (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("jaccard"),
         )
-        cells = F.array(*[F.struct(F.lit(b).alias("b"), F.col(f"c{b}").alias("shared")) for b in bits])
-        parts.append(counts.select("a", F.explode(cells).alias("x")).select("a", "x.b", "x.shared"))
-    pairs = parts[0]
-    for p in parts[1:]:
-        pairs = pairs.unionByName(p)
-    pairs = pairs.where(F.col("shared") > 0).checkpoint()
-    sizes = pairs.where(F.col("a") == F.col("b")).select(F.col("a").alias("_i"), F.col("shared").alias("_n"))
-    names = index.select(F.col("idx").alias("_j"), F.col("postUrl").alias("_name"))
-    off = pairs.where(F.col("a") != F.col("b"))
-    named = (
-        off.join(names.withColumnRenamed("_j", "a").withColumnRenamed("_name", "name_a"), "a")
-        .join(names.withColumnRenamed("_j", "b").withColumnRenamed("_name", "name_b"), "b")
-        .where(F.col("name_a") < F.col("name_b"))
-        .join(sizes.withColumnRenamed("_i", "a").withColumnRenamed("_n", "n_a"), "a")
-        .join(sizes.withColumnRenamed("_i", "b").withColumnRenamed("_n", "n_b"), "b")
-    )
-    return named.select(
-        F.col("name_a").alias("post_a"),
-        F.col("name_b").alias("post_b"),
-        F.col("shared").cast("bigint").alias("shared"),
-        (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).cast("double").alias("jaccard"),
     )
 
 

@@ -18,6 +18,7 @@ from leadflow.operators.relational import keep_last
 
 # Sales stages recorded in the CRM; the positive class is the qualified stage.
 QUALIFIED_STAGE = "Qualified"
+LOST_STAGE = "Closed Lost"
 # Reaction types the features count separately.
 REACTIONS = ("Like", "Celebrate", "Support", "Love", "Insightful", "Funny")
 
@@ -56,10 +57,13 @@ def engagement_features(e: DataFrame) -> DataFrame:
 
 
 def stage_labels(snapshot: DataFrame) -> DataFrame:
-    """(profileLink, label) for CRM contacts with a known sales stage."""
+    """(profileLink, label) for CRM contacts whose sales stage is final: won or lost.
+
+    The outcome of all other stages is still open.
+    """
     stage = F.col("properties")["organic_social_stage"]["value"]
     url = py_strip(F.col("properties")["hs_linkedin_url"]["value"])
-    labelled = snapshot.where(stage.isNotNull() & (stage != "") & url.isNotNull() & (url != "")).select(
+    labelled = snapshot.where(stage.isin(QUALIFIED_STAGE, LOST_STAGE) & url.isNotNull() & (url != "")).select(
         url.alias("profileLink"), (stage == QUALIFIED_STAGE).cast("double").alias("label")
     )
     return labelled.groupBy("profileLink").agg(F.max("label").alias("label"))

@@ -55,8 +55,8 @@ def crm_property_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile URLs held by two or more CRM contacts."""
-    return crm.duplicate_profiles(snapshot(spark, data_dir))
+    """Profile URLs held by two or more CRM contacts, over all listings on complete lists."""
+    return crm.duplicate_profiles(crm.list_entries(crm.complete_pages(pages(spark, data_dir))))
 
 
 def crm_email_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ SELECT vid, k AS property, v.value AS value
 FROM (SELECT vid, unnest(map_keys(properties)) AS k, unnest(map_values(properties)) AS v FROM snap)"""
 
 CRM_DUPLICATE_PROFILES = f"""WITH {SNAPSHOT_CTE},
-k AS (SELECT vid, {py_strip_sql("properties['hs_linkedin_url'].value")} AS profile_key FROM snap)
+k AS (SELECT vid, {py_strip_sql("properties['hs_linkedin_url'].value")} AS profile_key FROM complete_entries)
 SELECT profile_key, list_sort(list(DISTINCT vid)) AS vids FROM k
 WHERE profile_key IS NOT NULL AND profile_key <> ''
 GROUP BY profile_key HAVING count(DISTINCT vid) >= 2"""

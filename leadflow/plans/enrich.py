@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import crm
 from leadflow.operators import enrich as en
 from leadflow.operators.relational import ranked_first_n
-from leadflow.session import new_work_dir
+from leadflow.session import new_work_dir, stored
 from leadflow.sources.tables import read_table
 
 
@@ -43,9 +43,9 @@ def enrich_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole enrichment: partial update records per contact.
 
     Writes the update outbox ({"properties": {...}} without null values) to
-    a fresh folder and returns the update columns.
+    a fresh folder and returns the update columns, both from one computation.
     """
-    updates = enrich_updates(spark, data_dir)
+    updates = stored(enrich_updates(spark, data_dir), "enrich-updates")
     out = new_work_dir(spark, "enrich")
     en.update_records_json(updates).write.parquet(f"{out}/outbox")
     return updates

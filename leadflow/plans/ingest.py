@@ -279,7 +279,7 @@ def backfill_post_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("posts")
 
 
-FOLLOWERS_PATTERN = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+) followers?$"
+FOLLOWERS_PATTERN = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+) followers?\z"
 
 
 def company_followers_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,17 +290,20 @@ def company_followers_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
         "companyUrl",
         "export_id",
         "row_no",
-        F.regexp_replace(F.substring_index(text, " ", 1), ",", "").cast("bigint").alias("followers"),
+        F.regexp_replace(F.substring_index(text, " ", 1), ",", "").try_cast("bigint").alias("followers"),
         F.col("exported_at").alias("as_of"),
     )
+    # Numbers too long for a count are no follower text.
+    parsable = parsable.where(F.col("followers").isNotNull())
     return keep_last(parsable, ["companyUrl"], ["export_id", "row_no"], ["companyUrl", "followers", "as_of"])
 
 
-# The lead sync's warehouse query: stored contacts with their post's name.
-LEADS_SQL = """
-SELECT c.*, p.postName
-FROM contacts AS c
-LEFT JOIN posts AS p ON c.postId = p.postId
+# How much of each platform the warehouse holds.
+HOLDINGS_SQL = """
+SELECT platform, count(DISTINCT profileLink) AS people, count(DISTINCT postId) AS engaged_posts,
+  (SELECT count(DISTINCT postUrl) FROM posts) AS stored_posts,
+  (SELECT count(DISTINCT companyId) FROM companies) AS stored_companies
+FROM contacts GROUP BY platform
 """
 
 
@@ -312,8 +315,8 @@ def run_warehouse_sql(spark: SparkSession, contacts: DataFrame, companies: DataF
     return spark.sql(sql)
 
 
-def warehouse_query(spark: SparkSession, data_dir: str, sql: str = LEADS_SQL) -> DataFrame:
-    """Run SQL over the landed warehouse tables (default: contacts with post names)."""
+def warehouse_query(spark: SparkSession, data_dir: str, sql: str = HOLDINGS_SQL) -> DataFrame:
+    """Run SQL over the landed warehouse tables (default: what it holds of each platform)."""
     return run_warehouse_sql(
         spark,
         read_table(spark, data_dir, "wh_contacts"),

@@ -177,7 +177,11 @@ SELECT p.postUrl, p.platform,
     AS postName
 FROM wh_posts p LEFT JOIN entry en ON en.link = p.postUrl"""
 
-WAREHOUSE_QUERY = """SELECT c.*, p.postName FROM wh_contacts c LEFT JOIN wh_posts p ON c.postId = p.postId"""
+WAREHOUSE_QUERY = """
+SELECT platform, count(DISTINCT profileLink) AS people, count(DISTINCT postId) AS engaged_posts,
+  (SELECT count(DISTINCT postUrl) FROM wh_posts) AS stored_posts,
+  (SELECT count(DISTINCT companyId) FROM wh_companies) AS stored_companies
+FROM wh_contacts GROUP BY platform"""
 
 SQL = {
     "read_engagements": READ_ENGAGEMENTS,

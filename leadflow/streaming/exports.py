@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadflow.schemas import ENGAGEMENTS
 
 
-def export_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw export lines as a stream, one landed file per micro-batch by default."""
-    return (
-        spark.readStream.schema(ENGAGEMENTS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_glob)
-    )
+def export_stream(spark: SparkSession, landing_glob: str) -> DataFrame:
+    """Raw export lines as a stream; a micro-batch takes all files that are pending.
+
+    Files may land in any order, so a job can only follow the exports' own
+    order within what it takes at once.
+    """
+    return spark.readStream.schema(ENGAGEMENTS).parquet(landing_glob)
+
+
+def landed_exports(batch: DataFrame, landing_glob: str) -> Iterator[tuple[int, DataFrame]]:
+    """Each export that ``batch`` has lines of, in rising order, with all of its landed lines.
+
+    An export may land in several files, at different times. Its lines are
+    read from the landing folder, so that a later file adds to the earlier
+    ones instead of taking their place.
+    """
+    landed = batch.sparkSession.read.schema(ENGAGEMENTS).parquet(landing_glob)
+    for export_id in sorted(r.export_id for r in batch.select("export_id").distinct().collect()):
+        yield export_id, landed.where(F.col("export_id") == export_id)
 
 
 def run_until_caught_up(writer, checkpoint: str):

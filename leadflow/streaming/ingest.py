@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 from leadflow.plans.ingest import ingest
 from leadflow.sources.engagements import apply_null_tokens
 from leadflow.sources.warehouse import LOAD_COLUMN, Warehouse, export_load_id
-from leadflow.streaming.exports import export_stream, run_until_caught_up
+from leadflow.streaming.exports import export_stream, landed_exports, run_until_caught_up
 
 ENTITY_KEYS = {"contacts": "profileLink", "companies": "companyId", "posts": "postUrl"}
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, post_links: DataFrame, warehouse: Warehouse) -> None:
+def ingest_batch(
+    spark: SparkSession, batch: DataFrame, landing_glob: str, post_links: DataFrame, warehouse: Warehouse
+) -> None:
     """Load the exports of one micro-batch, one load per export in rising order.
 
     Key matching is null-safe, so each table holds at most one null-key row
-    overall. A load is idempotent per export, so a replayed micro-batch
-    completes what an interrupted one started.
+    overall. A load is idempotent per export and made from all of its landed
+    files, so a replayed micro-batch completes what an interrupted one
+    started, and a further file of an export adds to its load. Keys that a
+    higher export loaded stay credited to it if a lower one lands later.
     """
-    ids = sorted(r.export_id for r in batch.select("export_id").distinct().collect())
-    lines = apply_null_tokens(batch)
-    for export_id in ids:
-        one = lines.where(F.col("export_id") == export_id)
-        ingest(spark, one, post_links, warehouse, export_load_id(export_id), null_safe=True)
+    for export_id, lines in landed_exports(batch, landing_glob):
+        ingest(spark, apply_null_tokens(lines), post_links, warehouse, export_load_id(export_id), null_safe=True)
 
 
 def start_ingest_stream(
@@ -37,7 +38,7 @@ def start_ingest_stream(
     """Load every landed export not yet loaded, then stop (available-now trigger)."""
     stream = export_stream(spark, landing_glob)
     writer = stream.writeStream.foreachBatch(
-        lambda df, _batch_id: ingest_batch(spark, df, post_links, warehouse)
+        lambda df, _batch_id: ingest_batch(spark, df, landing_glob, post_links, warehouse)
     )
     return run_until_caught_up(writer, checkpoint)
 

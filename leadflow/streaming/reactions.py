@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from leadflow.operators.relational import keep_first
 from leadflow.sources.engagements import apply_null_tokens
 from leadflow.sources.warehouse import Warehouse, export_load_id
-from leadflow.streaming.exports import export_stream, run_until_caught_up
+from leadflow.streaming.exports import export_stream, landed_exports, run_until_caught_up
 
 REACTIONS = T.StructType(
     [
@@ -39,12 +39,11 @@ def reactions_table(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root, {"reactions": REACTIONS})
 
 
-def emit_batch(spark: SparkSession, batch: DataFrame, table: Warehouse) -> None:
-    ids = sorted(r.export_id for r in batch.select("export_id").distinct().collect())
-    lines = apply_null_tokens(batch)
-    for export_id in ids:
+def emit_batch(batch: DataFrame, landing_glob: str, table: Warehouse) -> None:
+    """Write the first sightings of each export in the batch, from all of its landed files."""
+    for export_id, lines in landed_exports(batch, landing_glob):
         load = export_load_id(export_id)
-        firsts = first_sightings(lines.where(F.col("export_id") == export_id))
+        firsts = first_sightings(apply_null_tokens(lines))
         seen = table.read("reactions", exclude_load=load).select("profileLink", "postUrl")
         table.append("reactions", firsts.join(seen, ["profileLink", "postUrl"], "left_anti"), load)
 
@@ -52,6 +51,6 @@ def emit_batch(spark: SparkSession, batch: DataFrame, table: Warehouse) -> None:
 def start_reactions_stream(spark: SparkSession, landing_glob: str, table: Warehouse, checkpoint: str):
     """Append first sightings of every landed export not yet processed."""
     writer = export_stream(spark, landing_glob).writeStream.foreachBatch(
-        lambda df, _batch_id: emit_batch(spark, df, table)
+        lambda df, _batch_id: emit_batch(df, landing_glob, table)
     )
     return run_until_caught_up(writer, checkpoint)

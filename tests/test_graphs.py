@@ -10,7 +10,7 @@ from tests.builders import crm_pages_df, engagement_rows, engagements_df
 
 
 def test_overlap_matches_pairs(spark):
-    # Made-up audience: many posts so masks span several words, a person on
+    # Made-up audience: many posts, a person on
     # every post, repeated lines and null keys.
     lines = []
     for p in range(70):
@@ -21,7 +21,7 @@ def test_overlap_matches_pairs(spark):
               dict(profileLink="x", postUrl=None)]
     e = engagements_df(spark, engagement_rows(lines))
     got = {(r.post_a, r.post_b): (r.shared, round(r.jaccard, 9))
-           for r in overlap.post_overlap(overlap.audience(e), block=32).collect()}
+           for r in overlap.post_overlap(overlap.audience(e)).collect()}
     aud = {}
     for ln in lines:
         if ln.get("profileLink") and ln.get("postUrl"):
