@@ -42,8 +42,8 @@ def trigram_slots(text: str) -> np.ndarray:
 def codewords(languages: int) -> np.ndarray:
     """A row of +1 and -1 for each language."""
     if languages <= EXHAUSTIVE:
-        columns = [c for c in product([1, -1], repeat=languages) if c[0] == 1 and -1 in c]
-        return np.array(columns, np.float64).reshape(-1, languages).T
+        columns = [c for c in product([1, -1], repeat=languages) if c[:1] == (1,) and -1 in c]
+        return np.array(columns, np.float64).reshape(len(columns), languages).T
     bits = 15 * int(np.ceil(np.log2(languages)))
     draws = (np.random.default_rng(i).choice([-1.0, 1.0], (languages, bits)) for i in range(50))
     varied = [d[:, np.abs(d.sum(0)) < languages] for d in draws]
