@@ -7,8 +7,6 @@ import random
 
 import pytest
 
-from tests.conftest import scratch, spark  # noqa: F401
-
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, row long, node string"
 
 
@@ -17,7 +15,7 @@ def words(rng, n, letters="abcdefgh"):
 
 
 @pytest.fixture()
-def documents(spark):  # noqa: F811
+def documents(spark):
     """A table of (doc_id, text) or (doc_id, text, lang, source), with columns whose names operators use inside."""
 
     def make(rows):
