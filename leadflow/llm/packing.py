@@ -47,19 +47,16 @@ def _byte_letters() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def load_encoder(vocabulary: str):
-    """An encoder that gives the ids of the tokenizer file with the content ``vocabulary``.
-
-    Special tokens in a text are ordinary text.
-    """
+    """An encoder that gives the ids of the tokenizer file with the content ``vocabulary``."""
     import tiktoken
 
     letters = _byte_letters()
     file = json.loads(vocabulary)
-    special = {token["content"] for token in file["added_tokens"]}
+    special = {token["content"]: token["id"] for token in file["added_tokens"]}
     ranks = {
         bytes(letters[c] for c in token): rank for token, rank in file["model"]["vocab"].items() if token not in special
     }
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -84,6 +81,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int
 
     ids holds the piece's token ids as little-endian unsigned 32-bit numbers;
     each document ends with ``END_OF_TEXT``, and a null text has nothing else.
+    A special token spelled out in a text gets its own id.
     nth numbers the pieces of one length within a task. Store the result
     before packing it, so that the numbers are drawn once.
     """
@@ -98,7 +96,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int
             rows: list[tuple] = []
             size = 0
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_TEXT], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT], "<u4")
                 start = 0
                 end = len(ids) % sequence_length or sequence_length
                 piece = 0

@@ -62,7 +62,6 @@ def test_pieces_round_trip(documents):
     docs = documents(odd_rows() + [(20, "<|endoftext|> naïve 日本 \r\n\n  x’s it's"), (21, "a" * 3000)])
     pieces = packing.tokenized_pieces(docs, TOKENIZER).toPandas()
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     for row in docs.where("doc_id in (1, 2, 3, 6, 7, 20, 21)").collect():
         own = pieces[pieces["doc_id"] == row.doc_id].sort_values("piece")
         ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
