@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import crm
-from leadflow.session import new_work_dir
+from leadflow.session import new_work_dir, stored
 from leadflow.sources.tables import read_table
 
 
@@ -80,6 +80,50 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_clusters(listed, read_engagements(spark, data_dir))
 
 
+def identity_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM contacts, profile links and engaged links of every person with two or more nodes."""
+    from leadflow.sources.engagements import read_engagements
+
+    nodes = contact_identity_clusters(spark, data_dir).where("size > 1")
+    seen = read_engagements(spark, data_dir).select(F.concat(F.lit("link:"), "profileLink").alias("node"))
+    seen = seen.where("node IS NOT NULL").distinct().withColumn("seen", F.lit(1))
+    return nodes.join(seen, "node", "left").groupBy("cluster").agg(
+        F.count_if(F.col("node").startswith("vid:")).alias("vids"),
+        F.count_if(F.col("node").startswith("link:")).alias("links"),
+        F.count("seen").alias("engaged_links"),
+    )
+
+
+def crm_title_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM contacts whose latest scraped headline differs from their job title.
+
+    Writes the partial updates ({"properties": {"jobtitle": ...}}) to a fresh
+    folder and returns the old and new titles.
+    """
+    from leadflow.functions.text import py_strip
+    from leadflow.operators.relational import keep_last
+    from leadflow.sources.engagements import read_engagements
+
+    contacts = crm.snapshot_contacts(pages(spark, data_dir)).select(
+        "vid", py_strip(crm.prop("hs_linkedin_url")).alias("profileLink"), crm.prop("jobtitle").alias("old_title")
+    )
+    headlines = keep_last(
+        read_engagements(spark, data_dir).where("profileLink IS NOT NULL AND occupation IS NOT NULL"),
+        ["profileLink"],
+        ["export_id", "row_no"],
+        ["profileLink", "occupation", "exported_at"],
+    )
+    changed = contacts.where("profileLink != ''").join(headlines, "profileLink").where("NOT old_title <=> occupation")
+    updates = stored(
+        changed.select("vid", "old_title", F.col("occupation").alias("new_title"), F.col("exported_at").alias("seen_at")),
+        "title-updates",
+    )
+    payload = F.to_json(F.struct(F.struct(F.col("new_title").alias("jobtitle")).alias("properties")))
+    outbox = updates.select(F.col("vid").cast("string").alias("record_key"), payload.alias("payload"))
+    outbox.write.parquet(new_work_dir(spark, "title-outbox"))
+    return updates
+
+
 def crm_list_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed pages of list reads that failed validation, with the reason, one row per landed page."""
     return crm.rejected_pages(pages(spark, data_dir)).select(

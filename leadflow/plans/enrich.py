@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import crm
 from leadflow.operators import enrich as en
 from leadflow.operators.relational import ranked_first_n
+from leadflow.schemas import ORG_RESPONSES
 from leadflow.session import new_work_dir, stored
 from leadflow.sources.tables import read_table
+from leadflow.sources.warehouse import Warehouse, batch_load_id
 
 
 def org_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,20 +91,39 @@ def email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def queued_domains(enriched: DataFrame, responses: DataFrame) -> DataFrame:
+    """Email domains without a successful lookup in ``responses``, with their contacts."""
+    ok = responses.where("status = 200").select("domain").distinct()
+    waiting = enriched.where("domain != ''").join(ok, "domain", "left_anti")
+    return waiting.groupBy("domain").agg(F.count_distinct("vid").alias("contacts"))
+
+
 def domains_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup queue: domains with no successful lookup yet, written for the fetcher."""
-    enriched = enriched_contacts(spark, data_dir).where(
-        F.col("domain").isNotNull() & (F.col("domain") != "")
-    )
-    ok = ok_domains(spark, data_dir)
-    queue = (
-        enriched.join(ok, enriched["domain"] == ok["_ok_domain"], "left_anti")
-        .groupBy("domain")
-        .agg(F.count_distinct("vid").alias("contacts"))
+    responses = read_table(spark, data_dir, "org_responses")
+    return stored(queued_domains(contacts_with_email(spark, data_dir), responses), "lookup-queue")
+
+
+def fetch_organizations(
+    spark: SparkSession, data_dir: str, ask: Callable[[DataFrame], DataFrame], responses: str | None = None
+) -> DataFrame:
+    """Ask for the organization of every queued domain and keep the answers.
+
+    ``ask`` takes the distinct domains and returns domain, fetched_at, status
+    and body for each; ``fetch_org_responses`` makes one from a function that
+    looks up a single domain. Answers join the landed responses in the table
+    at the location ``responses``, so the next run asks only for domains still
+    without a success. Returns each asked domain with its answer.
+    """
+    table = Warehouse(spark, responses or new_work_dir(spark, "org-responses"), {"org_responses": ORG_RESPONSES})
+    table.seed("org_responses", read_table(spark, data_dir, "org_responses"))
+    queue = stored(
+        queued_domains(contacts_with_email(spark, data_dir), table.read("org_responses")), "lookup-queue"
     )
-    out = new_work_dir(spark, "lookup-queue")
-    queue.write.parquet(out)
-    return spark.read.parquet(out)
+    load_id = batch_load_id()
+    table.append("org_responses", ask(queue.select("domain")), load_id, count=False)
+    answers = en.parse_org_responses(table.load_rows("org_responses", load_id))
+    return queue.join(answers, "domain").select("domain", "contacts", "status", "organization_found", "company_name")
 
 
 def funding_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:

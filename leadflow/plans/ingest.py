@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import entities as ent
-from leadflow.operators.relational import keep_first, keep_last
+from leadflow.operators.relational import keep_first, keep_last, stack
 from leadflow.schemas import COMPANIES, CONTACTS
-from leadflow.session import new_work_dir
+from leadflow.session import new_work_dir, stored
 from leadflow.sources.engagements import read_engagements as _read_e
 from leadflow.sources.engagements import read_post_links
+from leadflow.sources.exports import export_lines
 from leadflow.sources.tables import read_table
 from leadflow.sources.warehouse import Warehouse, batch_load_id
 
@@ -20,6 +21,12 @@ ENTITY_DIFF = {
     "posts": ent.new_posts,
 }
 
+ENTITY_BUILD = {
+    "contacts": ent.build_contacts,
+    "companies": ent.build_companies,
+    "posts": ent.build_posts,
+}
+
 
 def joined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ent.join_post_lookup(_read_e(spark, data_dir), read_post_links(spark, data_dir))
@@ -145,33 +152,71 @@ def ingest(
     }
     report = []
     for name in ("contacts", "companies", "posts"):
-        stored = warehouse.read(name, exclude_load=load_id)
-        delta = ENTITY_DIFF[name](built[name], stored, null_safe=null_safe)
+        held = warehouse.read(name, exclude_load=load_id)
+        delta = ENTITY_DIFF[name](built[name], held, null_safe=null_safe)
         report.append((name, warehouse.append(name, delta, load_id)))
     winners.unpersist()
     return spark.createDataFrame(report, "table_name string, rows_loaded bigint")
 
 
-def seed_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
-    """A fresh warehouse in the work folder holding the landed wh_* tables."""
-    wh = Warehouse(spark, new_work_dir(spark, purpose))
+def seed_warehouse(spark: SparkSession, data_dir: str, purpose: str, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``, or a fresh one in the work folder.
+
+    Tables that hold nothing yet start as the landed wh_* tables.
+    """
+    wh = Warehouse(spark, root or new_work_dir(spark, purpose))
     wh.seed("contacts", read_table(spark, data_dir, "wh_contacts"))
     wh.seed("companies", read_table(spark, data_dir, "wh_companies"))
     wh.seed("posts", read_table(spark, data_dir, "wh_posts"))
     return wh
 
 
-def ingest_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_engagements(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The whole ingest job over the landed export, as one load.
 
-    The landed warehouse tables are copied into a fresh warehouse under the
-    checkpoint folder; the job appends to that copy and returns the load
-    report.
+    Appends to the warehouse at the location ``warehouse`` and returns the
+    load report. Without a location it works on a fresh copy of the landed
+    warehouse tables.
     """
-    wh = seed_warehouse(spark, data_dir, "ingest-warehouse")
+    wh = seed_warehouse(spark, data_dir, "ingest-warehouse", warehouse)
     return ingest(spark, _read_e(spark, data_dir), read_post_links(spark, data_dir), wh)
 
 
+def engagement_csv_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed lines of every landed CSV export."""
+    return export_lines(read_table(spark, data_dir, "engagements_csv").drop("platform"))
+
+
+def load_exports(spark: SparkSession, exports: DataFrame, post_links: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load CSV exports (export_id, exported_at, platform, content) month by month.
+
+    A run builds the entities of each platform by itself, stacks them and
+    appends what the warehouse did not hold before the run. Returns (month,
+    platform, table_name, rows_loaded) for each platform with an export in
+    the month.
+    """
+    lines = stored(export_lines(exports), "export-lines")
+    month = F.trunc("exported_at", "month")
+    runs: dict = {}
+    for row in exports.select(month.alias("month"), "platform").distinct().orderBy("month", "platform").collect():
+        runs.setdefault(row.month, []).append(row.platform)
+    report = []
+    for run, platforms in runs.items():
+        built: dict[str, list[DataFrame]] = {name: [] for name in ENTITY_DIFF}
+        for platform in platforms:
+            own = lines.where((month == F.lit(run)) & (F.col("platform") == platform)).drop("platform")
+            joined = stored(ent.join_post_lookup(own, post_links, platform), "joined-lines")
+            for name, build in ENTITY_BUILD.items():
+                built[name].append(build(joined).withColumn("_platform", F.lit(platform)))
+        load_id = batch_load_id()
+        for name, frames in built.items():
+            new = stored(ENTITY_DIFF[name](stack(frames), warehouse.read(name)), f"new-{name}")
+            warehouse.append(name, new, load_id, count=False)
+            loaded = {r["_platform"]: r["count"] for r in new.groupBy("_platform").count().collect()}
+            report += [(run, platform, name, loaded.get(platform, 0)) for platform in platforms]
+    return spark.createDataFrame(report, "month date, platform string, table_name string, rows_loaded bigint")
+
+
 def company_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company ids shared by several company pages (distinct URLs, sorted)."""
     complete = ent.complete_company_rows(_read_e(spark, data_dir))
@@ -214,9 +259,9 @@ def compact_contacts(stored: DataFrame) -> DataFrame:
     return keep_first(stored.where(F.col("profileLink").isNotNull()), ["profileLink"], cols, cols)
 
 
-def compact_stored_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_stored_contacts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the stored contacts with one row per profile link."""
-    wh = seed_warehouse(spark, data_dir, "compact-warehouse")
+    wh = seed_warehouse(spark, data_dir, "compact-warehouse", warehouse)
     wh.replace("contacts", compact_contacts(wh.read("contacts")))
     return wh.read("contacts")
 
@@ -243,9 +288,9 @@ def refresh_followers(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return updated.unionByName(inserted)
 
 
-def refresh_company_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_company_followers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh stored company follower counts from the export and insert new pages."""
-    wh = seed_warehouse(spark, data_dir, "followers-warehouse")
+    wh = seed_warehouse(spark, data_dir, "followers-warehouse", warehouse)
     merged = refresh_followers(wh.read("companies"), latest_company_lines(_read_e(spark, data_dir)))
     wh.replace("companies", merged)
     return wh.read("companies")
@@ -272,9 +317,9 @@ def backfill_posts(stored: DataFrame, post_links: DataFrame) -> DataFrame:
     )
 
 
-def backfill_post_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_post_names(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Fill stored posts' missing ids and names from the lookup sheet, in place."""
-    wh = seed_warehouse(spark, data_dir, "backfill-warehouse")
+    wh = seed_warehouse(spark, data_dir, "backfill-warehouse", warehouse)
     wh.replace("posts", backfill_posts(wh.read("posts"), read_post_links(spark, data_dir)))
     return wh.read("posts")
 

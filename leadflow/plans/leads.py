@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.text import normalize_profile_link
 from leadflow.operators import crm
 from leadflow.operators import leads as ld
-from leadflow.session import new_work_dir
+from leadflow.session import new_work_dir, stored
 from leadflow.sources.tables import read_table
 
 
@@ -56,6 +56,24 @@ def lead_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbox.select(*CREATE_PROPERTIES)
 
 
+def recreated_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads that the sync would create again although a delivery shows that the CRM has them.
+
+    The create records of all other leads are written to a fresh folder.
+    """
+    records = stored(lead_sync_records(spark, data_dir), "lead-records")
+    confirmed = (
+        read_table(spark, data_dir, "delivery_log")
+        .where("kind = 'create' AND status IN (201, 409)")
+        .groupBy(F.col("record_key").alias("hs_linkedin_url"))
+        .agg(F.count_if(F.col("status") == 201).alias("creates"), F.max("attempted_at").alias("last_confirmed_at"))
+    )
+    confirmed = stored(confirmed, "confirmed-creates")
+    records.join(confirmed, "hs_linkedin_url", "left_anti").write.parquet(new_work_dir(spark, "unconfirmed-leads"))
+    again = records.select("hs_linkedin_url").join(confirmed, "hs_linkedin_url")
+    return again.withColumnRenamed("hs_linkedin_url", "profileLink")
+
+
 def lead_sync_counts_of(spark: SparkSession, data_dir: str, leads_to_push: int | None = None) -> DataFrame:
     crm_contacts = crm_pages_snapshot(spark, data_dir).agg(F.count("*").alias("v"))
     wl = warehouse_leads(spark, data_dir).agg(F.count("*").alias("v"))

@@ -51,6 +51,12 @@ WAREHOUSE_LEADS = f"WITH {LEADS_CTE} SELECT * FROM leads"
 
 LEAD_SYNC = f"WITH {RECORDS_CTE} SELECT * FROM records"
 
+RECREATED_LEADS = f"""WITH {RECORDS_CTE}
+SELECT hs_linkedin_url AS profileLink, count(*) FILTER (WHERE status = 201) AS creates,
+  max(attempted_at) AS last_confirmed_at
+FROM records JOIN delivery_log ON record_key = hs_linkedin_url
+WHERE kind = 'create' AND status IN (201, 409) GROUP BY 1"""
+
 LEAD_SYNC_COUNTS = f"""WITH {RECORDS_CTE}
 SELECT 'crm_contacts' AS metric, (SELECT count(*) FROM complete_entries) AS value
 UNION ALL SELECT 'warehouse_leads', (SELECT count(*) FROM leads)
@@ -88,6 +94,7 @@ UNION ALL SELECT 'crm_with_organization', (SELECT count(*) FROM ({_WITH_ORG}))""
 SQL = {
     "warehouse_leads": WAREHOUSE_LEADS,
     "lead_sync": LEAD_SYNC,
+    "recreated_leads": RECREATED_LEADS,
     "lead_sync_counts": LEAD_SYNC_COUNTS,
     "new_leads_per_post": NEW_LEADS_PER_POST,
     "crm_match_normalized": CRM_MATCH_NORMALIZED,

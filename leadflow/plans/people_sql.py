@@ -58,7 +58,27 @@ reach(node, other) AS (
 cl AS (SELECT node, min(other) AS cluster FROM reach GROUP BY node)
 SELECT node, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM cl"""
 
+IDENTITY_CLUSTER_SUMMARY = f"""WITH {E_CTE}, nodes AS ({CONTACT_IDENTITY_CLUSTERS})
+SELECT cluster, count(*) FILTER (WHERE node LIKE 'vid:%') AS vids, count(*) FILTER (WHERE node LIKE 'link:%') AS links,
+  count(*) FILTER (WHERE node IN (SELECT 'link:' || profileLink FROM e WHERE profileLink IS NOT NULL)) AS engaged_links
+FROM nodes WHERE size > 1 GROUP BY cluster"""
+
+CRM_TITLE_UPDATES = f"""WITH {E_CTE},
+{SNAPSHOT_CTE},
+c AS (
+  SELECT vid, {py_strip_sql("properties['hs_linkedin_url'].value")} AS url, properties['jobtitle'].value AS old_title
+  FROM snap
+),
+h AS (
+  SELECT profileLink, occupation, exported_at FROM e WHERE occupation IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY profileLink ORDER BY export_id DESC, row_no DESC) = 1
+)
+SELECT vid, old_title, occupation AS new_title, exported_at AS seen_at
+FROM c JOIN h ON url = profileLink WHERE url <> '' AND old_title IS DISTINCT FROM occupation"""
+
 SQL = {
+    "identity_cluster_summary": IDENTITY_CLUSTER_SUMMARY,
+    "crm_title_updates": CRM_TITLE_UPDATES,
     "contact_headline_history": CONTACT_HEADLINE_HISTORY,
     "post_audience_overlap": POST_AUDIENCE_OVERLAP,
     "contact_identity_clusters": CONTACT_IDENTITY_CLUSTERS,

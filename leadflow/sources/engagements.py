@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadflow.functions.text import null_tokens_to_null
-from leadflow.schemas import ENGAGEMENTS, NULL_TOKENS, POST_LINKS
+from leadflow.schemas import NULL_TOKENS, POST_LINKS
+from leadflow.sources.exports import export_lines
 from leadflow.sources.tables import read_table
 
 
@@ -33,47 +34,18 @@ def read_engagements(spark: SparkSession, data_dir: str, tokens=NULL_TOKENS) ->
     return apply_null_tokens(read_table(spark, data_dir, "engagements"), tokens)
 
 
-def read_engagement_csv(
-    spark: SparkSession, path: str, export_id: int | None = None, tokens=NULL_TOKENS
-) -> DataFrame:
-    """Read a scraper CSV export as the project's reader does.
+def read_engagement_csv(spark: SparkSession, path: str, export_id: int | None = None) -> DataFrame:
+    """Read one scraper CSV export from ``path`` as typed engagement lines.
 
-    The header names the columns; quoted fields may hold commas, doubled
-    quotes and line breaks. Every value is read as text first, so that the
-    token rule sees the raw cell, then cast to the declared types. Columns
-    the export lacks come back null, extra columns are dropped. When
-    ``export_id`` is given it is stamped on every line, and ``row_no`` is the
-    line's position in the file.
+    ``row_no`` is the line's position in the file. Without an ``export_id``,
+    lines have the file's modification time in its place, so that later files
+    still follow earlier ones.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_modification_time").alias("exported_at"), F.col("value").alias("content")
     )
-    raw = apply_null_tokens(raw, tokens)
-    cols = []
-    for field in ENGAGEMENTS.fields:
-        if field.name in raw.columns:
-            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    df = raw.select(*cols)
-    if export_id is not None:
-        df = df.withColumn("export_id", F.lit(export_id).cast("bigint"))
-        # One export file is one split (multi-line CSV is not splittable), so a
-        # monotonically increasing id follows file order; rank it into 1..n.
-        df = df.withColumn("_mono", F.monotonically_increasing_id())
-        df = df.withColumn("row_no", F.dense_rank().over(_order_window()))
-        df = df.drop("_mono")
-    return df
-
-
-def _order_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("export_id").orderBy("_mono")
+    stamp = F.lit(export_id) if export_id is not None else F.unix_micros("exported_at")
+    return export_lines(files.withColumn("export_id", stamp.cast("long")))
 
 
 def read_post_links(spark: SparkSession, data_dir: str) -> DataFrame:

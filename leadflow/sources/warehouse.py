@@ -127,9 +127,17 @@ class Warehouse:
         target = f"{self.table_dir(name)}/version={max(versions, default=0) + 1}"
         staged.withColumn(LOAD_COLUMN, F.lit(load_id)).write.partitionBy(LOAD_COLUMN).parquet(target)
 
+    def is_empty(self, name: str) -> bool:
+        """Whether no load of the table has committed yet."""
+        if self.current_version(name):
+            return False
+        marker, fs = self._fs(f"{self.path(name)}/*/_SUCCESS")
+        return not fs.globStatus(marker)
+
     def seed(self, name: str, df: DataFrame) -> None:
-        """Start a table from existing rows (load id 'seed')."""
-        self.append(name, df, "seed", count=False)
+        """Start a table from existing rows (load id 'seed'); one that holds a load stays as it is."""
+        if self.is_empty(name):
+            self.append(name, df, "seed", count=False)
 
 
 def seeded_warehouse(spark: SparkSession, root: str, contacts: DataFrame, companies: DataFrame, posts: DataFrame) -> Warehouse:
