@@ -148,10 +148,12 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Of rows that share a doc_id, one stays.
     """
     groups = near_duplicate_groups(docs)
-    first = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "first")
-    rows = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("row"))
+    # As a struct, a missing doc_id equals another, so one shuffle of the texts
+    # serves both steps below.
+    least = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = stored(least.select(F.struct("doc_id").alias("_id")).distinct(), "first")
     # The ids grow with the documents, so they are merged in order, never broadcast.
-    first = first.withColumnRenamed("doc_id", "_first").hint("merge")
-    rows = rows.join(first, F.col("_id").eqNullSafe(F.col("_first")), "left_semi")
+    rows = docs.select(F.struct("doc_id").alias("_id"), F.struct("*").alias("row"))
+    rows = rows.join(first.hint("merge"), "_id", "left_semi")
     again = F.row_number().over(Window.partitionBy("_id").orderBy(F.xxhash64("row.text")))
     return rows.withColumn("_again", again).where("_again = 1").select("row.*")
