@@ -26,10 +26,7 @@ def person_post_lines(e: DataFrame) -> DataFrame:
 
 
 def reaction_facts(e: DataFrame) -> DataFrame:
-    """One fact per (profileLink, postUrl): latest reaction, first/last export, sightings.
-
-    The hidden ``last_row_no`` lets later exports merge into stored facts.
-    """
+    """One fact per (profileLink, postUrl): latest reaction, first/last export, sightings."""
     lines = person_post_lines(e)
     return lines.groupBy("profileLink", "postUrl").agg(
         F.max_by(F.col("reactionType"), position_struct()).alias("reactionType"),
@@ -37,36 +34,19 @@ def reaction_facts(e: DataFrame) -> DataFrame:
         F.max("export_id").alias("last_export_id"),
         F.count_distinct("export_id").alias("exports"),
         F.min("engaged_at").alias("first_engaged_at"),
-        F.max_by(F.col("row_no"), position_struct()).alias("last_row_no"),
     )
 
 
-FACT_COLUMNS = [
-    "profileLink",
-    "postUrl",
-    "reactionType",
-    "first_export_id",
-    "last_export_id",
-    "exports",
-    "first_engaged_at",
-]
-
+def sightings(e: DataFrame) -> DataFrame:
+    """What each export shows of a person's reaction to a post: its last line, and the earliest time.
 
-def merge_reaction_facts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge facts of new exports into stored facts.
-
-    The batch must cover exports the stored facts have not seen; then
-    sightings add up and the reaction comes from the later last line.
+    ``reaction_facts`` gives the same for these rows as for the lines
+    themselves, also when some of them repeat.
     """
-    both = stored.unionByName(batch)
-    last = F.struct(F.col("last_export_id").alias("e"), F.col("last_row_no").alias("r"))
-    return both.groupBy("profileLink", "postUrl").agg(
-        F.max_by(F.col("reactionType"), last).alias("reactionType"),
-        F.min("first_export_id").alias("first_export_id"),
-        F.max("last_export_id").alias("last_export_id"),
-        F.sum("exports").cast("bigint").alias("exports"),
-        F.min("first_engaged_at").alias("first_engaged_at"),
-        F.max_by(F.col("last_row_no"), last).alias("last_row_no"),
+    return person_post_lines(e).groupBy("profileLink", "postUrl", "export_id").agg(
+        F.max("row_no").alias("row_no"),
+        F.max_by(F.col("reactionType"), position_struct()).alias("reactionType"),
+        F.min("engaged_at").alias("engaged_at"),
     )
 
 

@@ -10,29 +10,28 @@ from leadflow.schemas import NULL_TOKENS
 from leadflow.session import new_work_dir
 from leadflow.sources.engagements import read_engagements, read_post_links
 from leadflow.sources.tables import read_table
+from leadflow.streaming import facts
 
 
 def _e(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_engagements(spark, data_dir)
 
 
-def reaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per person and post, merged into a stored fact table.
+def reaction_facts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """One fact per person and post, merged into the fact table at ``location``.
 
-    The facts of the landed exports are merged into a fact table in a fresh
-    folder (empty at the start), which is written and returned.
+    Without a location, the table is a new one. Merging an export again
+    changes nothing.
     """
-    facts = eg.reaction_facts(_e(spark, data_dir))
-    out = new_work_dir(spark, "reaction-facts")
-    stored = spark.createDataFrame([], facts.schema)
-    eg.merge_reaction_facts(stored, facts).write.parquet(out)
-    return spark.read.parquet(out).select(*eg.FACT_COLUMNS)
+    table = facts.facts_table(spark, location or new_work_dir(spark, "reaction-facts"))
+    facts.merge_exports(table, _e(spark, data_dir))
+    return facts.stored_facts(table)
 
 
 def reaction_mix_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per (post, latest reaction)."""
-    facts = eg.reaction_facts(_e(spark, data_dir))
-    return facts.groupBy("postUrl", "reactionType").agg(F.count("*").alias("engagers"))
+    latest = eg.reaction_facts(_e(spark, data_dir))
+    return latest.groupBy("postUrl", "reactionType").agg(F.count("*").alias("engagers"))
 
 
 def post_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions.text import email_domain, py_strip
 from leadflow.operators import crm
 from leadflow.operators import enrich as en
 from leadflow.operators.relational import ranked_first_n
 from leadflow.schemas import ORG_RESPONSES
 from leadflow.session import new_work_dir, stored
+from leadflow.sources.engagements import read_engagements
 from leadflow.sources.tables import read_table
 from leadflow.sources.warehouse import Warehouse, batch_load_id
 
@@ -139,6 +141,33 @@ def funding_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations behind CRM contacts: how many of their people engaged, with which posts, and their funding."""
+    link = py_strip(crm.prop("hs_linkedin_url")).alias("link")
+    email = crm.prop("email")
+    people = snapshot(spark, data_dir).where(email.isNotNull()).select("vid", email_domain(email).alias("domain"), link)
+    people = stored(people.where("domain IS NOT NULL"), "account-people")
+    reactions = read_engagements(spark, data_dir).where("postUrl IS NOT NULL AND profileLink <> ''")
+    reactions = reactions.groupBy(F.col("profileLink").alias("link"), "postUrl").agg(F.max("engaged_at").alias("at"))
+    engaged = people.join(reactions, "link").groupBy("domain").agg(
+        F.count_distinct("vid").alias("engaged_contacts"),
+        F.count_distinct("postUrl").alias("posts"),
+        F.max("at").alias("last_engaged_at"),
+    )
+    accounts = people.groupBy("domain").agg(F.count_distinct("vid").alias("contacts"))
+    orgs = latest_org_per_domain(spark, data_dir).where("organization_found")
+    return orgs.join(accounts, "domain").join(engaged, "domain", "left").select(
+        "domain",
+        "company_name",
+        "latest_funding_stage",
+        "total_funding",
+        "contacts",
+        F.coalesce("engaged_contacts", F.lit(0)).alias("engaged_contacts"),
+        F.coalesce("posts", F.lit(0)).alias("posts"),
+        "last_engaged_at",
+    )
+
+
 def snapshot_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.property_long(snapshot(spark, data_dir))
 

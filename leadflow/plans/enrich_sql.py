@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from leadflow.plans.crm_sql import SNAPSHOT_CTE
+from leadflow.plans.ingest_sql import E_CTE, py_strip_sql
 
 _FOUND = (
     "(jb IS NOT NULL AND json_type(jb) = 'OBJECT' "
@@ -124,7 +125,23 @@ SELECT coalesce(s.vid, l.vid) AS vid, coalesce(s.property, l.property) AS proper
   CASE WHEN s.vid IS NOT NULL THEN s.value ELSE l.value END AS value
 FROM snap_long l FULL OUTER JOIN sent s ON l.vid = s.vid AND l.property = s.property"""
 
+ACCOUNT_ENGAGEMENT = f"""WITH {E_CTE},
+{ENRICHED_CTE},
+people AS (
+  SELECT w.vid, w.domain, {py_strip_sql("s.properties['hs_linkedin_url'].value")} AS link
+  FROM with_email w JOIN snap s USING (vid)
+)
+SELECT o.domain, any_value(o.company_name) AS company_name,
+  any_value(o.latest_funding_stage) AS latest_funding_stage, any_value(o.total_funding) AS total_funding,
+  count(DISTINCT p.vid) AS contacts,
+  count(DISTINCT CASE WHEN e.postUrl IS NOT NULL THEN p.vid END) AS engaged_contacts,
+  count(DISTINCT e.postUrl) AS posts, max(e.engaged_at) AS last_engaged_at
+FROM latest o JOIN people p ON p.domain = o.domain
+LEFT JOIN e ON e.profileLink = p.link AND p.link <> '' AND e.postUrl IS NOT NULL
+WHERE o.organization_found GROUP BY o.domain"""
+
 SQL = {
+    "account_engagement": ACCOUNT_ENGAGEMENT,
     "org_response_parse": ORG_RESPONSE_PARSE,
     "latest_org_per_domain": LATEST_ORG_PER_DOMAIN,
     "enriched_contacts": ENRICHED_CONTACTS,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import engagement as eg
 from leadflow.operators import history
 from leadflow.sources.engagements import read_engagements
+from leadflow.streaming import facts
 from tests.compare import norm
 from tests.conftest import data_dir
 
@@ -27,15 +28,15 @@ def test_history_merge_matches_full(spark):
     assert current.count() == 0
 
 
-def test_fact_merge_matches_full(spark):
+def test_fact_merge_matches_full(spark, scratch):
     e = read_engagements(spark, data_dir("odd"))
+    table = facts.facts_table(spark, scratch)
     ids = sorted(r.export_id for r in e.select("export_id").distinct().collect())
-    stored = None
-    for export_id in ids:
-        batch = eg.reaction_facts(e.where(F.col("export_id") == export_id))
-        stored = batch if stored is None else eg.merge_reaction_facts(stored, batch).checkpoint()
+    # The newest export comes first, and one of them twice.
+    for export_id in [*reversed(ids), ids[0]]:
+        facts.merge_exports(table, e.where(F.col("export_id") == export_id))
     full = eg.reaction_facts(e)
-    assert as_set(stored, eg.FACT_COLUMNS) == as_set(full, eg.FACT_COLUMNS)
+    assert as_set(facts.stored_facts(table), full.columns) == as_set(full, full.columns)
 
 
 def test_approx_engagers_within_bound(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from leadflow.sources.engagements import read_post_links
 from leadflow.sources.warehouse import Warehouse
-from leadflow.streaming import ingest, reactions
+from leadflow.streaming import facts, ingest, reactions
 from tests.builders import engagement_rows, engagements_df
 from tests.conftest import data_dir
 
@@ -43,3 +43,12 @@ def test_export_in_two_files(spark, scratch, stop_between):
         want = {("p/a", 1), ("p/b", 1), ("p/c", 2), ("p/d", 2), ("p/e", 2)}
     assert got == want
     assert {r.profileLink for r in warehouse.read("contacts").collect()} == {link for link, _ in want}
+
+
+def test_facts_do_not_depend_on_arrival(spark, scratch):
+    table = facts.facts_table(spark, f"{scratch}/table")
+    for name, export_id, people in [("late", 2, "ab"), ("early", 1, "a"), ("again", 2, "bc")]:
+        land(lines(spark, export_id, people), scratch, name)
+        facts.start_facts_stream(spark, f"{scratch}/landing/*", table, f"{scratch}/ck")
+    got = {(r.profileLink, r.first_export_id, r.last_export_id, r.exports) for r in facts.stored_facts(table).collect()}
+    assert got == {("p/a", 1, 2, 2), ("p/b", 2, 2, 1), ("p/c", 2, 2, 1)}

@@ -16,6 +16,8 @@ from leadflow.plans import (
     engagement_sql,
     enrich,
     enrich_sql,
+    erasure,
+    erasure_sql,
     ingest,
     ingest_sql,
     leads,
@@ -25,10 +27,10 @@ from leadflow.plans import (
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
-PLANS = (ingest, crm, leads, enrich, engagement, delivery)
+PLANS = (ingest, crm, leads, enrich, engagement, delivery, erasure)
 CASES = [
     (name, sql)
-    for module in (ingest_sql, crm_sql, leads_sql, enrich_sql, engagement_sql, delivery_sql, people_sql)
+    for module in (ingest_sql, crm_sql, leads_sql, enrich_sql, engagement_sql, delivery_sql, people_sql, erasure_sql)
     for name, sql in module.SQL.items()
 ]
 
