@@ -10,16 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-HISTORY_COLUMNS = [
-    "profileLink",
-    "occupation",
-    "from_export_id",
-    "from_row_no",
-    "valid_from",
-    "valid_to",
-    "is_current",
-]
+HISTORY = T.StructType(
+    [
+        T.StructField("profileLink", T.StringType()),
+        T.StructField("occupation", T.StringType()),
+        T.StructField("from_export_id", T.LongType()),
+        T.StructField("from_row_no", T.LongType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("is_current", T.BooleanType()),
+    ]
+)
+HISTORY_COLUMNS = HISTORY.names
 
 
 def period_starts(e: DataFrame) -> DataFrame:

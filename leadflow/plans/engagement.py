@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import engagement as eg
+from leadflow.operators import history
 from leadflow.schemas import NULL_TOKENS
 from leadflow.session import new_work_dir
 from leadflow.sources.engagements import read_engagements, read_post_links
 from leadflow.sources.tables import read_table
+from leadflow.sources.warehouse import Warehouse
 from leadflow.streaming import facts
 
 
@@ -110,23 +112,21 @@ def post_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return eg.post_lookup_gaps(_e(spark, data_dir), read_post_links(spark, data_dir))
 
 
-def contact_headline_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's headline periods, merged into a stored history table.
+def contact_headline_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each person's headline periods, merged into the history table at ``location``.
 
-    The landed exports are merged into a history table in a fresh folder
-    (empty at the start), closing current periods whose headline changed;
-    the written table is returned.
+    Exports later than the table's last period are merged, in which current
+    periods close where the headline changed. Without a location, the table is
+    a new one. Merging an export again changes nothing.
     """
-    from leadflow.operators import history
-
-    out = new_work_dir(spark, "headline-history")
-    empty = spark.createDataFrame(
-        [],
-        "profileLink string, occupation string, from_export_id bigint, from_row_no bigint, "
-        "valid_from timestamp, valid_to timestamp, is_current boolean",
-    )
-    history.merge_history(empty, _e(spark, data_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    table = Warehouse(spark, location or new_work_dir(spark, "headline-history"), {"headlines": history.HISTORY})
+    known = table.read("headlines")
+    last = known.agg(F.max("from_export_id")).first()[0]
+    lines = _e(spark, data_dir)
+    # A later export without a period of its own has changed nothing yet, nor will it now.
+    later = lines if last is None else lines.where(F.col("export_id") > last)
+    table.replace("headlines", history.merge_history(known, later))
+    return table.read("headlines")
 
 
 def post_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import engagement as eg
 from leadflow.operators import history
+from leadflow.plans import engagement
 from leadflow.sources.engagements import read_engagements
+from leadflow.sources.tables import read_table, table_path
 from leadflow.streaming import facts
 from tests.compare import norm
 from tests.conftest import data_dir
@@ -28,6 +30,20 @@ def test_history_merge_matches_full(spark):
     assert current.count() == 0
 
 
+def test_stored_tables_take_in_later_exports(spark, scratch):
+    full = data_dir("sf0.001")
+    raw = read_table(spark, full, "engagements")
+    first = raw.agg(F.min("export_id")).first()[0]
+    raw.where(F.col("export_id") == first).write.parquet(table_path(f"{scratch}/first", "engagements"))
+    for job in (engagement.contact_headline_history, engagement.reaction_facts):
+        kept = f"{scratch}/{job.__name__}"
+        want = job(spark, full)
+        columns = want.columns
+        assert job(spark, f"{scratch}/first", kept).count() < want.count()
+        for _ in range(2):
+            assert as_set(job(spark, full, kept), columns) == as_set(want, columns)
+
+
 def test_fact_merge_matches_full(spark, scratch):
     e = read_engagements(spark, data_dir("odd"))
     table = facts.facts_table(spark, scratch)
