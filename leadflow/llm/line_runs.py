@@ -8,9 +8,13 @@ that occur again go on to the next doubling, so the tables shrink with every
 round.
 
 A run counts as repeated text once it has enough bytes, so that short lines
-such as headings stay unless their neighbours repeat too. Every maximal
-repeated run is covered by such runs, hence removing each line that lies in
-one with an earlier occurrence removes all later copies and keeps the first.
+such as headings stay unless their neighbours repeat too. Every line of such a
+run lies in a window: the shortest run with enough bytes that starts at some
+line, or the shortest that ends at one. What a window holds decides where it
+ends, so the copies of a window are windows too. Two runs of a doubled length,
+one from its start and one up to its end, cover a window and name it. Removing
+the windows that occur earlier thus removes all later copies of repeated runs,
+whole, and keeps the first.
 
 Everything is DataFrame operations. Names are minima that combine before the
 shuffle, and a line that is in a third of all documents is one row of them.
@@ -40,8 +44,53 @@ def _named(runs: DataFrame, key: list[str]) -> DataFrame:
     return runs.join(firsts, key).drop(*key)
 
 
+def _windows(lines: DataFrame, run_bytes: int) -> DataFrame:
+    """(doc_id, digest, line, end): the windows of two or more of ``lines`` (doc_id, digest, line, bytes).
+
+    Windows do not reach across lines that are missing.
+    """
+    order = Window.partitionBy(*DOC).orderBy("line")
+    upto = F.sum("bytes").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    rows = lines.select(
+        *DOC,
+        "line",
+        "bytes",
+        upto.alias("upto"),
+        (F.col("line") - F.row_number().over(order)).alias("stretch"),
+        F.coalesce(F.lead("line").over(order) > F.col("line") + 1, F.lit(True)).alias("is_last"),
+    )
+    # The borders between lines, with the bytes before them.
+    start = F.struct(F.col("line").alias("at"), (F.col("upto") - F.col("bytes")).alias("before"))
+    end = F.struct((F.col("line") + 1).alias("at"), F.col("upto").alias("before"))
+    borders = rows.select(*DOC, "stretch", F.inline(F.when(F.col("is_last"), F.array(start, end)).otherwise(F.array(start))))
+    stretch = Window.partitionBy(*DOC, "stretch")
+    far = (Window.unboundedPreceding, -run_bytes)
+    borders = borders.select(
+        *DOC,
+        "at",
+        F.max("at").over(stretch.orderBy("before").rangeBetween(*far)).alias("start"),
+        F.min("at").over(stretch.orderBy(F.desc("before")).rangeBetween(*far)).alias("end"),
+    )
+    ends = F.array(F.struct(F.col("start").alias("line"), F.col("at").alias("end")), F.struct(F.col("at").alias("line"), "end"))
+    return borders.select(*DOC, F.inline(ends)).where(F.col("end") - F.col("line") > 1).distinct()
+
+
+def _later_windows(windows: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Those of ``windows`` with ``length`` to twice as many lines that occur earlier, named by ``runs`` of ``length``."""
+    rows = windows.withColumn("n_lines", F.col("end") - F.col("line"))
+    rows = rows.where((F.col("n_lines") >= length) & (F.col("n_lines") < 2 * length))
+    for name, line in (("half", F.col("line")), ("half2", F.col("end") - length)):
+        names = runs.select(F.struct(*DOC, "line").alias("_place"), F.col("first").alias(name))
+        rows = rows.withColumn("_place", F.struct(*DOC, line.alias("line"))).join(names, "_place").drop("_place")
+    return _later(_named(rows, ["n_lines", "half", "half2"])).select(*DOC, "line", "end")
+
+
+def _later(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("first") < F.struct(*DOC, "line"))
+
+
 def later_copies(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
-    """(doc_id, digest, line, end): repeated runs of lines in ``docs`` that occur earlier too.
+    """(doc_id, digest, line, end): runs that cover all runs of lines in ``docs`` that occur earlier too.
 
     Documents are ordered by doc_id, then by the digest of their text.
     """
@@ -49,31 +98,20 @@ def later_copies(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     lines = lines.select(
         *DOC, "line", F.octet_length("s").alias("bytes"), F.xxhash64("s").alias("id"), F.hash("s").alias("id2")
     )
-    runs = stored(_named(stored(lines, "lines"), ["id", "id2"]).withColumn("fresh", F.lit(True)), "runs")
-    found = []
+    # Equal rows are one document, so their lines count once.
+    runs = stored(_named(stored(lines, "lines"), ["id", "id2"]).distinct(), "runs")
+    copies = _later(runs.where(F.col("bytes") >= run_bytes)).select(*DOC, "line", (F.col("line") + 1).alias("end"))
+    windows = stored(_windows(runs, run_bytes), "windows")
+    longest = windows.agg(F.max(F.col("end") - F.col("line"))).first()[0] or 0
     length = 1
-    while True:
-        long_enough = F.col("bytes") >= run_bytes
-        later = F.col("first") < F.struct(*DOC, "line")
-        found.append(
-            runs.where(F.col("fresh") & long_enough & later).select(*DOC, "line", (F.col("line") + length).alias("end"))
-        )
-        if runs.where(~long_enough).isEmpty():
-            break
+    while 2 * length <= longest:
         next_half = Window.partitionBy(*DOC).orderBy("line").rangeBetween(length, length)
         doubled = runs.select(
-            *DOC,
-            "line",
-            (F.col("bytes") + F.first("bytes").over(next_half)).alias("bytes"),
-            F.col("first").alias("half"),
-            F.first("first").over(next_half).alias("half2"),
-            (~long_enough).alias("fresh"),
+            *DOC, "line", F.col("first").alias("half"), F.first("first").over(next_half).alias("half2")
         )
         runs = stored(_named(doubled.where(F.col("half2").isNotNull()), ["half", "half2"]), "runs")
         length *= 2
-    copies = found[0]
-    for more in found[1:]:
-        copies = copies.unionByName(more)
+        copies = copies.unionByName(_later_windows(windows, runs, length))
     return copies
 
 

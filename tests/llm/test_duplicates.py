@@ -57,6 +57,40 @@ def test_line_runs(documents):
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 4}
 
 
+def later_lines(texts, size):
+    """For each text, its lines outside all runs of ``size`` bytes or more that occur earlier."""
+    seen, left = set(), []
+    for lines in (t.split("\n") for t in texts):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if run in seen and sum(len(x.encode()) for x in run) >= size:
+                    gone.update(range(a, b))
+                seen.add(run)
+        left.append([x for i, x in enumerate(lines) if i not in gone])
+    return left
+
+
+def test_repeated_runs_go_whole(documents):
+    rng = random.Random(4)
+    runs = [[40, 40, 40], [500] + [24] * 7, [60, 60, 30], [60, 0, 30, 0, 60], [0, 0, 120, 0], [9] * 14, [9] * 11]
+    runs = [[str(rng.randrange(10**8, 10**9)).ljust(n, "x")[:n] for n in run] for run in runs]
+    texts = [["before %d" % i, *run, "after %d" % i] for i, run in enumerate(runs * 2)]
+    pool = [x for run in runs for x in run]
+    for _ in range(60):
+        run, start = rng.choice(runs), rng.randint(0, 4)
+        texts.append(rng.choices(pool, k=rng.randint(0, 3)) + run[start:] + rng.choice(runs)[: rng.randint(0, 9)] + [""])
+    texts = ["\n".join(t) for t in texts]
+    want = later_lines(texts, line_runs.RUN_BYTES)
+    assert [len(x) for x in want[7:14]] == [2, 2, 2, 2, 2, 2, 13]
+    # Equal rows are one document.
+    rows = line_runs.without_later_copies(documents([*enumerate(texts), (3, texts[3])])).collect()
+    assert len(rows) == len(texts) + 1
+    for r in rows:
+        assert (r.text, r.n_lines - r.n_removed) == ("\n".join(want[r.row.doc_id]), len(want[r.row.doc_id]))
+
+
 def test_line_runs_of_odd_rows(documents):
     docs = documents(odd_rows())
     rows = line_runs.documents_without_later_copies(docs).collect()
