@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadflow.llm.spans import DOC, text_digest
 from leadflow.operators.components import connected_components
 from leadflow.session import stored
 from leadflow.sources.tables import read_table
@@ -118,6 +119,14 @@ def fingerprint_links(points: DataFrame, long_list: int = LONG_LIST) -> DataFram
     return joined.select("src", "dst").unionByName(through)
 
 
+def _grouped(own: DataFrame, least: Column) -> DataFrame:
+    """(point, component, first): the group of each fingerprint of ``own``, and ``least`` of the rows with it."""
+    points = stored(own.groupBy("point").agg(least.alias("first")), "points")
+    groups = stored(connected_components(fingerprint_links(points.select("point"))), "groups")
+    points = points.join(groups.withColumnRenamed("node", "point"), "point", "left")
+    return points.withColumn("component", F.coalesce("component", "point"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, fingerprint and component_id for each row of ``docs`` (doc_id, text).
 
@@ -126,10 +135,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     row without a doc_id gets the least one of its group, if there is any.
     """
     own = stored(docs.select("doc_id", fingerprints(docs["text"], shingle_words).alias("point")), "fingerprints")
-    points = stored(own.groupBy("point").agg(F.min("doc_id").alias("first")), "points")
-    groups = stored(connected_components(fingerprint_links(points.select("point"))), "groups")
-    points = points.join(groups.withColumnRenamed("node", "point"), "point", "left")
-    points = points.withColumn("component", F.coalesce("component", "point"))
+    points = _grouped(own, F.min("doc_id"))
     least = points.groupBy("component").agg(F.min("first").alias("component_id"))
     members = stored(points.join(least, "component").select("point", "component_id"), "members")
     return own.join(members, "point").select(
@@ -143,17 +149,21 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the least of its near-duplicate group, unchanged.
+    """One row of ``docs`` for each near-duplicate group, unchanged: that of the least doc_id.
 
-    Of rows that share a doc_id, one stays.
+    A missing doc_id comes last. Rows of different groups all stay, also if
+    they share a doc_id or have none.
     """
-    groups = near_duplicate_groups(docs)
+    digest = text_digest(F.col("text")).alias("digest")
+    own = stored(docs.select("doc_id", digest, fingerprints(docs["text"]).alias("point")), "fingerprints")
+    points = _grouped(own, F.min(F.struct(F.col("doc_id").isNull().alias("missing"), *DOC)))
+    least = points.groupBy("component").agg(F.min("first").alias("first"))
     # As a struct, a missing doc_id equals another, so one shuffle of the texts
     # serves both steps below.
-    least = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = stored(least.select(F.struct("doc_id").alias("_id")).distinct(), "first")
+    first = stored(least.select(F.struct("first.doc_id", "first.digest").alias("_id")), "first")
     # The ids grow with the documents, so they are merged in order, never broadcast.
-    rows = docs.select(F.struct("doc_id").alias("_id"), F.struct("*").alias("row"))
+    rows = docs.select(F.struct("doc_id", digest).alias("_id"), F.struct("*").alias("row"))
     rows = rows.join(first.hint("merge"), "_id", "left_semi")
-    again = F.row_number().over(Window.partitionBy("_id").orderBy(F.xxhash64("row.text")))
+    # Rows with equal doc_id and text are of one group.
+    again = F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
     return rows.withColumn("_again", again).where("_again = 1").select("row.*")

@@ -44,6 +44,14 @@ def test_one_of_each_group(documents):
     assert simhash.one_of_each_group(documents(odd_rows()).limit(0)).count() == 0
 
 
+def test_groups_with_missing_or_reused_ids_all_keep_one(documents):
+    rng = random.Random(7)
+    a, b, c, d, e = (words(rng, 80) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, d), (5, d.upper()), (6, c), (None, e), (9, e)]
+    kept = simhash.one_of_each_group(documents(rows)).collect()
+    assert Counter((r.doc_id, r.text.lower()) for r in kept) == Counter([(None, a), (None, b), (5, c), (5, d), (9, e)])
+
+
 def test_line_runs(documents):
     long, a, b, c = "long line " * 12, "first half " * 6, "second half " * 6, "short"
     texts = ["\n".join(t) for t in ([c, long, "x"], [c, long, "y", a, b], [a, "z", a, b, c], [long], [c], [a, b, a, b])]
