@@ -88,7 +88,8 @@ def rerank(queries: pd.DataFrame, entries: pd.DataFrame, book: tuple, sizes: np.
     own, others = unit(queries["vector"]), unit(entries["vector"])
     half = own.shape[1] // 2
     first, second = distances(own[:, :half], book[0]), distances(own[:, half:], book[1])
-    enough = REACH * sizes.sum()
+    # One more than asked for, as the query's own entry is among them.
+    enough = max(REACH * sizes.sum(), k + 1)
     probed = np.zeros((len(own), len(sizes)), bool)
     for q in range(len(own)):
         probed[q, nearest_cells(first[q], second[q], sizes, enough)] = True

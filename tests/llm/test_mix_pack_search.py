@@ -94,6 +94,14 @@ def test_neighbours(spark):
     assert multi_index.nearest_neighbours(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_few_vectors_have_all_neighbours(spark):
+    rng = np.random.default_rng(4)
+    for n in (3, 6, 7):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 6)))], "vec_id long, embedding array<double>")
+        found = multi_index.nearest_neighbours(table, F.lit(True)).collect()
+        assert Counter(r.query_id for r in found) == {i: min(5, n - 1) for i in range(n)}
+
+
 def test_words(documents):
     rng = random.Random(5)
     docs = documents([(1, words(rng, 7)), (2, None), (3, " \t")]).select(mixing.word_count(F.col("text")).alias("n"))
