@@ -89,18 +89,32 @@ def _order(seed: int, epoch: Column, doc_id: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, doc_id), 11) / F.lit(float(2**53))
 
 
-def leaf_cuts(sizes: DataFrame, share: float, max_epochs: int, seed: int, levels: Sequence[str] = LEVELS) -> DataFrame:
+def leaf_cuts(
+    sizes: DataFrame,
+    share: float,
+    max_epochs: int,
+    seed: int,
+    levels: Sequence[str] = LEVELS,
+    weights: DataFrame | None = None,
+) -> DataFrame:
     """Where each leaf's selection ends: (node, epochs, place, last).
 
     ``sizes`` has doc_id, tokens and the levels. A leaf gives ``epochs`` whole
     passes and, of the next one, the documents up to (place, last).
+
+    ``weights`` (the levels, weight) sets the target weights; leaves that it
+    does not list, or not above zero, give nothing. Without it, leaves are
+    weighted by their tokens to the power ``FLATTEN``.
     """
     leaves = sizes.groupBy(*levels).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs"))
     leaves = stored(leaves, "leaves")
     total = share * (leaves.agg(F.sum("tokens")).first()[0] or 0)
-    weighted = leaves.select(
-        *levels, F.pow("tokens", F.lit(FLATTEN)).alias("weight"), (F.col("tokens") * max_epochs).alias("supply")
-    )
+    if weights is None:
+        weighted = leaves.withColumn("weight", F.pow("tokens", F.lit(FLATTEN)))
+    else:
+        targets = weights.where("weight > 0").groupBy(_path(levels).alias("node")).agg(F.sum("weight").alias("weight"))
+        weighted = leaves.withColumn("node", _path(levels)).join(targets, "node")
+    weighted = weighted.select(*levels, "weight", (F.col("tokens") * max_epochs).alias("supply"))
     plans = leaves.select(_path(levels).alias("node"), "tokens", "docs").join(
         leaf_budgets(weighted, total, levels), "node"
     )
@@ -164,24 +178,33 @@ def _sizes(docs: DataFrame) -> DataFrame:
 
 
 def training_mix(
-    spark: SparkSession, sf_dir: str, share: float = 0.8, max_epochs: int = 2, seed: int = 1
+    spark: SparkSession,
+    sf_dir: str,
+    share: float = 0.8,
+    max_epochs: int = 2,
+    seed: int = 1,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
     """The documents of the mix and how many passes each is taken in.
 
     Returns doc_id, domain, lang, source, tokens (words) and passes. The mix
     has ``share`` times the corpus's tokens; no document is taken more than
     ``max_epochs`` times. Rows that share a doc_id are taken or left together;
-    null levels make a branch of their own.
+    null levels make a branch of their own. ``weights`` (domain, lang, source,
+    weight) sets the target weights, as in ``leaf_cuts``.
     """
     sizes = stored(_sizes(read_table(spark, sf_dir, "documents")), "sizes")
-    return with_passes(sizes, leaf_cuts(sizes, share, max_epochs, seed), seed).select(
+    return with_passes(sizes, leaf_cuts(sizes, share, max_epochs, seed, weights=weights), seed).select(
         "doc_id", *LEVELS, "tokens", "passes"
     )
 
 
-def mixed_documents(docs: DataFrame, share: float, seed: int = 1) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, lang, source and any others) in the mix, each once, unchanged."""
-    cuts = leaf_cuts(stored(_sizes(docs), "sizes"), share, 1, seed)
+def mixed_documents(docs: DataFrame, share: float, seed: int = 1, weights: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, lang, source and any others) in the mix, each once, unchanged.
+
+    ``weights`` (domain, lang, source, weight) sets the target weights, as in ``leaf_cuts``.
+    """
+    cuts = leaf_cuts(stored(_sizes(docs), "sizes"), share, 1, seed, weights=weights)
     own = docs.select(F.struct("*").alias("row"), "doc_id", "lang", "source", word_count(docs["text"]).alias("tokens"))
     own = own.withColumn("domain", length_domain(F.col("tokens")))
     return with_passes(own, cuts, seed).select("row.*")

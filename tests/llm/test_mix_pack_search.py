@@ -41,6 +41,16 @@ def test_prefixes_meet_budgets(spark, documents, monkeypatch):
     assert mixing.mixed_documents(documents(odd_rows()).limit(0), 0.8).count() == 0
 
 
+def test_mix_meets_given_weights(spark, documents):
+    docs = documents([(i, "a b c d e f g h i j" if i % 10 else "", "en", "abc"[i % 3]) for i in range(300)])
+    weights = [("note", "en", "a", 3.0), ("note", "en", "b", 1.0), ("note", "en", "c", 0.0)]
+    table = spark.createDataFrame(weights, "domain string, lang string, source string, weight double")
+    mix = mixing.mixed_documents(docs, 0.4, weights=table).collect()
+    taken = Counter(r.source for r in mix if r.text)
+    assert set(taken) == {r.source for r in mix} == {"a", "b"}
+    assert abs(taken["a"] - 81) <= 1 and abs(taken["b"] - 27) <= 1
+
+
 def test_best_fit_is_gapless_and_tight():
     rng = random.Random(2)
     for counts in ({1: 5}, {1024: 3, 1: 2000}, {600: 7, 424: 9, 100: 50}, Counter(rng.randint(1, 1024) for _ in range(3000))):
