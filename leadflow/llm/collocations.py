@@ -54,6 +54,8 @@ HELD = 1 << 21
 #: Base of the polynomial, odd so that it has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+#: Columns of counted phrases.
+PHRASE = ["lang", "size", "phrase", "n"]
 #: Size of the table of frequent fingerprints: 16 MB.
 TABLE_BITS = 27
 
@@ -180,6 +182,12 @@ def spelled(part: Slice, size: int, frequent: Callable[[np.ndarray], np.ndarray]
         at, prints = at[~same], prints[~same]
 
 
+def same_added_up(tables: list[pa.Table]) -> pa.Table:
+    """Each phrase of ``tables`` once, with its total count."""
+    total = pa.concat_tables(tables).group_by(PHRASE[:3]).aggregate([("n", "sum")])
+    return total.select([*PHRASE[:3], "n_sum"]).rename_columns(PHRASE)
+
+
 def phrase_counts(docs: DataFrame, least: int = FREQUENT) -> DataFrame:
     """(lang, size, phrase, f) of all phrases that occur ``least`` times or more; size 0 is the number of words."""
 
@@ -202,13 +210,23 @@ def phrase_counts(docs: DataFrame, least: int = FREQUENT) -> DataFrame:
     frequent = FrequentTable(few.unionByName(frequent_fingerprints(docs, long, least)))
 
     def by_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, held = [], 0
         for part in slices(batches):
             found = [(0, pa.array([""]), np.array([len(part.ids)]))]
             for size in range(1, LONGEST + 1):
                 found += [(size, *more) for more in spelled(part, size, frequent.holds)]
             for size, phrases, n in found:
                 columns = [pa.array([part.lang] * len(n)), pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
+                tables.append(pa.table(columns, PHRASE))
+                held += len(n)
+            if held > HELD:
+                tables = [same_added_up(tables)]
+                held = len(tables[0])
+                if held > HELD // 2:
+                    yield from tables[0].to_batches()
+                    tables, held = [], 0
+        if held:
+            yield from same_added_up(tables).to_batches()
 
     counts = docs.select("text", "lang").mapInArrow(by_words, "lang string, size int, phrase string, n long")
     counts = counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("f"))
