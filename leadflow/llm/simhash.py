@@ -9,9 +9,8 @@ shares, and is linked if its bits differ in at most four places.
 
 Lists that are too long for pairs are linked through midpoints instead: two
 fingerprints within four bits of each other have a point within two bits of
-both, and points that share such a midpoint are within four bits. That takes
-a fixed number of rows for each fingerprint, however many are alike, and
-gives the same groups.
+both, and points that share such a midpoint are within four bits. So links grow
+with the number of fingerprints, however many are alike, and give the same groups.
 """
 
 from __future__ import annotations
@@ -98,11 +97,29 @@ def _midpoints(point: Column) -> Column:
     return F.concat(F.array(point), one, two)
 
 
-def fingerprint_links(points: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
-    """Links (src, dst) that join the distinct fingerprints ``point`` into their groups.
+def _crowded_links(points: DataFrame) -> DataFrame:
+    """Links (src, dst) for the groups of ``points``, found at shared midpoints.
 
-    The ends of a link may be midpoints that are no fingerprint themselves.
+    In each round every group gets one link, to another that it meets at a
+    midpoint. So the number of groups falls by half at least, and there are
+    fewer links in all than twice the number of points.
     """
+    links, members = None, points.withColumn("group", F.col("point"))
+    while True:
+        at = Window.partitionBy("midpoint")
+        met = members.select(F.explode(_midpoints(F.col("point"))).alias("midpoint"), F.col("group").alias("dst"))
+        met = met.withColumns({"least": F.min("dst").over(at), "most": F.max("dst").over(at)}).where("least < most")
+        other = F.when(F.col("least") < F.col("dst"), F.col("least")).otherwise(F.col("most"))
+        found = stored(met.groupBy("dst").agg(F.min(other).alias("src")).select("src", "dst"), "crowded-links")
+        if found.isEmpty():
+            return found if links is None else links
+        links = found if links is None else links.unionByName(found)
+        groups = stored(connected_components(links), "crowded-groups").withColumnRenamed("node", "point")
+        members = points.join(groups, "point", "left").select("point", F.coalesce("component", "point").alias("group"))
+
+
+def fingerprint_links(points: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
+    """Links (src, dst) that join the distinct fingerprints ``point`` into their groups."""
     spark = points.sparkSession
     spread = points.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "point")
     listed = spread.select("point", F.explode(_lists(F.col("point"))).alias("list"))
@@ -114,9 +131,9 @@ def fingerprint_links(points: DataFrame, long_list: int = LONG_LIST) -> DataFram
     first_four = F.array(*map(F.lit, FIRST_FOUR))[_shared_bytes(F.col("src"), F.col("dst"))]
     near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= MAX_BITS
     joined = a.join(b.withColumnRenamed("list", "_list"), (F.col("list") == F.col("_list")) & (F.col("src") < F.col("dst")) & near & (choice == first_four))
-    crowded = listed.where(F.col("n") > long_list).select("point").distinct()
-    through = crowded.select(F.col("point").alias("src"), F.explode(_midpoints(F.col("point"))).alias("dst"))
-    return joined.select("src", "dst").unionByName(through)
+    crowded = stored(listed.where(F.col("n") > long_list).select("point").distinct(), "crowded")
+    links = joined.select("src", "dst")
+    return links if crowded.isEmpty() else links.unionByName(_crowded_links(crowded))
 
 
 def _grouped(own: DataFrame, least: Column) -> DataFrame:
