@@ -26,9 +26,9 @@ from leadflow.sources.tables import read_table
 
 GEARS = np.random.default_rng(11).integers(0, 1 << 32, 256, np.uint32)
 #: One place in so many ends a chunk, on average.
-MEAN_CHUNK = 48
+MEAN_CHUNK = 24
 #: A boundary so close behind another is none.
-MIN_CHUNK = 16
+MIN_CHUNK = 8
 #: Longest chunk, for texts without boundaries such as one repeated letter.
 MAX_CHUNK = 1024
 #: Bytes from which a run of repeated chunks is removed.
