@@ -27,7 +27,7 @@ def with_page_digest(pages: DataFrame) -> DataFrame:
         "contacts", lambda c: F.struct(c["vid"], F.array_sort(F.map_entries(c["properties"])).alias("properties"))
     )
     content = F.to_json(
-        F.struct(F.col("has_more"), F.col("vid_offset"), contacts.alias("contacts")),
+        F.struct(F.coalesce("has_more", F.lit(False)), F.col("vid_offset"), contacts.alias("contacts")),
         {"ignoreNullFields": "false"},
     )
     return pages.withColumn("_digest", F.sha2(content, 256))
@@ -38,13 +38,14 @@ def validate_lists(pages: DataFrame) -> DataFrame:
 
     reason is the first of 'missing_page', 'unreadable_page',
     'ends_with_has_more', 'conflicting_copies' that applies, null when the
-    list is complete. contacts counts distinct vids on its readable pages.
+    list is complete. A missing has_more says that no more follow. A page is
+    readable if all of its copies are; contacts counts distinct vids there.
     """
     digested = with_page_digest(pages)
     per_page = digested.groupBy("list_id", "page").agg(
         F.count_distinct("_digest").alias("_versions"),
         F.bool_and(F.col("contacts").isNotNull()).alias("_readable"),
-        F.bool_and(F.coalesce(~F.col("has_more"), F.lit(False))).alias("_ends"),
+        F.bool_and(~F.coalesce("has_more", F.lit(False))).alias("_ends"),
     )
     per_list = per_page.groupBy("list_id").agg(
         F.count("page").alias("pages"),
@@ -54,8 +55,9 @@ def validate_lists(pages: DataFrame) -> DataFrame:
         F.max_by("_ends", "page").alias("_last_ends"),
         F.max("_versions").alias("_max_versions"),
     )
+    unreadable = per_page.where(~F.col("_readable")).select("list_id", "page")
     vids = (
-        pages.where(F.col("contacts").isNotNull())
+        pages.join(unreadable, ["list_id", "page"], "left_anti")
         .select("list_id", F.explode("contacts").alias("c"))
         .groupBy("list_id")
         .agg(F.count_distinct("c.vid").alias("contacts"))

@@ -4,10 +4,15 @@ Source order is (export_id, row_no, sheet_row with nulls first): the line's
 place in its export, then the sheet row its post link matched. "First" always
 means first in that order, computed with the aggregate ``keep_first`` so a hot
 key never lands in one task as a sorted partition.
+
+The builders take columns ``by``: lines that differ there are separate exports,
+whose entities are built side by side in one pass.
 """
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,29 +56,29 @@ def complete_company_rows(joined: DataFrame) -> DataFrame:
     )
 
 
-def company_winners(joined: DataFrame) -> DataFrame:
+def company_winners(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The first complete line per companyUrl, with its row identity."""
     return keep_first(
         complete_company_rows(joined),
-        ["companyUrl"],
+        [*by, "companyUrl"],
         list(SOURCE_ORDER),
-        COMPANY_COLUMNS + list(ROW_IDENTITY),
+        [*COMPANY_COLUMNS, *ROW_IDENTITY, *by],
     )
 
 
-def build_companies(joined: DataFrame) -> DataFrame:
+def build_companies(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per company page with a slug id, from its first complete line."""
-    return company_winners(joined).select(*COMPANY_COLUMNS)
+    return company_winners(joined, by).select(*COMPANY_COLUMNS, *by)
 
 
-def first_line_per_profile(joined: DataFrame) -> DataFrame:
+def first_line_per_profile(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The first line per profileLink (null links form one group)."""
-    cols = [c for c in CONTACT_COLUMNS if c != "companyId"] + ["companyName"] + list(ROW_IDENTITY)
-    return keep_first(joined, ["profileLink"], list(SOURCE_ORDER), cols)
+    cols = [c for c in CONTACT_COLUMNS if c != "companyId" and c not in by] + ["companyName"]
+    return keep_first(joined, [*by, "profileLink"], list(SOURCE_ORDER), [*cols, *ROW_IDENTITY, *by])
 
 
 def build_contacts(
-    joined: DataFrame, strict_people: bool = False, winners: DataFrame | None = None
+    joined: DataFrame, strict_people: bool = False, winners: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """First line per profile link, minus the lines that became company rows.
 
@@ -83,24 +88,28 @@ def build_contacts(
     name a company. companyId is always null. ``winners`` may pass in
     company_winners(joined) when the caller already computed it.
     """
-    firsts = first_line_per_profile(joined)
-    winners = (winners if winners is not None else company_winners(joined)).select(
-        *[F.col(c).alias(f"_w_{c}") for c in ROW_IDENTITY]
+    firsts = first_line_per_profile(joined, by)
+    winners = (winners if winners is not None else company_winners(joined, by)).select(
+        *[F.col(c).alias(f"_w_{c}") for c in (*ROW_IDENTITY, *by)]
     )
     cond = (
         (firsts["export_id"] == winners["_w_export_id"])
         & (firsts["row_no"] == winners["_w_row_no"])
         & firsts["sheet_row"].eqNullSafe(winners["_w_sheet_row"])
     )
+    for c in by:
+        cond &= firsts[c] == winners[f"_w_{c}"]
     people = firsts.join(winners, cond, "left_anti")
     if strict_people:
         people = people.where(F.col("companyName").isNull() & F.col("companyUrl").isNull())
-    return people.withColumn("companyId", F.lit(None).cast("string")).select(*CONTACT_COLUMNS)
+    return people.withColumn("companyId", F.lit(None).cast("string")).select(
+        *[c for c in CONTACT_COLUMNS if c not in by], *by
+    )
 
 
-def build_posts(joined: DataFrame) -> DataFrame:
+def build_posts(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per postUrl from the first line that mentions it."""
-    return keep_first(joined, ["postUrl"], list(SOURCE_ORDER), POST_COLUMNS)
+    return keep_first(joined, [*by, "postUrl"], list(SOURCE_ORDER), [*[c for c in POST_COLUMNS if c not in by], *by])
 
 
 def new_contacts(contacts: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:

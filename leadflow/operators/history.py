@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadflow.session import stored
+from leadflow.sources.warehouse import Warehouse, batch_load_id
+
 HISTORY = T.StructType(
     [
         T.StructField("profileLink", T.StringType()),
@@ -23,16 +26,29 @@ HISTORY = T.StructType(
         T.StructField("is_current", T.BooleanType()),
     ]
 )
-HISTORY_COLUMNS = HISTORY.names
+LINES = T.StructType(
+    [
+        T.StructField("profileLink", T.StringType()),
+        T.StructField("export_id", T.LongType()),
+        T.StructField("row_no", T.LongType()),
+        T.StructField("occupation", T.StringType()),
+        T.StructField("exported_at", T.TimestampType()),
+    ]
+)
 
 
-def period_starts(e: DataFrame) -> DataFrame:
-    """Lines that open a new headline period: (profileLink, export_id, row_no, occupation, exported_at)."""
-    lines = (
+def headline_lines(e: DataFrame) -> DataFrame:
+    """The lines with a person and a headline, repeated ones once: the columns of ``LINES``."""
+    return (
         e.where(F.col("profileLink").isNotNull() & F.col("occupation").isNotNull())
         .groupBy("profileLink", "export_id", "row_no")
         .agg(F.any_value("occupation").alias("occupation"), F.any_value("exported_at").alias("exported_at"))
     )
+
+
+def period_starts(e: DataFrame) -> DataFrame:
+    """Lines that open a new headline period: (profileLink, export_id, row_no, occupation, exported_at)."""
+    lines = headline_lines(e)
     in_export = Window.partitionBy("profileLink", "export_id").orderBy("row_no")
     flagged = lines.withColumn("_prev", F.lag("occupation").over(in_export))
     within = flagged.where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("occupation")))
@@ -69,25 +85,20 @@ def headline_history(e: DataFrame) -> DataFrame:
     return periods_from_starts(period_starts(e))
 
 
-def merge_history(stored: DataFrame, e_batch: DataFrame) -> DataFrame:
-    """Merge the lines of later exports into a stored history.
+def merge_lines(table: Warehouse, e: DataFrame) -> None:
+    """Add the lines of ``e`` to a stored history, in whatever order and pieces exports land.
 
-    Closed periods stay as they are. Each person's current period is
-    re-examined together with the new period starts: a first new period
-    with the same headline continues it, a different one closes it.
+    ``table`` keeps all headline lines beside the periods, so that the history of
+    the people whom new lines show is made again from theirs; that of others
+    stays. The lines are added last: a run that fails before is made up for
+    by the next.
     """
-    closed = stored.where(~F.col("is_current"))
-    current = stored.where(F.col("is_current")).select(
-        "profileLink",
-        F.col("from_export_id").alias("export_id"),
-        F.col("from_row_no").alias("row_no"),
-        "occupation",
-        F.col("valid_from").alias("exported_at"),
-    )
-    cols = ["profileLink", "export_id", "row_no", "occupation", "exported_at"]
-    candidates = current.select(*cols).unionByName(period_starts(e_batch).select(*cols))
-    w = Window.partitionBy("profileLink").orderBy("export_id", "row_no")
-    starts = candidates.withColumn("_prev", F.lag("occupation").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("occupation"))
-    ).drop("_prev")
-    return closed.select(*HISTORY_COLUMNS).unionByName(periods_from_starts(starts).select(*HISTORY_COLUMNS))
+    held = table.read("lines")
+    new = stored(headline_lines(e).join(held, ["profileLink", "export_id", "row_no"], "left_anti"), "headline-lines")
+    if new.isEmpty():
+        return
+    people = new.select("profileLink").distinct()
+    theirs = held.unionByName(new).join(people, "profileLink", "left_semi")
+    others = table.read("headlines").join(people, "profileLink", "left_anti")
+    table.replace("headlines", others.unionByName(headline_history(theirs)))
+    table.append("lines", new, batch_load_id(), count=False)

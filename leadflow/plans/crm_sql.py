@@ -5,10 +5,12 @@ from __future__ import annotations
 from leadflow.plans.ingest_sql import py_strip_sql
 
 # List validation over the landed pages.
-VALIDATION_CTE = """pg AS (SELECT DISTINCT list_id, page, has_more, vid_offset, contacts FROM crm_pages),
+VALIDATION_CTE = """pg AS (
+  SELECT DISTINCT list_id, page, coalesce(has_more, false) AS has_more, vid_offset, contacts FROM crm_pages
+),
 per_page AS (
   SELECT list_id, page, count(*) AS versions, bool_and(contacts IS NOT NULL) AS readable,
-    bool_and(coalesce(NOT has_more, false)) AS ends
+    bool_and(NOT has_more) AS ends
   FROM pg GROUP BY list_id, page
 ),
 per_list AS (
@@ -18,7 +20,7 @@ per_list AS (
 ),
 list_vids AS (
   SELECT list_id, count(DISTINCT c.vid) AS contacts
-  FROM (SELECT list_id, unnest(contacts) AS c FROM crm_pages WHERE contacts IS NOT NULL)
+  FROM (SELECT list_id, unnest(contacts) AS c FROM crm_pages JOIN per_page USING (list_id, page) WHERE readable)
   GROUP BY list_id
 ),
 validation AS (

@@ -115,17 +115,13 @@ def post_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_headline_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each person's headline periods, merged into the history table at ``location``.
 
-    Exports later than the table's last period are merged, in which current
-    periods close where the headline changed. Without a location, the table is
-    a new one. Merging an export again changes nothing.
+    Exports may land late, in several files or again: the table always tells
+    the history that all lines seen so far give. Without a location, it is a
+    new one.
     """
-    table = Warehouse(spark, location or new_work_dir(spark, "headline-history"), {"headlines": history.HISTORY})
-    known = table.read("headlines")
-    last = known.agg(F.max("from_export_id")).first()[0]
-    lines = _e(spark, data_dir)
-    # A later export without a period of its own has changed nothing yet, nor will it now.
-    later = lines if last is None else lines.where(F.col("export_id") > last)
-    table.replace("headlines", history.merge_history(known, later))
+    root = location or new_work_dir(spark, "headline-history")
+    table = Warehouse(spark, root, {"headlines": history.HISTORY, "lines": history.LINES})
+    history.merge_lines(table, _e(spark, data_dir))
     return table.read("headlines")
 
 

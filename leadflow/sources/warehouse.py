@@ -15,6 +15,7 @@ columns; the ``load`` partition column is internal.
 from __future__ import annotations
 
 import time
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,27 @@ class Warehouse:
         out.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path).count() if count else None
 
+    def append_loads(self, name: str, df: DataFrame, load_ids: Sequence[str]) -> None:
+        """Write ``df``, whose ``load`` column names the load of each row, as the loads ``load_ids``.
+
+        Each replaces the partition of an earlier run of that load, also if no
+        row of it is left.
+        """
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self._schema(name).fields]
+        rows = df.select(*columns, LOAD_COLUMN).repartition(LOAD_COLUMN, F.rand(1) * 8)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN)
+        before = set(self.loads(name)) & set(load_ids)
+        writer.parquet(self.path(name))
+        if before:
+            left = {r[0] for r in df.select(LOAD_COLUMN).distinct().collect()}
+            for load_id in before - left:
+                self.append(name, df.limit(0), load_id, count=False)
+
+    def loads(self, name: str) -> list[str]:
+        """The loads that the table consists of."""
+        pattern, fs = self._fs(f"{self.path(name)}/{LOAD_COLUMN}=*")
+        return sorted(status.getPath().getName().split("=", 1)[1] for status in fs.globStatus(pattern) or [])
+
     def load_rows(self, name: str, load_id: str) -> DataFrame:
         """The rows one load appended."""
         return self.read_with_load(name).where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
@@ -131,7 +153,7 @@ class Warehouse:
         """Whether no load of the table has committed yet."""
         if self.current_version(name):
             return False
-        marker, fs = self._fs(f"{self.path(name)}/*/_SUCCESS")
+        marker, fs = self._fs(f"{self.path(name)}/{{*/,}}_SUCCESS")
         return not fs.globStatus(marker)
 
     def seed(self, name: str, df: DataFrame) -> None:

@@ -31,8 +31,18 @@ def landed_exports(batch: DataFrame, landing_glob: str) -> Iterator[tuple[int, D
         yield export_id, landed.where(F.col("export_id") == export_id)
 
 
-def run_until_caught_up(writer, checkpoint: str):
-    """Start ``writer`` on everything landed so far and wait until it is done."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_until_caught_up(writer, checkpoint: str, state_partitions: int | None = None):
+    """Start ``writer`` on everything landed so far and wait until it is done.
+
+    ``state_partitions`` says how many partitions hold a new stream's state, if
+    not as many as the session shuffles to.
+    """
+    spark, key = SparkSession.getActiveSession(), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or before))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
     return query

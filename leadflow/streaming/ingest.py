@@ -1,31 +1,100 @@
-"""Incremental ingest: each landed export is one load of the warehouse."""
+"""Incremental ingest: each landed export is one load of the warehouse.
+
+Two streams share the work. The first builds the entities of every export that
+landed anew, from the files that hold its lines. The second keeps the load of
+every known key as state and appends the rows whose keys are new. So an
+export costs what its own lines cost, whatever else has landed or is stored.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.plans.ingest import ingest
+from leadflow.operators import entities as ent
+from leadflow.schemas import ENGAGEMENTS
+from leadflow.session import stored
 from leadflow.sources.engagements import apply_null_tokens
 from leadflow.sources.warehouse import LOAD_COLUMN, Warehouse, export_load_id
-from leadflow.streaming.exports import export_stream, landed_exports, run_until_caught_up
+from leadflow.streaming import claims
+from leadflow.streaming.exports import run_until_caught_up
 
 ENTITY_KEYS = {"contacts": "profileLink", "companies": "companyId", "posts": "postUrl"}
+ENTITY_BUILD = {"contacts": ent.build_contacts, "companies": ent.build_companies, "posts": ent.build_posts}
 
 
-def ingest_batch(
-    spark: SparkSession, batch: DataFrame, landing_glob: str, post_links: DataFrame, warehouse: Warehouse
-) -> None:
-    """Load the exports of one micro-batch, one load per export in rising order.
+def _turn(folder: str, turn: int) -> str:
+    return f"{folder}/turn={turn:012d}"
 
-    Key matching is null-safe, so each table holds at most one null-key row
-    overall. A load is idempotent per export and made from all of its landed
-    files, so a replayed micro-batch completes what an interrupted one
-    started, and a further file of an export adds to its load. Keys that a
-    higher export loaded stay credited to it if a lower one lands later.
+
+def _shown(rows: DataFrame, name: str, turn: int, present: bool = True) -> DataFrame:
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.col(ENTITY_KEYS[name]).alias("entity_key"),
+        LOAD_COLUMN,
+        F.lit(turn).cast("long").alias("turn"),
+        F.lit(present).alias("present"),
+    ).distinct()
+
+
+def build_batch(batch: DataFrame, turn: int, post_links: DataFrame, warehouse: Warehouse, work: str) -> None:
+    """Build the entities of every export that ``batch`` has lines of, and tell which keys they show.
+
+    An export may land in several files, at different times. ``files`` lists
+    where each one's lines are, so that it is built from all of them.
     """
-    for export_id, lines in landed_exports(batch, landing_glob):
-        ingest(spark, apply_null_tokens(lines), post_links, warehouse, export_load_id(export_id), null_safe=True)
+    spark = batch.sparkSession
+    if batch.isEmpty():
+        return
+    batch.select("export_id", "file").distinct().write.mode("overwrite").parquet(_turn(f"{work}/files", turn))
+    files = spark.read.schema("export_id long, file string").parquet(f"{work}/files")
+    touched = spark.read.parquet(_turn(f"{work}/files", turn)).select("export_id").distinct()
+    export_ids = [r.export_id for r in touched.collect()]
+    paths = [r.file for r in files.join(touched, "export_id").select("file").distinct().collect()]
+    lines = spark.read.schema(ENGAGEMENTS).parquet(*paths).where(F.col("export_id").isin(export_ids))
+    load = F.concat(F.lit("x"), F.lpad(F.col("export_id").cast("string"), 15, "0"))
+    joined = stored(ent.join_post_lookup(apply_null_tokens(lines), post_links).withColumn(LOAD_COLUMN, load), "joined-lines")
+    shown = []
+    for name, build in ENTITY_BUILD.items():
+        build(joined, by=[LOAD_COLUMN]).write.mode("overwrite").parquet(_turn(f"{work}/{name}", turn))
+        now = _shown(spark.read.parquet(_turn(f"{work}/{name}", turn)), name, turn)
+        before = warehouse.read_with_load(name).where(F.col(LOAD_COLUMN).isin([*map(export_load_id, export_ids)]))
+        before = _shown(before, name, turn, present=False)
+        same = (before["entity_key"].eqNullSafe(now["entity_key"])) & (before[LOAD_COLUMN] == now[LOAD_COLUMN])
+        shown += [now, before.join(now, same, "left_anti")]
+    every = shown[0]
+    for more in shown[1:]:
+        every = every.unionByName(more)
+    every.write.mode("overwrite").parquet(_turn(f"{work}/shown", turn))
+
+
+def tell_held_keys(warehouse: Warehouse, work: str) -> None:
+    """Tell the second stream the keys of loads that no stream wrote, each load once."""
+    for name in ENTITY_KEYS:
+        for load in warehouse.loads(name):
+            told = f"{work}/shown/{name}-{warehouse.current_version(name)}-{load}"
+            marker, fs = warehouse._fs(f"{told}/_SUCCESS")
+            if not load.startswith("x") and not fs.exists(marker):
+                rows = warehouse.read_with_load(name).where(F.col(LOAD_COLUMN) == load)
+                _shown(rows, name, claims.HELD).write.mode("overwrite").parquet(told)
+
+
+def append_claimed(claimed: DataFrame, warehouse: Warehouse, work: str) -> None:
+    """Write the rows whose keys their exports own as these exports' loads."""
+    spark = claimed.sparkSession
+    claimed = stored(claimed, "claims")
+    turns = {r[LOAD_COLUMN]: r.turn for r in claimed.groupBy(LOAD_COLUMN).agg(F.max("turn").alias("turn")).collect()}
+    for name, key in ENTITY_KEYS.items() if turns else ():
+        built = [
+            spark.read.parquet(_turn(f"{work}/{name}", turn)).where(F.col(LOAD_COLUMN).isin([x for x in turns if turns[x] == turn]))
+            for turn in sorted(set(turns.values()))
+        ]
+        rows = built[0]
+        for more in built[1:]:
+            rows = rows.unionByName(more)
+        own = claimed.where(F.col("owned") & (F.col("table_name") == name)).select("entity_key", F.col(LOAD_COLUMN).alias("_load"))
+        rows = rows.join(own, rows[key].eqNullSafe(own["entity_key"]) & (rows[LOAD_COLUMN] == own["_load"]), "left_semi")
+        warehouse.append_loads(name, rows, [*turns])
 
 
 def start_ingest_stream(
@@ -34,13 +103,26 @@ def start_ingest_stream(
     post_links: DataFrame,
     warehouse: Warehouse,
     checkpoint: str,
+    state_partitions: int | None = None,
 ):
-    """Load every landed export not yet loaded, then stop (available-now trigger)."""
-    stream = export_stream(spark, landing_glob)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, _batch_id: ingest_batch(spark, df, landing_glob, post_links, warehouse)
-    )
-    return run_until_caught_up(writer, checkpoint)
+    """Load every landed export not yet loaded, then stop (available-now trigger).
+
+    Key matching is null-safe, so each table holds at most one null-key row
+    overall. Exports are taken in rising order, and keys that a higher export
+    loaded stay credited to it if a lower one lands later. A run that was cut
+    short is finished by the next. ``checkpoint`` also keeps what the two
+    streams hand over; ``state_partitions`` is how many partitions hold the
+    state, fixed when the stream first runs.
+    """
+    work = f"{checkpoint}/handed-over"
+    lines = spark.readStream.schema(ENGAGEMENTS).parquet(landing_glob)
+    lines = lines.select("export_id", F.col("_metadata.file_path").alias("file"))
+    build = lines.writeStream.foreachBatch(lambda df, turn: build_batch(df, turn, post_links, warehouse, work))
+    run_until_caught_up(build, f"{checkpoint}/build")
+    tell_held_keys(warehouse, work)
+    shown = spark.readStream.schema(claims.SHOWN).parquet(f"{work}/shown/*")
+    append = claims.key_claims(shown).writeStream.foreachBatch(lambda df, _turn: append_claimed(df, warehouse, work))
+    return run_until_caught_up(append, f"{checkpoint}/append", state_partitions)
 
 
 def loaded_entities(warehouse: Warehouse) -> DataFrame:

@@ -40,6 +40,18 @@ def test_validation_reasons(spark):
     }
 
 
+def test_missing_has_more_and_partly_readable_pages(spark):
+    # Made-up list reads: 1 ends on a page without has_more, 2 has copies of a
+    # page with has_more missing and false, 3 has a page with one null copy.
+    one, two = [(1, {})], [(2, {})]
+    rows = [
+        (1, 0, True, 1, one), (1, 1, None, 2, two), (2, 0, None, 1, one), (2, 0, False, 1, one),
+        (3, 0, True, 1, one), (3, 1, False, 2, two), (3, 1, False, 2, None),
+    ]
+    got = {r.list_id: (r.reason, r.contacts) for r in crm.validate_lists(crm_pages_df(spark, rows)).collect()}
+    assert got == {1: (None, 2), 2: (None, 1), 3: ("unreadable_page", 1)}
+
+
 def test_snapshot_first_occurrence(spark):
     snap = crm.snapshot_contacts(pages(spark))
     got = {r.vid: (r.list_id, r.page, r.position) for r in snap.collect()}

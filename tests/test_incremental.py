@@ -9,6 +9,7 @@ from leadflow.operators import history
 from leadflow.plans import engagement
 from leadflow.sources.engagements import read_engagements
 from leadflow.sources.tables import read_table, table_path
+from leadflow.sources.warehouse import Warehouse
 from leadflow.streaming import facts
 from tests.compare import norm
 from tests.conftest import data_dir
@@ -18,16 +19,18 @@ def as_set(df, cols):
     return sorted((tuple(norm(x) for x in r) for r in df.select(*cols).collect()), key=repr)
 
 
-def test_history_merge_matches_full(spark):
+def test_history_merge_matches_full(spark, scratch):
     e = read_engagements(spark, data_dir("odd"))
-    ids = sorted(r.export_id for r in e.select("export_id").distinct().collect())
-    stored = spark.createDataFrame([], history.headline_history(e.limit(0)).schema)
-    for export_id in ids:
-        stored = history.merge_history(stored, e.where(F.col("export_id") == export_id)).checkpoint()
+    table = Warehouse(spark, scratch, {"headlines": history.HISTORY, "lines": history.LINES})
+    newest = e.agg(F.max("export_id")).first()[0]
+    # The newest export comes first and in two pieces, the others come together, then all again.
+    last, rest = e.where(F.col("export_id") == newest), e.where(F.col("export_id") < newest)
+    for landed in (last.where("row_no % 2 = 0"), last.where("row_no % 2 = 1"), rest, e):
+        history.merge_lines(table, landed)
+    columns = history.HISTORY.names
     full = history.headline_history(e)
-    assert as_set(stored, history.HISTORY_COLUMNS) == as_set(full, history.HISTORY_COLUMNS)
-    current = stored.where("is_current").groupBy("profileLink").count().where("count > 1")
-    assert current.count() == 0
+    assert as_set(table.read("headlines"), columns) == as_set(full, columns)
+    assert full.groupBy("profileLink").count().where("count > 1").count() > 0
 
 
 def test_stored_tables_take_in_later_exports(spark, scratch):

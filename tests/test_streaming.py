@@ -11,6 +11,7 @@ from leadflow.schemas import ENGAGEMENTS
 from leadflow.sources.warehouse import Warehouse
 from leadflow.streaming import daily, reactions
 from leadflow.streaming import ingest as stream_ingest
+from leadflow.streaming.claims import HELD, owner_after
 from tests.builders import GOLDEN_LINKS, engagement_rows, engagements_df, post_links_df
 
 DAY = dt.timedelta(days=1)
@@ -65,6 +66,34 @@ def test_ingest_stream_restart(spark, scratch):
     assert companies == {"c/x"}
 
 
+def test_owner_of_a_key():
+    """The first load keeps a key until it shows it no longer; a load that holds a row has it anyway."""
+    assert owner_after(None, [("x2", 0, True), ("x1", 0, True)]) == "x1"
+    assert owner_after("x2", [("x1", 1, True)]) == "x2"
+    assert owner_after("x2", [("x2", 1, False)]) is None
+    assert owner_after("x2", [("x2", 1, False), ("x3", 1, True), ("x2", 2, True)]) == "x2"
+    assert owner_after("x2", [("x2", 1, False), ("x3", 1, True)]) == "x3"
+    assert owner_after("x2", [("seed", HELD, True), ("x1", 1, True)]) == "seed"
+
+
+def test_stored_keys_and_rewritten_tables_are_known(spark, scratch):
+    links = post_links_df(spark, GOLDEN_LINKS)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    old = engagements_df(spark, engagement_rows([dict(profileLink="p/b", postUrl="u2")]))
+    ingest(spark, old, links, wh, "b1")
+    land(spark, f"{scratch}/landing", 1)
+    land(spark, f"{scratch}/landing", 2)
+    stream_ingest.start_ingest_stream(spark, f"{scratch}/landing/*", links, wh, f"{scratch}/ck")
+    people = sorted(r.profileLink or "" for r in wh.read("contacts").collect())
+    assert people == ["", "p/a", "p/b"]
+    # After a rewrite, the export that brought the rows lands again, with one more person.
+    wh.replace("contacts", wh.read("contacts"), "b2")
+    rows = engagement_rows([*EXPORTS[1], dict(profileLink="p/new", postUrl="u1")], export_id=1)
+    spark.createDataFrame(rows, ENGAGEMENTS).write.parquet(f"{scratch}/landing/export-1-again")
+    stream_ingest.start_ingest_stream(spark, f"{scratch}/landing/*", links, wh, f"{scratch}/ck")
+    assert sorted(r.profileLink or "" for r in wh.read("contacts").collect()) == [*people, "p/new"]
+
+
 def test_daily_stream_restart(spark, scratch):
     land(spark, f"{scratch}/landing", 1)
     daily.start_daily_stream(spark, f"{scratch}/landing/*", f"{scratch}/daily", f"{scratch}/ck")
@@ -89,18 +118,18 @@ def test_reactions_stream_restart(spark, scratch):
 
 
 class CrashingWarehouse(Warehouse):
-    """Fails the first append to one table, as a lost driver would mid-export."""
+    """Fails the first write to one table, as a lost driver would between tables."""
 
     def __init__(self, spark, root, fail_table):
         super().__init__(spark, root)
         self.fail_table = fail_table
         self.failed = False
 
-    def append(self, name, df, load_id, count=True):
-        if name == self.fail_table and not self.failed and load_id.endswith("2"):
+    def append_loads(self, name, df, load_ids):
+        if name == self.fail_table and not self.failed:
             self.failed = True
             raise RuntimeError("simulated crash")
-        return super().append(name, df, load_id, count)
+        super().append_loads(name, df, load_ids)
 
 
 def test_ingest_stream_crash_mid_export(spark, scratch):
