@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.operators.relational import keep_first
@@ -135,6 +135,30 @@ def contacts_from_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def contacts_read(pages: DataFrame) -> DataFrame:
+    """Every contact of lists read page by page (list_id, page, contacts, error), in reading order.
+
+    ``position`` counts a list's contacts from 0, and ``complete`` tells whether
+    its read went through to the last page.
+    """
+    own = Window.partitionBy("list_id")
+    before = F.sum(F.size("contacts")).over(own.orderBy("page").rowsBetween(Window.unboundedPreceding, -1))
+    # Windows run over pages, of which a list has few; contacts stay packed in them.
+    placed = pages.withColumns(
+        {"before": F.coalesce(before, F.lit(0)), "complete": F.count("error").over(own) == 0}
+    ).where(F.col("contacts").isNotNull())
+    entries = placed.select("list_id", "before", "complete", F.posexplode("contacts").alias("place", "c"))
+    value = F.col("c.properties")
+    return entries.select(
+        "list_id",
+        (F.col("before") + F.col("place")).alias("position"),
+        F.col("c.vid").alias("vid"),
+        value["email"]["value"].alias("email"),
+        value["hs_linkedin_url"]["value"].alias("hs_linkedin_url"),
+        "complete",
+    )
+
+
 def snapshot_contacts(pages: DataFrame, validation: DataFrame | None = None) -> DataFrame:
     """Contacts of complete lists, one per vid at its first (list, page, position)."""
     entries = list_entries(complete_pages(pages, validation))

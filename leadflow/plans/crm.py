@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import crm
 from leadflow.session import new_work_dir, stored
+from leadflow.sources import crm_lists
+from leadflow.sources.crm_lists import Fetch
 from leadflow.sources.tables import read_table
 
 
@@ -39,6 +43,18 @@ def crm_contacts_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.contacts_from_pages(pages(spark, data_dir))
 
 
+def read_crm_lists(spark: SparkSession, list_ids: Sequence[int], fetch: Fetch, location: str | None = None) -> DataFrame:
+    """The contacts of CRM lists, read page by page through ``fetch``, with whether each read is complete.
+
+    Broken reads are written to ``location`` as (list_id, page, error), also
+    those without a contact; without a location, to the work folder.
+    """
+    pages = crm_lists.read_crm_lists(spark, list_ids, fetch)
+    broken = pages.where("error IS NOT NULL").select("list_id", "page", "error")
+    broken.write.mode("append").parquet(location or new_work_dir(spark, "broken-list-reads"))
+    return crm.contacts_read(pages)
+
+
 def crm_contacts_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """vid plus thirteen fixed properties for snapshot contacts."""
     return crm.flatten_fixed(snapshot(spark, data_dir))

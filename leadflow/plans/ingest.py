@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.operators import entities as ent
@@ -13,7 +13,7 @@ from leadflow.sources.engagements import read_engagements as _read_e
 from leadflow.sources.engagements import read_post_links
 from leadflow.sources.exports import export_lines
 from leadflow.sources.tables import read_table
-from leadflow.sources.warehouse import Warehouse, batch_load_id
+from leadflow.sources.warehouse import LOAD_COLUMN, Warehouse, batch_load_id
 
 ENTITY_DIFF = {
     "contacts": ent.new_contacts,
@@ -21,6 +21,8 @@ ENTITY_DIFF = {
     "posts": ent.new_posts,
 }
 
+ENTITY_KEYS = {"contacts": "profileLink", "companies": "companyId", "posts": "postUrl"}
+
 ENTITY_BUILD = {
     "contacts": ent.build_contacts,
     "companies": ent.build_companies,
@@ -188,33 +190,33 @@ def engagement_csv_reader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_exports(spark: SparkSession, exports: DataFrame, post_links: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load CSV exports (export_id, exported_at, platform, content) month by month.
-
-    A run builds the entities of each platform by itself, stacks them and
-    appends what the warehouse did not hold before the run. Returns (month,
-    platform, table_name, rows_loaded) for each platform with an export in
-    the month.
+    """Load CSV exports (export_id, exported_at, platform, content) as if month by month.
+
+    The entities of each month and platform are built by themselves, and a
+    month loads the rows whose keys neither the warehouse nor an earlier month
+    holds; rows without a key always load. That is the first month that builds
+    a key, so all months are loaded in one pass. Each is a load of its own.
+    Returns (month, platform, table_name, rows_loaded) for each platform with an
+    export in the month.
     """
-    lines = stored(export_lines(exports), "export-lines")
-    month = F.trunc("exported_at", "month")
-    runs: dict = {}
-    for row in exports.select(month.alias("month"), "platform").distinct().orderBy("month", "platform").collect():
-        runs.setdefault(row.month, []).append(row.platform)
-    report = []
-    for run, platforms in runs.items():
-        built: dict[str, list[DataFrame]] = {name: [] for name in ENTITY_DIFF}
-        for platform in platforms:
-            own = lines.where((month == F.lit(run)) & (F.col("platform") == platform)).drop("platform")
-            joined = stored(ent.join_post_lookup(own, post_links, platform), "joined-lines")
-            for name, build in ENTITY_BUILD.items():
-                built[name].append(build(joined).withColumn("_platform", F.lit(platform)))
-        load_id = batch_load_id()
-        for name, frames in built.items():
-            new = stored(ENTITY_DIFF[name](stack(frames), warehouse.read(name)), f"new-{name}")
-            warehouse.append(name, new, load_id, count=False)
-            loaded = {r["_platform"]: r["count"] for r in new.groupBy("_platform").count().collect()}
-            report += [(run, platform, name, loaded.get(platform, 0)) for platform in platforms]
-    return spark.createDataFrame(report, "month date, platform string, table_name string, rows_loaded bigint")
+    month = F.to_date(F.trunc("exported_at", "month"))
+    runs = exports.select(month.alias("month"), "platform").distinct()
+    lines = export_lines(exports).withColumnRenamed("platform", "own_platform")
+    joined = ent.join_post_lookup(lines, post_links).withColumn("platform", F.col("own_platform"))
+    joined = stored(joined.withColumn("month", month).drop("own_platform"), "joined-lines")
+    load, counts = batch_load_id(), []
+    for name, build in ENTITY_BUILD.items():
+        key = ENTITY_KEYS[name]
+        built = build(joined, by=["month", "platform"])
+        first = F.min("month").over(Window.partitionBy(key))
+        built = built.withColumn("first", first).where(F.col(key).isNull() | (F.col("month") == F.col("first")))
+        new = stored(ENTITY_DIFF[name](built.drop("first"), warehouse.read(name)), f"new-{name}")
+        counts.append(new.groupBy("month", "platform").count().withColumn("table_name", F.lit(name)))
+        new = new.withColumn(LOAD_COLUMN, F.concat(F.lit(f"{load}-"), F.date_format("month", "yyyy-MM")))
+        warehouse.append_loads(name, new, [])
+    tables = F.explode(F.array(*map(F.lit, ENTITY_BUILD))).alias("table_name")
+    loaded = runs.select("month", "platform", tables).join(stack(counts), ["month", "platform", "table_name"], "left")
+    return stored(loaded.select("month", "platform", "table_name", F.coalesce("count", F.lit(0)).alias("rows_loaded")), "loaded")
 
 
 def company_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

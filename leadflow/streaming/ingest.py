@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import entities as ent
+from leadflow.plans.ingest import ENTITY_BUILD, ENTITY_KEYS
 from leadflow.schemas import ENGAGEMENTS
 from leadflow.session import stored
 from leadflow.sources.engagements import apply_null_tokens
@@ -19,8 +20,6 @@ from leadflow.sources.warehouse import LOAD_COLUMN, Warehouse, export_load_id
 from leadflow.streaming import claims
 from leadflow.streaming.exports import run_until_caught_up
 
-ENTITY_KEYS = {"contacts": "profileLink", "companies": "companyId", "posts": "postUrl"}
-ENTITY_BUILD = {"contacts": ent.build_contacts, "companies": ent.build_companies, "posts": ent.build_posts}
 
 
 def _turn(folder: str, turn: int) -> str:

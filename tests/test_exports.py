@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from datetime import datetime, timezone
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from leadflow.plans import enrich, ingest
 from leadflow.schemas import NULL_TOKENS
 from leadflow.sinks.lookup import fetch_org_responses
+from leadflow.sources.engagements import read_post_links
 from leadflow.sources.exports import FIELDS, export_lines
 from leadflow.sources.tables import read_table
 from tests.conftest import data_dir
@@ -69,6 +71,20 @@ def test_second_ingest_adds_only_rows_without_key(spark, scratch):
     assert ingest.seed_warehouse(spark, d, "unused", scratch).read("contacts").count() == held + no_key["contacts"]
 
 
+def test_one_pass_loads_as_month_by_month(spark, scratch):
+    d = data_dir("odd")
+    exports, links = read_table(spark, d, "engagements_csv"), read_post_links(spark, d)
+    month = F.date_format("exported_at", "yyyy-MM")
+    whole, single = (ingest.seed_warehouse(spark, d, "unused", f"{scratch}/{name}") for name in ("whole", "single"))
+    got = ingest.load_exports(spark, exports, links, whole).collect()
+    want = []
+    for row in exports.select(month.alias("m")).distinct().orderBy("m").collect():
+        want += ingest.load_exports(spark, exports.where(month == row.m), links, single).collect()
+    assert len({r.month for r in got}) > 1 and sorted(got) == sorted(want)
+    for name in ("contacts", "companies", "posts"):
+        assert Counter(whole.read(name).collect()) == Counter(single.read(name).collect())
+
+
 def look_up(domain: str) -> tuple:
     """A made-up service: fails for one domain, has no answer for those with an odd length."""
     if domain.startswith("b"):
