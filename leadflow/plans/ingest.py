@@ -189,9 +189,17 @@ def engagement_csv_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines(read_table(spark, data_dir, "engagements_csv").drop("platform"))
 
 
-def load_exports(spark: SparkSession, exports: DataFrame, post_links: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_exports(
+    spark: SparkSession,
+    exports: DataFrame,
+    post_links: DataFrame,
+    warehouse: Warehouse,
+    lines: DataFrame | None = None,
+) -> DataFrame:
     """Load CSV exports (export_id, exported_at, platform, content) as if month by month.
 
+    ``lines`` are their lines if they are read already; then no content is needed.
+
     The entities of each month and platform are built by themselves, and a
     month loads the rows whose keys neither the warehouse nor an earlier month
     holds; rows without a key always load. That is the first month that builds
@@ -201,7 +209,8 @@ def load_exports(spark: SparkSession, exports: DataFrame, post_links: DataFrame,
     """
     month = F.to_date(F.trunc("exported_at", "month"))
     runs = exports.select(month.alias("month"), "platform").distinct()
-    lines = export_lines(exports).withColumnRenamed("platform", "own_platform")
+    lines = export_lines(exports) if lines is None else lines
+    lines = lines.withColumnRenamed("platform", "own_platform")
     joined = ent.join_post_lookup(lines, post_links).withColumn("platform", F.col("own_platform"))
     joined = stored(joined.withColumn("month", month).drop("own_platform"), "joined-lines")
     load, counts = batch_load_id(), []

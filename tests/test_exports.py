@@ -14,7 +14,7 @@ from leadflow.plans import enrich, ingest
 from leadflow.schemas import NULL_TOKENS
 from leadflow.sinks.lookup import fetch_org_responses
 from leadflow.sources.engagements import read_post_links
-from leadflow.sources.exports import FIELDS, export_lines
+from leadflow.sources.exports import FIELDS, export_lines, read_export_files, read_export_lines
 from leadflow.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -71,6 +71,23 @@ def test_second_ingest_adds_only_rows_without_key(spark, scratch):
     assert ingest.seed_warehouse(spark, d, "unused", scratch).read("contacts").count() == held + no_key["contacts"]
 
 
+def test_split_files_give_equal_lines(spark, scratch):
+    """Files cut into parts of a few bytes, many of them inside quoted fields, read as when whole."""
+    exports = read_table(spark, data_dir("odd"), "engagements_csv").where("content IS NOT NULL")
+    exports.write.partitionBy("platform", "exported_at", "export_id").text(f"{scratch}/landed")
+    whole = export_lines(read_export_files(spark, f"{scratch}/landed"))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "700")
+    try:
+        parts = spark.read.text(f"{scratch}/landed").rdd.getNumPartitions()
+        split = read_export_lines(spark, f"{scratch}/landed").select(whole.columns).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert parts > 5 * exports.count()
+    assert Counter(split) == Counter(whole.collect())
+
+
 def test_one_pass_loads_as_month_by_month(spark, scratch):
     d = data_dir("odd")
     exports, links = read_table(spark, d, "engagements_csv"), read_post_links(spark, d)
