@@ -51,6 +51,8 @@ KINDS[list(b" \t")] = SPACE
 #: Bytes of text that are hashed at once, and fingerprints that a task holds.
 SLICE_BYTES = 1 << 22
 HELD = 1 << 21
+#: Phrases that a task holds as text.
+HELD_PHRASES = 1 << 19
 #: Base of the polynomial, odd so that it has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -219,10 +221,10 @@ def phrase_counts(docs: DataFrame, least: int = FREQUENT) -> DataFrame:
                 columns = [pa.array([part.lang] * len(n)), pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(n)]
                 tables.append(pa.table(columns, PHRASE))
                 held += len(n)
-            if held > HELD:
+            if held > HELD_PHRASES:
                 tables = [same_added_up(tables)]
                 held = len(tables[0])
-                if held > HELD // 2:
+                if held > HELD_PHRASES // 2:
                     yield from tables[0].to_batches()
                     tables, held = [], 0
         if held:
