@@ -154,7 +154,7 @@ def ingest(
     }
     report = []
     for name in ("contacts", "companies", "posts"):
-        held = warehouse.read(name, exclude_load=load_id)
+        held = warehouse.held(name, ENTITY_KEYS[name], exclude_load=load_id)
         delta = ENTITY_DIFF[name](built[name], held, null_safe=null_safe)
         report.append((name, warehouse.append(name, delta, load_id)))
     winners.unpersist()
@@ -219,7 +219,7 @@ def load_exports(
         built = build(joined, by=["month", "platform"])
         first = F.min("month").over(Window.partitionBy(key))
         built = built.withColumn("first", first).where(F.col(key).isNull() | (F.col("month") == F.col("first")))
-        new = stored(ENTITY_DIFF[name](built.drop("first"), warehouse.read(name)), f"new-{name}")
+        new = stored(ENTITY_DIFF[name](built.drop("first"), warehouse.held(name, key)), f"new-{name}")
         counts.append(new.groupBy("month", "platform").count().withColumn("table_name", F.lit(name)))
         new = new.withColumn(LOAD_COLUMN, F.concat(F.lit(f"{load}-"), F.date_format("month", "yyyy-MM")))
         warehouse.append_loads(name, new, [])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadflow.schemas import WAREHOUSE_TABLES
+from leadflow.sources.keys import bucketed_keys
 
 LOAD_COLUMN = "load"
 
@@ -37,9 +38,14 @@ def export_load_id(export_id: int) -> str:
 
 
 class Warehouse:
-    """The contacts, companies and posts tables under one root folder."""
+    """The contacts, companies and posts tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str, schemas=None):
+    With ``key_buckets``, loads are compared with keys kept in so many buckets,
+    which need no shuffle. That pays for tables far larger than a load.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas=None, key_buckets: int | None = None):
+        self.key_buckets = key_buckets
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas or {k: v[0] for k, v in WAREHOUSE_TABLES.items()})
@@ -124,10 +130,22 @@ class Warehouse:
             for load_id in before - left:
                 self.append(name, df.limit(0), load_id, count=False)
 
+    def load_times(self, folder: str) -> dict[str, int]:
+        """The loads below ``folder``, and when each was last written."""
+        pattern, fs = self._fs(f"{folder}/{LOAD_COLUMN}=*")
+        found = fs.globStatus(pattern) or []
+        return {s.getPath().getName().split("=", 1)[1]: s.getModificationTime() for s in found}
+
     def loads(self, name: str) -> list[str]:
         """The loads that the table consists of."""
-        pattern, fs = self._fs(f"{self.path(name)}/{LOAD_COLUMN}=*")
-        return sorted(status.getPath().getName().split("=", 1)[1] for status in fs.globStatus(pattern) or [])
+        return sorted(self.load_times(self.path(name)))
+
+    def held(self, name: str, key: str, exclude_load: str | None = None) -> DataFrame:
+        """The table's rows, or just their keys where these are kept in buckets."""
+        if not self.key_buckets:
+            return self.read(name, exclude_load)
+        keys = bucketed_keys(self, name, key, self.key_buckets)
+        return keys if exclude_load is None else keys.where(F.col(LOAD_COLUMN) != exclude_load)
 
     def load_rows(self, name: str, load_id: str) -> DataFrame:
         """The rows one load appended."""
