@@ -49,8 +49,8 @@ KINDS = np.zeros(256, np.uint8)
 KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 KINDS[list(b" \t")] = SPACE
 #: Bytes of text that are hashed at once, and fingerprints that a task holds.
-SLICE_BYTES = 1 << 22
-HELD = 1 << 21
+SLICE_BYTES = 1 << 21
+HELD = 1 << 20
 #: Phrases that a task holds as text.
 HELD_PHRASES = 1 << 19
 #: Base of the polynomial, odd so that it has an inverse modulo 2^64.
