@@ -161,7 +161,11 @@ def contacts_read(pages: DataFrame) -> DataFrame:
 
 def snapshot_contacts(pages: DataFrame, validation: DataFrame | None = None) -> DataFrame:
     """Contacts of complete lists, one per vid at its first (list, page, position)."""
-    entries = list_entries(complete_pages(pages, validation))
+    return first_entries(list_entries(complete_pages(pages, validation)))
+
+
+def first_entries(entries: DataFrame) -> DataFrame:
+    """One of the listed contacts per vid: its first by (list, page, position)."""
     return keep_first(
         entries,
         ["vid"],

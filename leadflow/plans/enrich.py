@@ -13,6 +13,7 @@ from leadflow.operators import enrich as en
 from leadflow.operators.relational import ranked_first_n
 from leadflow.schemas import ORG_RESPONSES
 from leadflow.session import new_work_dir, stored
+from leadflow.sinks.snapshot import StoredSnapshot
 from leadflow.sources.engagements import read_engagements
 from leadflow.sources.tables import read_table
 from leadflow.sources.warehouse import Warehouse, batch_load_id
@@ -172,16 +173,20 @@ def snapshot_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.property_long(snapshot(spark, data_dir))
 
 
-def patch_crm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def patch_crm_snapshot(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Apply the enrichment's partial updates to the CRM snapshot.
 
-    The patched snapshot is written to a new folder; the landed pages stay
-    as they are.
+    The landed pages stay as they are: the patched snapshot is written to
+    ``location``, a new folder unless given. A location that holds a snapshot
+    already keeps it, and only the parts that the updates change are rewritten.
     """
-    patched = en.patch_snapshot(snapshot_long(spark, data_dir), en.updates_long(enrich_updates(spark, data_dir)))
-    out = new_work_dir(spark, "crm-patched")
-    patched.write.parquet(out)
-    return spark.read.parquet(out)
+    kept = StoredSnapshot(spark, location or new_work_dir(spark, "crm-patched"))
+    sent = en.updates_long(enrich_updates(spark, data_dir))
+    if kept.folders():
+        kept.patch(sent)
+    else:
+        kept.write(en.patch_snapshot(snapshot_long(spark, data_dir), sent))
+    return kept.read()
 
 
 def crm_patch_changes(spark: SparkSession, data_dir: str) -> DataFrame:

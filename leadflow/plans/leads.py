@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.text import normalize_profile_link
+from leadflow.functions.text import email_domain, normalize_profile_link
 from leadflow.operators import crm
 from leadflow.operators import leads as ld
+from leadflow.operators.relational import stack
 from leadflow.session import new_work_dir, stored
 from leadflow.sources.tables import read_table
 
@@ -118,39 +119,55 @@ def crm_match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-
 def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report of the funnel from export lines to enriched CRM contacts."""
+    """One report of the funnel from export lines to enriched CRM contacts.
+
+    Every stage is built once: rows are marked by whether the next stage takes
+    them, and one pass counts both.
+    """
     from leadflow.plans import enrich as enrich_plan
     from leadflow.plans import ingest as ingest_plan
     from leadflow.sources.engagements import read_engagements
 
-    def metric(name: str, df: DataFrame, value=None) -> DataFrame:
-        value = value if value is not None else F.count("*")
-        return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-    e = read_engagements(spark, data_dir)
-    snap = crm.snapshot_contacts(read_table(spark, data_dir, "crm_pages"))
-    enriched = enrich_plan.enriched_contacts(spark, data_dir)
-    found = enrich_plan.latest_org_per_domain(spark, data_dir).where("organization_found").select(
-        F.col("domain").alias("_d")
+    def metrics(df: DataFrame, **values: Column) -> DataFrame:
+        counted = df.agg(*[value.cast("bigint").alias(name) for name, value in values.items()])
+        return counted.select(F.inline(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in values])))
+
+    def marked(df: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+        others = others.select(F.col(other_key).alias("_other")).distinct()
+        return df.join(others, df[key] == others["_other"], "left")
+
+    used = F.map_filter("properties", lambda name, _: name.isin("email", "hs_linkedin_url")).alias("properties")
+    listed = crm_pages_snapshot(spark, data_dir).select("list_id", "page", "position", "vid", used)
+    listed = stored(listed, "listed-contacts")
+    email = crm.prop("email")
+    contacts = crm.first_entries(listed).select("vid", email.alias("email"), email_domain(email).alias("domain"))
+    organizations = enrich_plan.latest_org_per_domain(spark, data_dir).where("organization_found")
+    built, stored_contacts = ingest_plan.build_contacts(spark, data_dir), read_table(spark, data_dir, "wh_contacts")
+    unmatched, matched = F.count_if(F.col("_other").isNull()), F.count_if(F.col("_other").isNotNull())
+    return stack(
+        [
+            metrics(
+                read_engagements(spark, data_dir), export_lines=F.count("*"), engagers=F.count_distinct("profileLink")
+            ),
+            metrics(
+                marked(built, "profileLink", stored_contacts, "profileLink"),
+                contacts_built=F.count("*"),
+                contacts_new=unmatched,
+            ),
+            metrics(
+                marked(warehouse_leads(spark, data_dir), "profileLink", ld.crm_profile_keys(listed), "crm_key"),
+                warehouse_leads=F.count("*"),
+                leads_to_push=unmatched,
+            ),
+            metrics(
+                marked(contacts, "domain", organizations, "domain"),
+                crm_contacts=F.count("vid"),
+                crm_with_email=F.count("email"),
+                crm_with_organization=matched,
+            ),
+        ]
     )
-    with_org = enriched.join(found, enriched["domain"] == found["_d"], "left_semi")
-    parts = [
-        metric("export_lines", read_table(spark, data_dir, "engagements")),
-        metric("engagers", e, F.count_distinct("profileLink")),
-        metric("contacts_built", ingest_plan.build_contacts(spark, data_dir)),
-        metric("contacts_new", ingest_plan.new_contacts(spark, data_dir)),
-        metric("warehouse_leads", warehouse_leads(spark, data_dir)),
-        metric("leads_to_push", lead_sync_records(spark, data_dir)),
-        metric("crm_contacts", snap, F.count_distinct("vid")),
-        metric("crm_with_email", enriched),
-        metric("crm_with_organization", with_org),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def lead_stage_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
