@@ -37,6 +37,8 @@ PASSAGE = 400
 WINDOW = 256
 CORE = PASSAGE - WINDOW + 1
 BATCHES = 4
+#: A key is hot if more than one in so many rows have it; there are fewer hot keys than that.
+HOT = 1000
 #: Passages in a block, from step to step.
 BLOCKS = (16, 1)
 #: Random numbers for the hash of 16 bytes that picks the sampled places.
@@ -105,18 +107,32 @@ class SuffixIndex:
         self.tables: list[tuple[int, DataFrame]] = []
 
     def add(self, suffixes: DataFrame) -> list[DataFrame]:
-        """Index a batch; returns tables of the cores that occur again within it or in earlier batches."""
+        """Index a batch; returns tables of the cores that occur again within it or in earlier batches.
+
+        n is how often a core occurs in the batch.
+        """
         while len(self.tables) > 1 and self.tables[-1][0] == self.tables[-2][0]:
             (rank, a), (_, b) = self.tables.pop(), self.tables.pop()
             self.tables.append((rank + 1, stored(a.unionByName(b).distinct(), "suffixes")))
         own = stored(suffixes.groupBy("core").agg(F.count("*").alias("n")), "suffixes")
-        again = [own.where("n > 1").select("core")]
-        own = own.select("core")
+        again = [own.where("n > 1")]
         again += [own.join(earlier, "core", "left_semi") for _, earlier in self.tables]
-        self.tables.append((0, own))
+        self.tables.append((0, own.select("core")))
         return again
 
 
+def _having(table: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+    """The rows of the stored ``table`` whose columns ``on`` are in ``keys``, where n is how many rows have them.
+
+    Rows of hot keys stay where they are, and the keys come to them: the number
+    of hot keys is bounded by ``HOT``. Only the others meet in a shuffle.
+    """
+    hot = F.col("n") > table.count() / HOT
+    few = F.broadcast(keys.where(hot).select(*on))
+    others = table.join(few, [*on], "left_anti").join(keys.where(~hot).select(*on), [*on], "left_semi")
+    return table.join(few, [*on], "left_semi").unionByName(others)
+
+
 def _settled(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spans of ``table`` that are repeated as a whole, and what agrees with others in its core only.
 
@@ -124,10 +140,10 @@ def _settled(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     one = F.min(F.struct(*DOC, "place", "first", "last")).alias("one")
     kinds = stored(table.groupBy("core", "whole").agg(F.count("*").alias("n"), one), "kinds")
-    spans = table.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
+    spans = _having(table, kinds.where("n > 1"), "core", "whole")
     spans = spans.select(*DOC, F.col("first").alias("start"), (F.col("last") + PASSAGE).alias("end"))
-    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    partly = kinds.join(mixed, "core").groupBy("one.doc_id", "one.digest")
+    mixed = stored(kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"), "mixed")
+    partly = _having(kinds, mixed, "core").groupBy("one.doc_id", "one.digest")
     ranges = F.collect_list(F.struct("core", "one.place", "one.first", "one.last"))
     return spans, stored(partly.agg(ranges.alias("ranges")), "partly-repeated")
 
@@ -182,7 +198,9 @@ def without_repeated_passages(docs: DataFrame, batches: int = BATCHES) -> DataFr
     cores = again[0]
     for more in again[1:]:
         cores = cores.unionByName(more)
-    known = stored(suffixes.join(cores.distinct(), "core").drop("batch"), "repeated-suffixes")
+    # The most in any batch, so that all cores together have no more than all rows.
+    cores = stored(cores.groupBy("core").agg(F.max("n").alias("n")), "cores")
+    known = stored(_having(suffixes, cores, "core").drop("batch"), "repeated-suffixes")
     # All further steps read only the texts that share something.
     texts = stored(_joined(docs, known.select(*DOC).distinct(), "left_semi"), "sharing-texts")
     spans, partly = _settled(known)
