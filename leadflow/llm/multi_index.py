@@ -7,13 +7,16 @@ yields in order, until their cells hold enough vectors. The entries of those
 cells are then reranked by their exact cosine.
 
 Equal vectors are one entry that lists its smallest ids, as many as a result can
-need. Entries are dealt into blocks at random, so a crowded cell is spread over
-all of them, and each block of queries meets each block of entries in a task.
+need. Neighbouring cells share a block of entries, and a crowded cell is spread
+over several. A query goes only to the blocks of the cells it probes; where more
+ask for a block than a task should hold, they are dealt over several tasks.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -83,20 +86,48 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enou
     return cells
 
 
-def rerank(queries: pd.DataFrame, entries: pd.DataFrame, book: tuple, sizes: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` nearest ids for each query among the entries of its cells."""
-    own, others = unit(queries["vector"]), unit(entries["vector"])
+def cell_blocks(sizes: np.ndarray, block: int = ENTRY_BLOCK) -> tuple[np.ndarray, np.ndarray]:
+    """The first block of each cell and the number of its blocks, which hold about ``block`` entries each."""
+    many = np.maximum(1, np.ceil(sizes / block)).astype(np.int64)
+    first, at, held = np.zeros(len(sizes), np.int64), 0, 0.0
+    for cell, size in enumerate(sizes):
+        if held and held + size > block:
+            at, held = at + 1, 0.0
+        first[cell] = at
+        if many[cell] > 1:
+            at, held = at + many[cell], 0.0
+        else:
+            held += size
+    return first, many
+
+
+def routed(queries: pd.DataFrame, book: tuple, sizes: np.ndarray, blocks: tuple, enough: float) -> pd.DataFrame:
+    """``queries`` once for each block that they have to search, with the cells to look at there."""
+    own = unit(queries["vector"])
     half = own.shape[1] // 2
     first, second = distances(own[:, :half], book[0]), distances(own[:, half:], book[1])
-    # One more than asked for, as the query's own entry is among them.
-    enough = max(REACH * sizes.sum(), k + 1)
-    probed = np.zeros((len(own), len(sizes)), bool)
-    for q in range(len(own)):
-        probed[q, nearest_cells(first[q], second[q], sizes, enough)] = True
+    rows = []
+    for q, (query_id, vector) in enumerate(zip(queries["vec_id"], queries["vector"])):
+        cells = defaultdict(list)
+        for cell in nearest_cells(first[q], second[q], sizes, enough):
+            if sizes[cell]:
+                for block in range(blocks[0][cell], blocks[0][cell] + blocks[1][cell]):
+                    cells[block].append(cell)
+        rows += [(query_id, vector, block, found) for block, found in cells.items()]
+    return pd.DataFrame(rows, columns=["vec_id", "vector", "block", "cells"])
+
+
+def rerank(queries: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest ids for each query among the entries of its cells."""
+    own, others = unit(queries["vector"]), unit(entries["vector"])
+    askers = defaultdict(list)
+    for q, wanted in enumerate(queries["cells"]):
+        for cell in wanted:
+            askers[cell].append(q)
     scores = np.full((len(own), len(others)), -np.inf)
     cells = entries["cell"].to_numpy()
     for cell in np.unique(cells):
-        rows, columns = np.flatnonzero(probed[:, cell]), np.flatnonzero(cells == cell)
+        rows, columns = askers[cell], np.flatnonzero(cells == cell)
         scores[np.ix_(rows, columns)] = own[rows] @ others[columns].T
     ids = entries["ids"].to_numpy()
     least = np.array([i[0] for i in ids])
@@ -112,9 +143,10 @@ def rerank(queries: pd.DataFrame, entries: pd.DataFrame, book: tuple, sizes: np.
     return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, reach: float = REACH) -> DataFrame:
     """query_id, rank, vec_id and score (cosine) of the ``k`` nearest found for each query.
 
+    ``reach`` is the share of all entries that the cells of a query hold.
     ``vectors`` has vec_id and embedding. Unusable vectors take no part, nor do
     those of another dimension than most. Ties go to the smaller vec_id.
     """
@@ -146,26 +178,41 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
         scaled = unit(vector)
         return pd.Series(nearest(scaled[:, :half], book[0]) * size + nearest(scaled[:, half:], book[1]))
 
-    blocks = -(-n_entries // ENTRY_BLOCK)
-    own_block = F.pmod(F.xxhash64("vector"), F.lit(blocks)).alias("block")
-    entries = stored(entries.select("vector", "ids", cell_of("vector").alias("cell"), own_block), "cells")
+    entries = stored(entries.select("vector", "ids", cell_of("vector").alias("cell")), "cells")
     # A row for each pair of centroids at most.
     held = entries.groupBy("cell").count().toPandas()
     sizes = np.zeros(size * size)
     sizes[held["cell"]] = held["count"]
-    queries = stored(rows.where("asked").select("vec_id", "vector"), "queries")
-    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    queries = queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)))
-    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    entries = entries.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<long>")))
+    blocks = cell_blocks(sizes)
+    # One more than asked for, as the query's own entry is among them.
+    enough = max(reach * n_entries, k + 1)
+
+    @F.pandas_udf("long")
+    def block_of(cell: pd.Series, number: pd.Series) -> pd.Series:
+        return pd.Series(blocks[0][cell] + number % blocks[1][cell])
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                yield routed(batch.iloc[start : start + 256], book, sizes, blocks, enough)
+
+    queries = rows.where("asked").select("vec_id", "vector")
+    vector = rows.schema["vector"].dataType.simpleString()
+    asked = queries.mapInPandas(route, f"vec_id long, vector {vector}, block long, cells array<int>")
+    asked = stored(asked, "queries")
+    # Tasks for each block, by how many queries ask for it.
+    tasks = asked.groupBy("block").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("long").alias("tasks"))
+    asked = asked.join(tasks, "block").withColumn("task", F.pmod(F.xxhash64("vec_id"), "tasks")).drop("tasks")
+    entries = entries.withColumn("block", block_of("cell", F.xxhash64("vector"))).join(tasks, "block")
+    entries = entries.withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))).drop("tasks")
 
     def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or block.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return rerank(asked, block, book, sizes, k)
+        return rerank(asked, block, k)
 
-    keys = ("block", "query_block")
-    found = queries.groupBy(*keys).cogroup(entries.groupBy(*keys)).applyInPandas(search, schema)
+    keys = ("block", "task")
+    found = asked.groupBy(*keys).cogroup(entries.groupBy(*keys)).applyInPandas(search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -104,6 +104,35 @@ def test_neighbours(spark):
     assert multi_index.nearest_neighbours(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_clustered_vectors_search_few_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(12, 8)) * 5
+    near = rng.integers(0, 12, 6000)
+    near[:2000] = 0  # a third of all vectors crowd one cell or two
+    vectors = centres[near] + rng.normal(size=(6000, 8)) * 0.3
+    monkeypatch.setattr(multi_index, "QUERY_BLOCK", 50)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = multi_index.nearest_neighbours(table, F.col("vec_id") % 10 == 0, reach=0.3).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, 6000, 10):
+        scores = unit @ unit[q]
+        scores[q] = -2
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(-scores)[:5].tolist()))
+    assert len(found) == 3000 and hits >= 0.9 * 3000
+
+
+def test_blocks_hold_whole_cells_or_parts_of_crowded_ones():
+    sizes = np.array([3, 4, 5, 0, 25, 1, 9, 2])
+    first, many = multi_index.cell_blocks(sizes, 10)
+    assert many.tolist() == [1, 1, 1, 1, 3, 1, 1, 1]
+    held = Counter()
+    for cell, size in enumerate(sizes.tolist()):
+        for block in range(first[cell], first[cell] + many[cell]):
+            held[block] += size / many[cell]
+    assert max(held.values()) <= 10 and sum(held.values()) == pytest.approx(sizes.sum())
+
+
 def test_few_vectors_have_all_neighbours(spark):
     rng = np.random.default_rng(4)
     for n in (3, 6, 7):
