@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadflow.llm.spans import text_digest
 from leadflow.session import stored
 from leadflow.sources.tables import read_table
 
@@ -84,9 +85,9 @@ def leaf_budgets(leaves: DataFrame, total: float, levels: Sequence[str] = LEVELS
     return budgets
 
 
-def _order(seed: int, epoch: Column, doc_id: Column) -> Column:
+def _order(seed: int, epoch: Column) -> Column:
     """A document's place, from 0 to 1, in the random order of an epoch."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, doc_id), 11) / F.lit(float(2**53))
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, "doc_id", "digest"), 11) / F.lit(float(2**53))
 
 
 def leaf_cuts(
@@ -99,7 +100,7 @@ def leaf_cuts(
 ) -> DataFrame:
     """Where each leaf's selection ends: (node, epochs, place, last).
 
-    ``sizes`` has doc_id, tokens and the levels. A leaf gives ``epochs`` whole
+    ``sizes`` has doc_id, digest (of the text), tokens and the levels. A leaf gives ``epochs`` whole
     passes and, of the next one, the documents up to (place, last).
 
     ``weights`` (the levels, weight) sets the target weights; leaves that it
@@ -129,21 +130,21 @@ def leaf_cuts(
         ),
         "leaf-plans",
     )
-    docs = sizes.select("doc_id", "tokens", _path(levels).alias("node")).join(plans, "node")
-    docs = docs.withColumn("place", _order(seed, F.col("epochs"), F.col("doc_id")))
+    docs = sizes.select("doc_id", "digest", "tokens", _path(levels).alias("node")).join(plans, "node")
+    docs = docs.withColumn("place", _order(seed, F.col("epochs")))
     docs = docs.withColumn("slot", F.floor(F.col("place") * F.col("slots")))
     earlier = Window.partitionBy("node").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = docs.groupBy("node", "slot").agg(F.sum("tokens").alias("in_slot"), F.first("rest").alias("rest"))
     slots = slots.withColumn("before", F.coalesce(F.sum("in_slot").over(earlier), F.lit(0)))
     cut_slots = slots.where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("in_slot") > F.col("rest")))
     cut_slots = stored(cut_slots.select("node", "slot", "before"), "cut-slots")
-    so_far = F.sum("tokens").over(Window.partitionBy("node").orderBy("place", "doc_id"))
+    so_far = F.sum("tokens").over(Window.partitionBy("node").orderBy("place", "digest"))
     last = (
         docs.join(cut_slots, ["node", "slot"])
         .withColumn("so_far", F.col("before") + so_far)
         .where(F.col("so_far") - F.col("tokens") / 2 <= F.col("rest"))
         .groupBy("node")
-        .agg(F.max(F.struct("place", "doc_id")).alias("end"))
+        .agg(F.max(F.struct("place", "digest")).alias("end"))
     )
     # Without a cut slot, the whole of the next pass fits (an empty leaf).
     # Without a document in it, the selection ends where the slot begins.
@@ -155,7 +156,7 @@ def leaf_cuts(
             "node",
             "epochs",
             F.coalesce("end.place", "start", F.lit(1.0)).alias("place"),
-            F.col("end.doc_id").alias("last"),
+            F.col("end.digest").alias("last"),
         ),
         "cuts",
     )
@@ -164,16 +165,14 @@ def leaf_cuts(
 def with_passes(docs: DataFrame, cuts: DataFrame, seed: int, levels: Sequence[str] = LEVELS) -> DataFrame:
     """``docs`` with how many times each is in the mix, as ``passes``; those not in it go."""
     rows = docs.withColumn("node", _path(levels)).join(cuts, "node")
-    place = _order(seed, F.col("epochs"), F.col("doc_id"))
-    in_prefix = (place < F.col("place")) | (
-        (place == F.col("place")) & F.coalesce(F.col("doc_id") <= F.col("last"), F.col("doc_id").isNull())
-    )
+    place = _order(seed, F.col("epochs"))
+    in_prefix = (place < F.col("place")) | ((place == F.col("place")) & (F.col("digest") <= F.col("last")))
     rows = rows.withColumn("passes", F.col("epochs") + F.coalesce(in_prefix, F.lit(False)).cast("int"))
     return rows.where(F.col("passes") > 0).drop("node", "epochs", "place", "last")
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    sized = docs.select("doc_id", "lang", "source", word_count(docs["text"]).alias("tokens"))
+    sized = docs.select("doc_id", text_digest(docs["text"]).alias("digest"), "lang", "source", word_count(docs["text"]).alias("tokens"))
     return sized.withColumn("domain", length_domain(F.col("tokens")))
 
 
@@ -189,7 +188,7 @@ def training_mix(
 
     Returns doc_id, domain, lang, source, tokens (words) and passes. The mix
     has ``share`` times the corpus's tokens; no document is taken more than
-    ``max_epochs`` times. Rows that share a doc_id are taken or left together;
+    ``max_epochs`` times. Rows with equal doc_id and text are taken or left together;
     null levels make a branch of their own. ``weights`` (domain, lang, source,
     weight) sets the target weights, as in ``leaf_cuts``.
     """
@@ -205,6 +204,13 @@ def mixed_documents(docs: DataFrame, share: float, seed: int = 1, weights: DataF
     ``weights`` (domain, lang, source, weight) sets the target weights, as in ``leaf_cuts``.
     """
     cuts = leaf_cuts(stored(_sizes(docs), "sizes"), share, 1, seed, weights=weights)
-    own = docs.select(F.struct("*").alias("row"), "doc_id", "lang", "source", word_count(docs["text"]).alias("tokens"))
+    own = docs.select(
+        F.struct("*").alias("row"),
+        "doc_id",
+        text_digest(docs["text"]).alias("digest"),
+        "lang",
+        "source",
+        word_count(docs["text"]).alias("tokens"),
+    )
     own = own.withColumn("domain", length_domain(F.col("tokens")))
     return with_passes(own, cuts, seed).select("row.*")

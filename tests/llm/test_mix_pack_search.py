@@ -32,6 +32,7 @@ def test_prefixes_meet_budgets(spark, documents, monkeypatch):
     rng = random.Random(1)
     sizes = [(i, rng.randint(1, 50), "d", "en", "hot" if i % 3 else "cold") for i in range(1500)]
     table = spark.createDataFrame(sizes, "doc_id long, tokens long, domain string, lang string, source string")
+    table = table.withColumn("digest", F.lit(0).cast("long"))
     total = sum(s[1] for s in sizes)
     for share, epochs in ((0.5, 1), (1.0, 1), (1.7, 3)):
         rows = mixing.with_passes(table, mixing.leaf_cuts(table, share, epochs, 1), 1).collect()
@@ -51,6 +52,12 @@ def test_mix_meets_given_weights(spark, documents):
     assert abs(taken["a"] - 81) <= 1 and abs(taken["b"] - 27) <= 1
 
 
+def test_documents_without_ids_meet_the_budget(documents):
+    rng = random.Random(7)
+    docs = documents([(None if i % 3 else 5, words(rng, 20), "en", "a") for i in range(600)])
+    assert abs(mixing.mixed_documents(docs, 0.5).count() - 300) <= 1
+
+
 def test_best_fit_is_gapless_and_tight():
     rng = random.Random(2)
     for counts in ({1: 5}, {1024: 3, 1: 2000}, {600: 7, 424: 9, 100: 50}, Counter(rng.randint(1, 1024) for _ in range(3000))):
