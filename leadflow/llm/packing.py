@@ -1,32 +1,27 @@
 """Best-fit packing of tokenised documents into sequences of fixed length.
 
 Documents longer than a sequence are cut into full sequences after a shorter
-first piece; all other pieces are packed, largest first, each into the fullest
-sequence that still has room.
-
-The packing works in bulk. Lengths are whole numbers up to the sequence
-length, so pieces are range-sorted by counting: tasks number their pieces of
-each length, and sums over the tasks turn these into ranks. For each length,
-a sweep goes through the gaps from the smallest that fits upwards and gives
-the k-th free piece to the k-th gap; gaps are updated and the next length
-follows. Pieces of one length are interchangeable, so the sweep only handles
-ranges of ranks. There are a few thousand of these however many documents
-there are, and every piece then looks its range up.
+first piece; all other pieces go where they leave the least room.
+
+The packing works in bulk, in rounds. Waiting pieces and the gaps of open
+sequences are range-sorted by size together. A sweep over the sorted ranges
+then gives each gap, from the smallest upwards, the largest waiting piece that
+fits and that no smaller gap has taken. The gaps shrink by what they took, and
+the next round follows until no piece waits.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.session import stored
@@ -122,66 +117,109 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def best_fit(counts: dict[int, int], sequence_length: int = SEQUENCE_LENGTH) -> list[tuple[int, ...]]:
-    """Ranges (length, first, end, each, sequence, offset) that pack ``counts[length]`` pieces of each length.
+def _heights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows (size, gap, id) with their task and the level at which each enters or leaves.
+
+    Pieces raise the level by one and gaps lower it; a task starts at zero.
+    """
+    task, level = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        gap = batch.column(1).to_numpy(zero_copy_only=False)
+        after = level + np.cumsum(np.where(gap, -1, 1))
+        if len(after):
+            level = int(after[-1])
+        tasks = pa.array(np.full(len(after), task, "int64"))
+        columns = [*batch.columns, tasks, pa.array(after + gap)]
+        yield pa.RecordBatch.from_arrays(columns, names=["size", "gap", "id", "task", "level"])
+
+
+def sweep(waiting: DataFrame) -> DataFrame:
+    """One round over ``waiting`` (size int, gap boolean, id long): what is left, with the piece each gap takes.
+
+    Going up in size, a piece opens a bracket and a gap closes the last open
+    one, so each gap gets the largest free piece that fits. Brackets that
+    belong together are neighbours on their level. All levels are matched at
+    once, and none has more than two rows for each size.
+    Returns gaps with piece and piece_size (null if nothing fits) and the
+    pieces that found no gap.
+    """
+    ranges = waiting.repartitionByRange("size", "gap", "id").sortWithinPartitions("size", "gap", "id")
+    heights = stored(ranges.mapInArrow(_heights, "size int, gap boolean, id long, task long, level long"), "heights")
+    # One row for each task, so this window and the broadcast stay small.
+    below = heights.groupBy("task").agg(F.sum(F.when(F.col("gap"), -1).otherwise(1)).alias("rise"))
+    earlier = "coalesce(sum(rise) OVER (ORDER BY task ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    below = below.select("task", F.expr(earlier).alias("base"))
+    level = Window.partitionBy("level").orderBy("size", "gap", "id")
+    levels = heights.join(F.broadcast(below), "task").withColumn("level", F.col("level") + F.col("base"))
+    matched = levels.select(
+        "size",
+        "gap",
+        "id",
+        F.when(F.col("gap"), F.lag("id").over(level)).alias("piece"),
+        F.when(F.col("gap"), F.lag("size").over(level)).alias("piece_size"),
+        F.lead("id").over(level).isNotNull().alias("followed"),
+    )
+    return stored(matched.where(F.col("gap") | ~F.col("followed")).drop("followed"), "sweep")
+
+
+def best_fit(items: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The place of each of ``items`` (id long, size int): id, sequence_id, at.
 
-    The pieces of a length with ranks from first to before end go into
-    successive sequences from ``sequence`` on, ``each`` into one sequence, at
-    ``offset`` and after.
+    Items over half a sequence cannot share one, so each opens its own. The
+    others wait for the sweeps. Before each, as many empty sequences are opened
+    as the waiting tokens need beyond the gaps that can take any of them.
     """
-    gaps: dict[int, list[tuple[int, int]]] = defaultdict(list)  # gap: (first sequence, how many)
-    ranges, opened = [], 0
-    for length in sorted(counts, reverse=True):
-        rank, end = 0, counts[length]
-        fitting = [gap for gap in gaps if gap >= length]
-        heapq.heapify(fitting)
-        while rank < end and fitting:
-            gap = fitting[0]
-            if not gaps[gap]:
-                heapq.heappop(fitting)
-                del gaps[gap]
-                continue
-            first, many = gaps[gap].pop()
-            each = min(gap // length, end - rank)
-            used = min(many, (end - rank) // each)
-            ranges.append((length, rank, rank + used * each, each, first, sequence_length - gap))
-            rank += used * each
-            if used < many:
-                gaps[gap].append((first + used, many - used))
-            if rest := gap - each * length:
-                gaps[rest].append((first, used))
-                if rest >= length:
-                    heapq.heappush(fitting, rest)
-        while rank < end:
-            each = min(sequence_length // length, end - rank)
-            used = (end - rank) // each
-            ranges.append((length, rank, rank + used * each, each, opened, 0))
-            if rest := sequence_length - each * length:
-                gaps[rest].append((opened, used))
-            rank += used * each
-            opened += used
-    return ranges
+    spark = items.sparkSession
+    large = F.col("size") > sequence_length // 2
+    places = items.where(large).select("id", F.col("id").alias("sequence_id"), F.lit(0).alias("at"))
+    left = F.when(large, sequence_length - F.col("size")).otherwise(F.col("size"))
+    waiting = items.select(left.cast("int").alias("size"), large.alias("gap"), "id").where("size > 0")
+    opened = 0
+    while True:
+        least, tokens = waiting.where("NOT gap").agg(F.min("size"), F.sum("size")).first()
+        if least is None:
+            return places
+        waiting = waiting.where(~F.col("gap") | (F.col("size") >= least))
+        room = waiting.where("gap").agg(F.sum("size")).first()[0] or 0
+        if tokens > room:
+            short = -(-(tokens - room) // sequence_length)
+            # Sequences opened empty count down from -1; no item has such an id.
+            empty = spark.range(-opened - short, -opened)
+            waiting = waiting.union(empty.select(F.lit(sequence_length), F.lit(True), "id"))
+            opened += short
+        swept = sweep(waiting)
+        taken = swept.where("piece IS NOT NULL")
+        places = places.union(taken.select("piece", "id", sequence_length - F.col("size")))
+        rest = (F.col("size") - F.coalesce("piece_size", F.lit(0))).alias("size")
+        waiting = swept.select(rest, "gap", "id").where("size > 0")
 
 
 def packed(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """``pieces`` (length, task, nth and any others) with the place of each: sequence_id and offset."""
-    spark = pieces.sparkSession
+    """``pieces`` (length, task, nth and any others) with the place of each: sequence_id and offset.
+
+    Pieces of up to a sixteenth of a sequence are joined with others of their
+    length before they are placed, in bundles of 1, 2, 4 and so on up to half a
+    sequence; otherwise a gap would need a round for each of them.
+    """
     earlier = "coalesce(sum(n) OVER (PARTITION BY length ORDER BY task ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    by_task = stored(by_task.withColumn("earlier", F.expr(earlier)), "ranks")
-    # At most one row for each length.
-    counts = {row.length: row.n for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    schema = "length long, first long, end long, each long, sequence long, at long"
-    ranges = spark.createDataFrame(best_fit(counts, sequence_length), schema)
-    ranked = pieces.join(by_task.drop("n"), ["length", "task"]).withColumn("rank", F.col("earlier") + F.col("nth"))
-    own = (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))
-    # The ranges' number depends on the sequence length alone.
-    placed = ranked.join(F.broadcast(ranges.withColumnRenamed("length", "_length")), own & (F.col("length") == F.col("_length")))
-    nth = F.col("rank") - F.col("first")
-    return placed.select(
-        *[c for c in pieces.columns if c not in ("task", "nth")],
-        (F.col("sequence") + F.floor(nth / F.col("each"))).cast("long").alias("sequence_id"),
-        (F.col("at") + nth % F.col("each") * F.col("length")).cast("long").alias("offset"),
+    by_task = by_task.select("length", "task", F.expr(earlier).alias("earlier"))
+    short = f"length <= {sequence_length // 16}"
+    ranked = (
+        pieces.join(by_task, ["length", "task"])
+        .withColumn("rank", F.col("earlier") + F.col("nth"))
+        # Bundles of 2^k, ..., 2, 1 pieces follow each other; a cycle has one of each.
+        .withColumn("cycle", F.expr(f"if({short}, shiftleft(1L, length(bin({sequence_length // 2} div length))) - 1, 1L)"))
+        .withColumn("bundle", F.expr("shiftleft(1L, length(bin(cycle - rank % cycle)) - 1)"))
+        .withColumn("first", F.expr("rank - rank % cycle + cycle + 1 - 2 * bundle"))
+        .withColumn("item", F.col("first") * (sequence_length + 1) + F.col("length"))
+    )
+    others = [c for c in pieces.columns if c not in ("task", "nth")]
+    ranked = stored(ranked.select(*others, "item", ((F.col("rank") - F.col("first")) * F.col("length")).alias("within")), "ranked")
+    items = ranked.groupBy(F.col("item").alias("id")).agg(F.sum("length").cast("int").alias("size"))
+    places = best_fit(stored(items, "items"), sequence_length)
+    return ranked.join(places.withColumnRenamed("id", "item"), "item").select(
+        *others, "sequence_id", (F.col("at") + F.col("within")).cast("long").alias("offset")
     )
 
 

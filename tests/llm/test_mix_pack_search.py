@@ -58,13 +58,13 @@ def test_documents_without_ids_meet_the_budget(documents):
     assert abs(mixing.mixed_documents(docs, 0.5).count() - 300) <= 1
 
 
-def test_best_fit_is_gapless_and_tight():
+def test_packing_is_gapless_and_tight(spark):
     rng = random.Random(2)
     for counts in ({1: 5}, {1024: 3, 1: 2000}, {600: 7, 424: 9, 100: 50}, Counter(rng.randint(1, 1024) for _ in range(3000))):
+        rows = [(length, k % 3, k // 3) for length, n in counts.items() for k in range(n)]
         filled = defaultdict(list)
-        for length, first, end, each, sequence, at in packing.best_fit(dict(counts)):
-            for k in range(end - first):
-                filled[sequence + k // each].append((at + k % each * length, length))
+        for r in packing.packed(spark.createDataFrame(rows, "length long, task long, nth long")).collect():
+            filled[r.sequence_id].append((r.offset, r.length))
         assert Counter(n for parts in filled.values() for _, n in parts) == Counter(counts)
         for parts in filled.values():
             at = 0
@@ -75,6 +75,24 @@ def test_best_fit_is_gapless_and_tight():
         assert len(filled) <= max(math.ceil(sum(k * n for k, n in counts.items()) / 1024 * 1.02) + 1, sum(n for k, n in counts.items() if k > 512))
 
 
+def test_each_gap_takes_the_largest_free_piece_that_fits(spark):
+    rng = random.Random(7)
+    pieces = [(rng.choice([5, 5, 90, rng.randint(1, 500)]), False, i) for i in range(400)]
+    gaps = [(rng.choice([4, 90, rng.randint(1, 700)]), True, i) for i in range(300)]
+    free, expected = sorted(size for size, _, _ in pieces), Counter()
+    for size in sorted(size for size, _, _ in gaps):
+        fitting = [p for p in free if p <= size]
+        expected[size, fitting[-1] if fitting else None] += 1
+        if fitting:
+            free.remove(fitting[-1])
+    table = spark.createDataFrame(pieces + gaps, "size int, gap boolean, id long")
+    left = packing.sweep(table).collect()
+    assert Counter((r.size, r.piece_size) for r in left if r.gap) == expected
+    assert sorted(r.size for r in left if not r.gap) == free
+    taken = [r.piece for r in left if r.piece is not None]
+    assert len(set(taken)) == len(taken) and {r.id for r in left if not r.gap}.isdisjoint(taken)
+
+
 def test_pieces_round_trip(documents):
     docs = documents(odd_rows() + [(20, "<|endoftext|> naïve 日本 \r\n\n  x’s it's"), (21, "a" * 3000)])
     pieces = packing.tokenized_pieces(docs, TOKENIZER).toPandas()
