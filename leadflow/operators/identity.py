@@ -51,3 +51,24 @@ def identity_clusters(contacts: DataFrame, e: DataFrame) -> DataFrame:
         .select("node", "cluster", "size")
         .unionByName(alone.select("node", F.col("node").alias("cluster"), F.lit(1).cast("long").alias("size")))
     )
+
+
+def merged_into(clusters: DataFrame) -> DataFrame:
+    """(vid, survivor) for every CRM contact in ``clusters``: the least vid of a person survives."""
+    contacts = clusters.where(F.col("node").startswith("vid:"))
+    contacts = contacts.select("cluster", F.expr("substring(node, 5)").cast("long").alias("vid"))
+    least = contacts.groupBy("cluster").agg(F.min("vid").alias("survivor"))
+    return contacts.join(least, "cluster").select("vid", "survivor")
+
+
+def merge_properties(properties: DataFrame, merges: DataFrame) -> DataFrame:
+    """One record per person from ``properties`` (vid, property, value): vid, property, value, source_vid.
+
+    A property comes from the person's least vid that has a value for it.
+    ``hs_object_id`` is a contact's own number and is left out.
+    """
+    filled = properties.where("value != '' AND property != 'hs_object_id'").join(merges, "vid")
+    best = filled.groupBy("survivor", "property").agg(F.min(F.struct("vid", "value")).alias("best"))
+    return best.select(
+        F.col("survivor").alias("vid"), "property", F.col("best.value").alias("value"), F.col("best.vid").alias("source_vid")
+    )

@@ -110,6 +110,22 @@ def identity_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_crm_contacts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """CRM contacts that are one person merged into one record each, with every property any of them holds.
+
+    Writes the merge list (vid, merged_into) and the merged snapshot to new
+    folders under ``location``, or to the work folder, and returns the snapshot.
+    """
+    from leadflow.operators.identity import merge_properties, merged_into
+
+    out = location or new_work_dir(spark, "merged-contacts")
+    merges = stored(merged_into(contact_identity_clusters(spark, data_dir)), "merges")
+    merged_away = merges.where("vid != survivor").withColumnRenamed("survivor", "merged_into")
+    merged_away.write.parquet(f"{out}/merges")
+    merge_properties(crm_property_long(spark, data_dir), merges).write.parquet(f"{out}/snapshot")
+    return spark.read.parquet(f"{out}/snapshot")
+
+
 def crm_title_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM contacts whose latest scraped headline differs from their job title.
 

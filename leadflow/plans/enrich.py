@@ -197,3 +197,17 @@ def crm_patch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_update_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update outbox: (record_key = vid as text, payload) without null values."""
     return en.update_records_json(enrich_updates(spark, data_dir))
+
+
+def contact_employers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The company that stored contacts work for, found by its name in their headline.
+
+    Writes the stored contacts, with missing company ids filled in where a
+    company was found, to ``location`` or to a fresh folder.
+    """
+    from leadflow.operators import employers
+
+    contacts = read_table(spark, data_dir, "wh_contacts")
+    found = stored(employers.find_employers(contacts, read_table(spark, data_dir, "wh_companies")), "employers")
+    employers.fill_company_ids(contacts, found).write.parquet(location or new_work_dir(spark, "contacts-with-companies"))
+    return found

@@ -140,7 +140,21 @@ FROM latest o JOIN people p ON p.domain = o.domain
 LEFT JOIN e ON e.profileLink = p.link AND p.link <> '' AND e.postUrl IS NOT NULL
 WHERE o.organization_found GROUP BY o.domain"""
 
+CONTACT_EMPLOYERS = r"""WITH names AS (
+  SELECT regexp_replace(trim(regexp_replace(lower(companyName), '[^\p{L}\p{N}]+', ' ', 'g')),
+    '( (inc|llc|ltd|gmbh|co))+$', '') AS employer, companyId
+  FROM wh_companies
+),
+found AS (
+  SELECT profileLink, employer, names.companyId FROM wh_contacts JOIN names
+    ON contains(' ' || regexp_replace(lower(occupation), '[^\p{L}\p{N}]+', ' ', 'g') || ' ', ' ' || employer || ' ')
+  WHERE profileLink IS NOT NULL AND employer <> ''
+)
+SELECT profileLink, employer, min(companyId) AS companyId FROM found GROUP BY profileLink, employer
+QUALIFY row_number() OVER (PARTITION BY profileLink ORDER BY length(employer) DESC, employer) = 1"""
+
 SQL = {
+    "contact_employers": CONTACT_EMPLOYERS,
     "account_engagement": ACCOUNT_ENGAGEMENT,
     "org_response_parse": ORG_RESPONSE_PARSE,
     "latest_org_per_domain": LATEST_ORG_PER_DOMAIN,

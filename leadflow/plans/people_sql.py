@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from leadflow.plans.crm_sql import SNAPSHOT_CTE
+from leadflow.plans.crm_sql import CRM_PROPERTY_LONG, SNAPSHOT_CTE
 from leadflow.plans.ingest_sql import E_CTE, py_strip_sql
 
 CONTACT_HEADLINE_HISTORY = f"""WITH {E_CTE},
@@ -76,7 +76,19 @@ h AS (
 SELECT vid, old_title, occupation AS new_title, exported_at AS seen_at
 FROM c JOIN h ON url = profileLink WHERE url <> '' AND old_title IS DISTINCT FROM occupation"""
 
+MERGE_CRM_CONTACTS = f"""WITH nodes AS ({CONTACT_IDENTITY_CLUSTERS}),
+people AS (
+  SELECT CAST(node[5:] AS BIGINT) AS source_vid, min(CAST(node[5:] AS BIGINT)) OVER (PARTITION BY cluster) AS survivor
+  FROM nodes WHERE node LIKE 'vid:%'
+),
+properties AS ({CRM_PROPERTY_LONG})
+SELECT survivor AS vid, property, value, source_vid
+FROM properties JOIN people ON vid = source_vid
+WHERE value <> '' AND property <> 'hs_object_id'
+QUALIFY row_number() OVER (PARTITION BY survivor, property ORDER BY source_vid) = 1"""
+
 SQL = {
+    "merge_crm_contacts": MERGE_CRM_CONTACTS,
     "identity_cluster_summary": IDENTITY_CLUSTER_SUMMARY,
     "crm_title_updates": CRM_TITLE_UPDATES,
     "contact_headline_history": CONTACT_HEADLINE_HISTORY,

@@ -117,6 +117,15 @@ DELIVERY_LOG = T.StructType(
     ]
 )
 
+STAGE_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("vid", T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("stage", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "engagements": ENGAGEMENTS,
     "post_links": POST_LINKS,
@@ -124,6 +133,7 @@ TABLE_SCHEMAS = {
     "wh_companies": COMPANIES,
     "wh_posts": POSTS,
     "crm_pages": CRM_PAGES,
+    "crm_stage_changes": STAGE_CHANGES,
     "org_responses": ORG_RESPONSES,
     "delivery_log": DELIVERY_LOG,
 }

@@ -23,14 +23,16 @@ from leadflow.plans import (
     leads,
     leads_sql,
     people_sql,
+    stages,
+    stages_sql,
 )
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
-PLANS = (ingest, crm, leads, enrich, engagement, delivery, erasure)
+PLANS = (ingest, crm, leads, enrich, engagement, delivery, erasure, stages)
 CASES = [
     (name, sql)
-    for module in (ingest_sql, crm_sql, leads_sql, enrich_sql, engagement_sql, delivery_sql, people_sql, erasure_sql)
+    for module in (ingest_sql, crm_sql, leads_sql, enrich_sql, engagement_sql, delivery_sql, people_sql, erasure_sql, stages_sql)
     for name, sql in module.SQL.items()
 ]
 
