@@ -16,8 +16,13 @@ def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.stage_transitions(read_table(spark, data_dir, "crm_stage_changes"))
 
 
+def linked_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(vid, link) for CRM contacts with a profile link."""
+    contacts = snapshot(spark, data_dir).select("vid", py_strip(crm.prop("hs_linkedin_url")).alias("link"))
+    return contacts.where("link != ''")
+
+
 def qualified_post_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which posts bring qualified leads, counted over the contacts who reacted before they qualified."""
-    contacts = snapshot(spark, data_dir).select("vid", py_strip(crm.prop("hs_linkedin_url")).alias("link"))
     log = read_table(spark, data_dir, "crm_stage_changes")
-    return stages.post_credit(contacts.where("link != ''"), log, read_engagements(spark, data_dir))
+    return stages.post_credit(linked_contacts(spark, data_dir), log, read_engagements(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leadflow.plans.ingest import ingest
 from leadflow.schemas import ENGAGEMENTS
 from leadflow.sources.warehouse import Warehouse
-from leadflow.streaming import daily, reactions
+from leadflow.streaming import alerts, daily, reactions
 from leadflow.streaming import ingest as stream_ingest
 from leadflow.streaming.claims import HELD, owner_after
 from tests.builders import GOLDEN_LINKS, engagement_rows, engagements_df, post_links_df
@@ -117,6 +117,22 @@ def test_reactions_stream_restart(spark, scratch):
                    ("p/b", "u1", 3, 3, "Like"), ("p/b", "u2", 2, 2, "Like"), ("p/c", "u9", 3, 1, None)]
 
 
+def test_alerts_stream_restart(spark, scratch):
+    table = alerts.alerts_table(spark, f"{scratch}/table")
+    contacts = spark.createDataFrame([(1, "p/a"), (2, "p/a"), (3, "p/b"), (4, "p/c")], "vid long, link string")
+    # Made-up stage log: 2 was new again by then, 3 was approached between its two reactions, 4 afterwards.
+    log = [(1, 1, -9, "New"), (2, 1, -5, "Contacted"), (3, 1, -3, None), (4, 2, -5, "Replied"), (5, 2, -5, "New"), (6, 3, -8, "Contacted"), (7, 4, 1, "Replied")]
+    log = [(change, vid, T0 + days * DAY, stage) for change, vid, days, stage in log]
+    log = spark.createDataFrame(log, "change_id long, vid long, changed_at timestamp, stage string")
+    land(spark, f"{scratch}/landing", 1)
+    for landed in (2, 3, None):
+        alerts.start_alerts_stream(spark, f"{scratch}/landing/*", contacts, log, table, f"{scratch}/ck", 2)
+        if landed:
+            land(spark, f"{scratch}/landing", landed)
+    got = sorted((r.vid, r.postUrl, r.export_id, r.stage) for r in table.read("alerts").collect())
+    assert got == [(1, "u1", 1, "Contacted"), (3, "u1", 3, "Contacted")]
+
+
 class CrashingWarehouse(Warehouse):
     """Fails the first write to one table, as a lost driver would between tables."""
 
