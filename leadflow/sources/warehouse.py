@@ -17,7 +17,7 @@ from __future__ import annotations
 import time
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,11 @@ def export_load_id(export_id: int) -> str:
     return f"x{int(export_id):015d}"
 
 
+def export_load() -> Column:
+    """The load id of each row's export, as ``export_load_id`` gives it."""
+    return F.concat(F.lit("x"), F.lpad(F.col("export_id").cast("string"), 15, "0"))
+
+
 class Warehouse:
     """The contacts, companies and posts tables under one root folder.
 
@@ -118,10 +123,10 @@ class Warehouse:
         """Write ``df``, whose ``load`` column names the load of each row, as the loads ``load_ids``.
 
         Each replaces the partition of an earlier run of that load, also if no
-        row of it is left.
+        row of it is left. A load's rows lie in one file, or several if there are many.
         """
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self._schema(name).fields]
-        rows = df.select(*columns, LOAD_COLUMN).repartition(LOAD_COLUMN, F.rand(1) * 8)
+        rows = df.select(*columns, LOAD_COLUMN).hint("rebalance", LOAD_COLUMN)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN)
         before = set(self.loads(name)) & set(load_ids)
         writer.parquet(self.path(name))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +17,16 @@ def export_stream(spark: SparkSession, landing_glob: str) -> DataFrame:
     return spark.readStream.schema(ENGAGEMENTS).parquet(landing_glob)
 
 
-def landed_exports(batch: DataFrame, landing_glob: str) -> Iterator[tuple[int, DataFrame]]:
-    """Each export that ``batch`` has lines of, in rising order, with all of its landed lines.
+def landed_exports(batch: DataFrame, landing_glob: str) -> tuple[list[int], DataFrame]:
+    """The exports that ``batch`` has lines of, and all of their landed lines.
 
     An export may land in several files, at different times. Its lines are
     read from the landing folder, so that a later file adds to the earlier
     ones instead of taking their place.
     """
     landed = batch.sparkSession.read.schema(ENGAGEMENTS).parquet(landing_glob)
-    for export_id in sorted(r.export_id for r in batch.select("export_id").distinct().collect()):
-        yield export_id, landed.where(F.col("export_id") == export_id)
+    export_ids = sorted(r.export_id for r in batch.select("export_id").distinct().collect())
+    return export_ids, landed.where(F.col("export_id").isin(export_ids))
 
 
 def run_until_caught_up(writer, checkpoint: str, state_partitions: int | None = None):

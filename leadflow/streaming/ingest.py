@@ -16,7 +16,7 @@ from leadflow.plans.ingest import ENTITY_BUILD, ENTITY_KEYS
 from leadflow.schemas import ENGAGEMENTS
 from leadflow.session import stored
 from leadflow.sources.engagements import apply_null_tokens
-from leadflow.sources.warehouse import LOAD_COLUMN, Warehouse, export_load_id
+from leadflow.sources.warehouse import LOAD_COLUMN, Warehouse, export_load, export_load_id
 from leadflow.streaming import claims
 from leadflow.streaming.exports import run_until_caught_up
 
@@ -51,8 +51,7 @@ def build_batch(batch: DataFrame, turn: int, post_links: DataFrame, warehouse: W
     export_ids = [r.export_id for r in touched.collect()]
     paths = [r.file for r in files.join(touched, "export_id").select("file").distinct().collect()]
     lines = spark.read.schema(ENGAGEMENTS).parquet(*paths).where(F.col("export_id").isin(export_ids))
-    load = F.concat(F.lit("x"), F.lpad(F.col("export_id").cast("string"), 15, "0"))
-    joined = stored(ent.join_post_lookup(apply_null_tokens(lines), post_links).withColumn(LOAD_COLUMN, load), "joined-lines")
+    joined = stored(ent.join_post_lookup(apply_null_tokens(lines), post_links).withColumn(LOAD_COLUMN, export_load()), "joined-lines")
     shown = []
     for name, build in ENTITY_BUILD.items():
         build(joined, by=[LOAD_COLUMN]).write.mode("overwrite").parquet(_turn(f"{work}/{name}", turn))

@@ -117,6 +117,38 @@ def test_reactions_stream_restart(spark, scratch):
                    ("p/b", "u1", 3, 3, "Like"), ("p/b", "u2", 2, 2, "Like"), ("p/c", "u9", 3, 1, None)]
 
 
+def test_reactions_of_many_exports_are_written_at_once(spark, scratch):
+    writes = []
+
+    class Recorded(Warehouse):
+        def append(self, name, df, load_id, count=True):
+            writes.append([load_id])
+            return super().append(name, df, load_id, count)
+
+        def append_loads(self, name, df, load_ids):
+            writes.append([*load_ids])
+            super().append_loads(name, df, load_ids)
+
+    for export_id in EXPORTS:
+        land(spark, f"{scratch}/landing", export_id)
+    table = Recorded(spark, f"{scratch}/table", {"reactions": reactions.REACTIONS})
+    reactions.start_reactions_stream(spark, f"{scratch}/landing/*", table, f"{scratch}/ck")
+    assert [len(loads) for loads in writes] == [len(EXPORTS)]
+    assert table.read("reactions").count() == 6
+
+
+def test_a_reaction_stays_with_the_export_that_emitted_it(spark, scratch):
+    table = reactions.reactions_table(spark, f"{scratch}/table")
+    land(spark, f"{scratch}/landing", 2)
+    reactions.start_reactions_stream(spark, f"{scratch}/landing/*", table, f"{scratch}/ck")
+    land(spark, f"{scratch}/landing", 1)
+    rows = engagement_rows([dict(profileLink="p/new", postUrl="u1")], export_id=2)
+    spark.createDataFrame(rows, ENGAGEMENTS).write.parquet(f"{scratch}/landing/more-of-2")
+    reactions.start_reactions_stream(spark, f"{scratch}/landing/*", table, f"{scratch}/ck")
+    got = sorted((r.profileLink, r.postUrl, r.export_id) for r in table.read("reactions").collect())
+    assert got == [("c/x", "u1", 1), ("c/y", "u2", 2), ("p/a", "u1", 2), ("p/b", "u2", 2), ("p/new", "u1", 2)]
+
+
 def test_alerts_stream_restart(spark, scratch):
     table = alerts.alerts_table(spark, f"{scratch}/table")
     contacts = spark.createDataFrame([(1, "p/a"), (2, "p/a"), (3, "p/b"), (4, "p/c")], "vid long, link string")

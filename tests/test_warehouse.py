@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from leadflow.plans.ingest import backfill_posts, compact_contacts, refresh_followers
+from leadflow.schemas import POSTS
 from leadflow.sources.warehouse import Warehouse
 from tests.builders import companies_df, contacts_df, post_links_df, posts_df
 
@@ -57,3 +58,11 @@ def test_replace_writes_a_new_version_and_skips_unfinished_ones(spark, scratch):
     wh.append("posts", posts_df(spark, [("u4", "LinkedIn", "4", "D")]), "b1")
     assert sorted(r.postUrl for r in wh.read("posts").collect()) == ["u3", "u4"]
     assert os.path.isdir(f"{scratch}/posts/version=0")
+
+
+def test_small_loads_are_one_file_each(spark, scratch):
+    wh = Warehouse(spark, scratch, {"posts": POSTS})
+    rows = spark.range(400).selectExpr("string(id) postUrl", "'x' platform", "'1' postId", "'n' postName", "concat('x', id % 5) load")
+    wh.append_loads("posts", rows.repartition(8), [f"x{i}" for i in range(5)])
+    assert len(wh.read("posts").inputFiles()) == 5
+    assert wh.read("posts").count() == 400
