@@ -6,13 +6,9 @@ is compared with its own lines' pairs only, however many came before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadflow.sources.engagements import apply_null_tokens
 from leadflow.sources.warehouse import Warehouse
@@ -27,21 +23,21 @@ ALERTS = T.StructType(
         T.StructField("stage", T.StringType()),
     ]
 )
-SIGHTING = "profileLink string, postUrl string, export_id long, row_no long, engaged_at timestamp"
-
-
-def _first_line(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    firsts = [frame.sort_values(["export_id", "row_no"]).head(1) for frame in frames]
-    if not state.exists:
-        state.update((True,))
-        yield pd.concat(firsts).sort_values(["export_id", "row_no"]).head(1)
 
 
 def new_sightings(lines: DataFrame) -> DataFrame:
-    """The first line of every person and post in the stream ``lines``, in source order within a micro-batch."""
-    lines = lines.where("profileLink IS NOT NULL AND postUrl IS NOT NULL")
-    pairs = lines.select("profileLink", "postUrl", "export_id", "row_no", "engaged_at").groupBy("profileLink", "postUrl")
-    return pairs.applyInPandasWithState(_first_line, SIGHTING, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    """The first line of every person and post in the stream ``lines``, in source order within a micro-batch.
+
+    A pair is new if all of its lines arrived in one micro-batch. ``lines`` has to
+    be written in update mode, which shows the pairs of the current one.
+    """
+    lines = lines.where("profileLink IS NOT NULL AND postUrl IS NOT NULL").withColumn("arrived", F.current_timestamp())
+    pairs = lines.groupBy("profileLink", "postUrl").agg(
+        F.min(F.struct("export_id", "row_no", "engaged_at")).alias("first"),
+        F.min("arrived").alias("first_arrived"),
+        F.max("arrived").alias("last_arrived"),
+    )
+    return pairs.where("first_arrived = last_arrived").select("profileLink", "postUrl", "first.*")
 
 
 def approached(sightings: DataFrame, contacts: DataFrame, log: DataFrame) -> DataFrame:
@@ -78,4 +74,5 @@ def start_alerts_stream(
         table.append("alerts", approached(sightings, contacts, log), f"b{batch_id:015d}")
 
     lines = apply_null_tokens(export_stream(spark, landing_glob))
-    return run_until_caught_up(new_sightings(lines).writeStream.foreachBatch(emit), checkpoint, state_partitions)
+    writer = new_sightings(lines).writeStream.outputMode("update").foreachBatch(emit)
+    return run_until_caught_up(writer, checkpoint, state_partitions)

@@ -149,6 +149,12 @@ def test_a_reaction_stays_with_the_export_that_emitted_it(spark, scratch):
     assert got == [("c/x", "u1", 1), ("c/y", "u2", 2), ("p/a", "u1", 2), ("p/b", "u2", 2), ("p/new", "u1", 2)]
 
 
+def test_seen_pairs_are_kept_without_python(spark, scratch):
+    land(spark, f"{scratch}/landing", 1)
+    lines = spark.readStream.schema(ENGAGEMENTS).parquet(f"{scratch}/landing/*")
+    assert "Pandas" not in alerts.new_sightings(lines)._jdf.queryExecution().analyzed().toString()
+
+
 def test_alerts_stream_restart(spark, scratch):
     table = alerts.alerts_table(spark, f"{scratch}/table")
     contacts = spark.createDataFrame([(1, "p/a"), (2, "p/a"), (3, "p/b"), (4, "p/c")], "vid long, link string")
