@@ -126,7 +126,9 @@ class Warehouse:
         row of it is left. A load's rows lie in one file, or several if there are many.
         """
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self._schema(name).fields]
-        rows = df.select(*columns, LOAD_COLUMN).hint("rebalance", LOAD_COLUMN)
+        rows, tasks = df.select(*columns, LOAD_COLUMN), self.spark.sparkContext.defaultParallelism
+        # Many small loads take their time for the files, not the rows, so all tasks get some.
+        rows = rows.repartition(tasks, LOAD_COLUMN) if len(load_ids) > tasks else rows.hint("rebalance", LOAD_COLUMN)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN)
         before = set(self.loads(name)) & set(load_ids)
         writer.parquet(self.path(name))

@@ -1,37 +1,28 @@
-"""Which load a key belongs to, kept as state of a stream.
+"""Which load a key belongs to.
 
-A key belongs to the first load that shows it. The stream's state holds the load
-of every key, so a new load looks up its own keys only, however many are stored.
-A load that is made again, because more of it has landed, keeps its keys and
-gives up those that it shows no longer.
+A key belongs to the first load that shows it. A load that is made again,
+because more of it has landed, keeps its keys and gives up those that it shows
+no longer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-#: A key as load ``load`` shows it (or no longer does) at turn ``turn``. At turn
-#: ``HELD`` the key is not new: that load holds it already.
-SHOWN = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("entity_key", T.StringType()),
-        T.StructField("load", T.StringType()),
-        T.StructField("turn", T.LongType()),
-        T.StructField("present", T.BooleanType()),
-    ]
-)
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from leadflow.sources.warehouse import LOAD_COLUMN
+
+#: The turn of a load that holds a key already and is not made again.
 HELD = -1
-CLAIMS = "table_name string, entity_key string, load string, turn long, owned boolean"
 
 
 def owner_after(owner: str | None, events: list[tuple[str, int, bool]]) -> str | None:
-    """The load that owns a key after ``events`` (load, turn, present), of which each load's last one counts."""
+    """The load that owns a key after ``events`` (load, turn, present), of which each load's last one counts.
+
+    This is the rule for a single key; ``owned_rows`` applies it to whole tables.
+    """
     last = {load: (turn, present) for load, turn, present in sorted(events, key=lambda event: event[1])}
     if owner in last and not last[owner][1]:
         owner = None
@@ -39,23 +30,24 @@ def owner_after(owner: str | None, events: list[tuple[str, int, bool]]) -> str |
     return min(held) if held else owner or min((load for load, (_, present) in last.items() if present), default=None)
 
 
-def _claim(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events = [event for frame in frames for event in zip(frame["load"], frame["turn"], frame["present"])]
-    before = state.get[0] if state.exists else None
-    owner = owner_after(before, events)
-    if owner is None:
-        if state.exists:
-            state.remove()
-    elif owner != before:
-        state.update((owner,))
-    turns = {load: turn for load, turn, _ in sorted(events, key=lambda event: event[1]) if turn != HELD}
-    if turns:
-        owned = [load == owner for load in turns]
-        rows = {"table_name": key[0], "entity_key": key[1], "load": [*turns], "turn": [*turns.values()], "owned": owned}
-        yield pd.DataFrame(rows)
-
-
-def key_claims(shown: DataFrame) -> DataFrame:
-    """For each key and load of the stream ``shown``, whether the load owns the key."""
-    keys = shown.groupBy("table_name", "entity_key")
-    return keys.applyInPandasWithState(_claim, CLAIMS, "owner string", "append", GroupStateTimeout.NoTimeout)
+def owned_rows(built: DataFrame, held: DataFrame, key: str, loads: Iterable[str]) -> DataFrame:
+    """The rows of ``built`` whose load owns their key; null is a key like any other.
+
+    ``loads`` are made again as ``built``; ``held`` has the key and load of every
+    row stored so far. Both have a column ``load``. Stored and built rows meet
+    in one shuffle by key, where a key has about as many rows as loads show it.
+    """
+    load, again = F.col(LOAD_COLUMN), F.col(LOAD_COLUMN).isin([*loads])
+    held = held.select(key, LOAD_COLUMN).distinct().withColumn("_built", F.lit(False))
+    rows = built.withColumn("_built", F.lit(True)).unionByName(held, allowMissingColumns=True)
+    of_key = Window.partitionBy(key)
+    rows = rows.withColumns(
+        {
+            "_taken": F.max(~F.col("_built") & ~again).over(of_key),
+            "_before": F.min(F.when(~F.col("_built"), load)).over(of_key),
+            "_first": F.min(F.when(F.col("_built"), load)).over(of_key),
+        }
+    ).where(~F.col("_taken"))
+    keeps = F.max(F.col("_built") & load.eqNullSafe(F.col("_before"))).over(of_key)
+    rows = rows.withColumn("_owner", F.when(keeps, F.col("_before")).otherwise(F.col("_first")))
+    return rows.where(F.col("_built") & (load == F.col("_owner"))).select(*built.columns)

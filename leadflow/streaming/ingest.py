@@ -1,9 +1,9 @@
 """Incremental ingest: each landed export is one load of the warehouse.
 
-Two streams share the work. The first builds the entities of every export that
-landed anew, from the files that hold its lines. The second keeps the load of
-every known key as state and appends the rows whose keys are new. So an
-export costs what its own lines cost, whatever else has landed or is stored.
+A micro-batch builds the entities of all exports that landed anew side by side,
+from the files that hold their lines, and compares them with the stored keys in
+one pass. The warehouse itself says which load has a key, so a batch that is run
+again gives the same rows.
 """
 
 from __future__ import annotations
@@ -12,115 +12,87 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import entities as ent
-from leadflow.plans.ingest import ENTITY_BUILD, ENTITY_KEYS
+from leadflow.plans.ingest import ENTITY_KEYS
 from leadflow.schemas import ENGAGEMENTS
 from leadflow.session import stored
 from leadflow.sources.engagements import apply_null_tokens
 from leadflow.sources.warehouse import LOAD_COLUMN, Warehouse, export_load, export_load_id
-from leadflow.streaming import claims
+from leadflow.streaming.claims import owned_rows
 from leadflow.streaming.exports import run_until_caught_up
 
 
+def landed_lines(batch: DataFrame, turn: int, files: str) -> tuple[list[int], DataFrame]:
+    """The exports that ``batch`` (export_id, file) has lines of, and all of their landed lines.
 
-def _turn(folder: str, turn: int) -> str:
-    return f"{folder}/turn={turn:012d}"
-
-
-def _shown(rows: DataFrame, name: str, turn: int, present: bool = True) -> DataFrame:
-    return rows.select(
-        F.lit(name).alias("table_name"),
-        F.col(ENTITY_KEYS[name]).alias("entity_key"),
-        LOAD_COLUMN,
-        F.lit(turn).cast("long").alias("turn"),
-        F.lit(present).alias("present"),
-    ).distinct()
-
-
-def build_batch(batch: DataFrame, turn: int, post_links: DataFrame, warehouse: Warehouse, work: str) -> None:
-    """Build the entities of every export that ``batch`` has lines of, and tell which keys they show.
-
-    An export may land in several files, at different times. ``files`` lists
-    where each one's lines are, so that it is built from all of them.
+    An export may land in several files, at different times. The folder ``files``
+    lists where each one's lines are, so that it is built from all of them.
+    """
+    spark, listed = batch.sparkSession, f"{files}/turn={turn:012d}"
+    batch.distinct().write.mode("overwrite").parquet(listed)
+    touched = spark.read.schema("export_id long, file string").parquet(listed).select("export_id").distinct()
+    export_ids = sorted(r.export_id for r in touched.collect())
+    known = spark.read.schema("export_id long, file string").parquet(files)
+    paths = [r.file for r in known.join(touched, "export_id").select("file").distinct().collect()]
+    if not paths:
+        return [], spark.createDataFrame([], ENGAGEMENTS)
+    return export_ids, spark.read.schema(ENGAGEMENTS).parquet(*paths).where(F.col("export_id").isin(export_ids))
+
+
+def deciding_lines(lines: DataFrame, held: DataFrame, loads: list[str]) -> DataFrame:
+    """The ``lines`` that can give a profile link its contact: those of the first export that shows it.
+
+    An export's first line of a link may become a company instead, and an export
+    that is loaded again keeps its links. Such links keep the lines of all exports.
     """
-    spark = batch.sparkSession
-    if batch.isEmpty():
+    seen = lines.select("profileLink", "export_id", F.col("companyUrl").isNotNull().alias("_open"))
+    again = held.where(F.col(LOAD_COLUMN).isin(loads)).select("profileLink", F.lit(True).alias("_open"))
+    firsts = seen.unionByName(again, allowMissingColumns=True).groupBy(F.col("profileLink").alias("_link"))
+    firsts = firsts.agg(F.min("export_id").alias("_first"), F.max("_open").alias("_open")).hint("shuffle_hash")
+    same = lines["profileLink"].eqNullSafe(firsts["_link"])
+    return lines.join(firsts, same & (firsts["_open"] | (lines["export_id"] == firsts["_first"])), "left_semi")
+
+
+def load_exports(batch: DataFrame, turn: int, post_links: DataFrame, warehouse: Warehouse, files: str) -> None:
+    """Load every export that ``batch`` has lines of, each as if after all lower ones."""
+    export_ids, lines = landed_lines(batch, turn, files)
+    if not export_ids:
         return
-    batch.select("export_id", "file").distinct().write.mode("overwrite").parquet(_turn(f"{work}/files", turn))
-    files = spark.read.schema("export_id long, file string").parquet(f"{work}/files")
-    touched = spark.read.parquet(_turn(f"{work}/files", turn)).select("export_id").distinct()
-    export_ids = [r.export_id for r in touched.collect()]
-    paths = [r.file for r in files.join(touched, "export_id").select("file").distinct().collect()]
-    lines = spark.read.schema(ENGAGEMENTS).parquet(*paths).where(F.col("export_id").isin(export_ids))
-    joined = stored(ent.join_post_lookup(apply_null_tokens(lines), post_links).withColumn(LOAD_COLUMN, export_load()), "joined-lines")
-    shown = []
-    for name, build in ENTITY_BUILD.items():
-        build(joined, by=[LOAD_COLUMN]).write.mode("overwrite").parquet(_turn(f"{work}/{name}", turn))
-        now = _shown(spark.read.parquet(_turn(f"{work}/{name}", turn)), name, turn)
-        before = warehouse.read_with_load(name).where(F.col(LOAD_COLUMN).isin([*map(export_load_id, export_ids)]))
-        before = _shown(before, name, turn, present=False)
-        same = (before["entity_key"].eqNullSafe(now["entity_key"])) & (before[LOAD_COLUMN] == now[LOAD_COLUMN])
-        shown += [now, before.join(now, same, "left_anti")]
-    every = shown[0]
-    for more in shown[1:]:
-        every = every.unionByName(more)
-    every.write.mode("overwrite").parquet(_turn(f"{work}/shown", turn))
-
-
-def tell_held_keys(warehouse: Warehouse, work: str) -> None:
-    """Tell the second stream the keys of loads that no stream wrote, each load once."""
-    for name in ENTITY_KEYS:
-        for load in warehouse.loads(name):
-            told = f"{work}/shown/{name}-{warehouse.current_version(name)}-{load}"
-            marker, fs = warehouse._fs(f"{told}/_SUCCESS")
-            if not load.startswith("x") and not fs.exists(marker):
-                rows = warehouse.read_with_load(name).where(F.col(LOAD_COLUMN) == load)
-                _shown(rows, name, claims.HELD).write.mode("overwrite").parquet(told)
-
-
-def append_claimed(claimed: DataFrame, warehouse: Warehouse, work: str) -> None:
-    """Write the rows whose keys their exports own as these exports' loads."""
-    spark = claimed.sparkSession
-    claimed = stored(claimed, "claims")
-    turns = {r[LOAD_COLUMN]: r.turn for r in claimed.groupBy(LOAD_COLUMN).agg(F.max("turn").alias("turn")).collect()}
-    for name, key in ENTITY_KEYS.items() if turns else ():
-        built = [
-            spark.read.parquet(_turn(f"{work}/{name}", turn)).where(F.col(LOAD_COLUMN).isin([x for x in turns if turns[x] == turn]))
-            for turn in sorted(set(turns.values()))
-        ]
-        rows = built[0]
-        for more in built[1:]:
-            rows = rows.unionByName(more)
-        own = claimed.where(F.col("owned") & (F.col("table_name") == name)).select("entity_key", F.col(LOAD_COLUMN).alias("_load"))
-        rows = rows.join(own, rows[key].eqNullSafe(own["entity_key"]) & (rows[LOAD_COLUMN] == own["_load"]), "left_semi")
-        warehouse.append_loads(name, rows, [*turns])
+    lines, loads = apply_null_tokens(lines), [*map(export_load_id, export_ids)]
+
+    def joined(lines: DataFrame) -> DataFrame:
+        return ent.join_post_lookup(lines, post_links).withColumn(LOAD_COLUMN, export_load())
+
+    # One row per company page and export: computed once, shared by both entities.
+    winners = stored(ent.company_winners(joined(lines), by=[LOAD_COLUMN]), "company-winners")
+    people = deciding_lines(lines, warehouse.read_with_load("contacts"), loads)
+    # All lines of a post match the same sheet rows, so its first line stands for the others.
+    posts = lines.groupBy("export_id", "postUrl").agg(F.min("row_no").alias("row_no"))
+    built = {
+        "contacts": ent.build_contacts(joined(people), winners=winners, by=[LOAD_COLUMN]),
+        "companies": winners.select(*ent.COMPANY_COLUMNS, LOAD_COLUMN),
+        "posts": ent.build_posts(joined(posts), by=[LOAD_COLUMN]),
+    }
+    for name, key in ENTITY_KEYS.items():
+        rows = owned_rows(built[name], warehouse.read_with_load(name), key, loads)
+        warehouse.append_loads(name, stored(rows, f"new-{name}"), loads)
 
 
 def start_ingest_stream(
-    spark: SparkSession,
-    landing_glob: str,
-    post_links: DataFrame,
-    warehouse: Warehouse,
-    checkpoint: str,
-    state_partitions: int | None = None,
+    spark: SparkSession, landing_glob: str, post_links: DataFrame, warehouse: Warehouse, checkpoint: str
 ):
     """Load every landed export not yet loaded, then stop (available-now trigger).
 
     Key matching is null-safe, so each table holds at most one null-key row
     overall. Exports are taken in rising order, and keys that a higher export
     loaded stay credited to it if a lower one lands later. A run that was cut
-    short is finished by the next. ``checkpoint`` also keeps what the two
-    streams hand over; ``state_partitions`` is how many partitions hold the
-    state, fixed when the stream first runs.
+    short is finished by the next. ``checkpoint`` also keeps which files hold
+    an export's lines.
     """
-    work = f"{checkpoint}/handed-over"
     lines = spark.readStream.schema(ENGAGEMENTS).parquet(landing_glob)
     lines = lines.select("export_id", F.col("_metadata.file_path").alias("file"))
-    build = lines.writeStream.foreachBatch(lambda df, turn: build_batch(df, turn, post_links, warehouse, work))
-    run_until_caught_up(build, f"{checkpoint}/build")
-    tell_held_keys(warehouse, work)
-    shown = spark.readStream.schema(claims.SHOWN).parquet(f"{work}/shown/*")
-    append = claims.key_claims(shown).writeStream.foreachBatch(lambda df, _turn: append_claimed(df, warehouse, work))
-    return run_until_caught_up(append, f"{checkpoint}/append", state_partitions)
+    files = f"{checkpoint}/handed-over/files"
+    writer = lines.writeStream.foreachBatch(lambda df, turn: load_exports(df, turn, post_links, warehouse, files))
+    return run_until_caught_up(writer, f"{checkpoint}/build")
 
 
 def loaded_entities(warehouse: Warehouse) -> DataFrame:

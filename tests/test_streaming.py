@@ -11,7 +11,7 @@ from leadflow.schemas import ENGAGEMENTS
 from leadflow.sources.warehouse import Warehouse
 from leadflow.streaming import alerts, daily, reactions
 from leadflow.streaming import ingest as stream_ingest
-from leadflow.streaming.claims import HELD, owner_after
+from leadflow.streaming.claims import HELD, owned_rows, owner_after
 from tests.builders import GOLDEN_LINKS, engagement_rows, engagements_df, post_links_df
 
 DAY = dt.timedelta(days=1)
@@ -76,6 +76,34 @@ def test_owner_of_a_key():
     assert owner_after("x2", [("seed", HELD, True), ("x1", 1, True)]) == "seed"
 
 
+def test_owners_of_whole_tables(spark):
+    """Exports 1 to 3 are loaded (again); each key's owner is the one that the rule for a single key gives."""
+    loads, cases = ["x1", "x2", "x3"], {}
+    for before in (None, "seed", "x0", "x1", "x2"):
+        for shown in ("1", "2", "12", "23", "123"):
+            cases[f"{before}-{shown}"] = before, [f"x{n}" for n in shown]
+    cases[None] = "x2", ["x1", "x2"]
+    built = spark.createDataFrame([(k, load) for k, (_, shown) in cases.items() for load in shown], "k string, load string")
+    held = spark.createDataFrame([(k, before) for k, (before, _) in cases.items() if before], built.schema)
+    got = {r.k: r.load for r in owned_rows(built, held, "k", loads).collect()}
+    want = {}
+    for k, (before, shown) in cases.items():
+        elsewhere = [(before, HELD, True)] if before in ("seed", "x0") else []
+        want[k] = owner_after(before, elsewhere + [(load, 1, load in shown) for load in loads])
+    assert got == {k: load for k, load in want.items() if load in loads}
+
+
+def test_a_link_that_is_first_a_company_comes_as_contact_later(spark, scratch):
+    # Made-up page: export 1 shows it as a complete company only, export 2 without its followers.
+    page = dict(profileLink="c/x", postUrl="u1", companyName="X Co", companyUrl="c/x")
+    for export_id, row in ((1, page | dict(followersCount="5 followers")), (2, page), (3, page)):
+        engagements_df(spark, engagement_rows([row], export_id=export_id)).write.parquet(f"{scratch}/landing/{export_id}")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    stream_ingest.start_ingest_stream(spark, f"{scratch}/landing/*", post_links_df(spark, GOLDEN_LINKS), wh, f"{scratch}/ck")
+    got = sorted(tuple(r) for r in stream_ingest.loaded_entities(wh).collect())
+    assert got == [("companies", "xco", 1), ("contacts", "c/x", 2), ("posts", "u1", 1)]
+
+
 def test_stored_keys_and_rewritten_tables_are_known(spark, scratch):
     links = post_links_df(spark, GOLDEN_LINKS)
     wh = Warehouse(spark, f"{scratch}/wh")
