@@ -7,7 +7,7 @@ operators here reduce lines to facts with aggregates that combine map-side
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import company_slug, normalize_profile_link
@@ -37,17 +37,40 @@ def reaction_facts(e: DataFrame) -> DataFrame:
     )
 
 
-def sightings(e: DataFrame) -> DataFrame:
-    """What each export shows of a person's reaction to a post: its last line, and the earliest time.
+def partial_facts(e: DataFrame) -> DataFrame:
+    """What the lines ``e`` show of each person's reaction to a post, so that it can be merged with others.
 
-    ``reaction_facts`` gives the same for these rows as for the lines
-    themselves, also when some of them repeat.
+    ``last`` is the last line's position and reaction, ``export_ids`` has every
+    export once. Neither depends on the order or on repeats of the lines.
     """
-    return person_post_lines(e).groupBy("profileLink", "postUrl", "export_id").agg(
-        F.max("row_no").alias("row_no"),
-        F.max_by(F.col("reactionType"), position_struct()).alias("reactionType"),
-        F.min("engaged_at").alias("engaged_at"),
+    return _by_person_and_post(person_post_lines(e)).agg(
+        F.max(F.struct("export_id", "row_no", "reactionType")).alias("last"),
+        F.collect_set("export_id").alias("export_ids"),
+        F.min("engaged_at").alias("first_engaged_at"),
+    ).drop("_h")
+
+
+def merged_facts(parts: DataFrame) -> DataFrame:
+    """The facts, as ``reaction_facts`` gives them, over all lines that went into ``parts``."""
+    merged = _by_person_and_post(parts).agg(
+        F.max("last").alias("last"),
+        F.array_distinct(F.flatten(F.collect_list("export_ids"))).alias("export_ids"),
+        F.min("first_engaged_at").alias("first_engaged_at"),
     )
+    return merged.select(
+        "profileLink",
+        "postUrl",
+        "last.reactionType",
+        F.array_min("export_ids").alias("first_export_id"),
+        F.col("last.export_id").alias("last_export_id"),
+        F.size("export_ids").cast("long").alias("exports"),
+        "first_engaged_at",
+    )
+
+
+def _by_person_and_post(df: DataFrame) -> GroupedData:
+    # Spark sorts for these aggregates. Links all start alike, so their hash goes first: it settles most comparisons.
+    return df.groupBy(F.xxhash64("profileLink", "postUrl").alias("_h"), "profileLink", "postUrl")
 
 
 def post_entry(post_links: DataFrame) -> DataFrame:

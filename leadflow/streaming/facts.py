@@ -1,7 +1,7 @@
 """Reaction facts that last: one per person and post, kept current as exports land.
 
-The table holds what each export shows of a reaction, and the facts are
-aggregates of it that do not depend on order or repeats. An export may thus
+The table holds one fact per person and post for each merge, and merging them
+depends on neither order nor repeats. An export may thus
 arrive in pieces, again, or after later ones, and a replayed batch changes no
 fact. The work for a batch depends on its own size, not on the table's.
 """
@@ -16,30 +16,36 @@ from leadflow.sources.engagements import apply_null_tokens
 from leadflow.sources.warehouse import Warehouse, batch_load_id
 from leadflow.streaming.exports import export_stream, run_until_caught_up
 
-SIGHTINGS = T.StructType(
+LAST_LINE = T.StructType(
     [
-        T.StructField("profileLink", T.StringType()),
-        T.StructField("postUrl", T.StringType()),
         T.StructField("export_id", T.LongType()),
         T.StructField("row_no", T.LongType()),
         T.StructField("reactionType", T.StringType()),
-        T.StructField("engaged_at", T.TimestampType()),
+    ]
+)
+FACTS = T.StructType(
+    [
+        T.StructField("profileLink", T.StringType()),
+        T.StructField("postUrl", T.StringType()),
+        T.StructField("last", LAST_LINE),
+        T.StructField("export_ids", T.ArrayType(T.LongType())),
+        T.StructField("first_engaged_at", T.TimestampType()),
     ]
 )
 
 
 def facts_table(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, {"sightings": SIGHTINGS})
+    return Warehouse(spark, root, {"facts": FACTS})
 
 
 def merge_exports(table: Warehouse, e: DataFrame) -> None:
     """Add the export lines ``e`` to the facts."""
-    table.append("sightings", eg.sightings(e), batch_load_id(), count=False)
+    table.append("facts", eg.partial_facts(e), batch_load_id(), count=False)
 
 
 def stored_facts(table: Warehouse) -> DataFrame:
     """The facts over all exports merged so far."""
-    return eg.reaction_facts(table.read("sightings"))
+    return eg.merged_facts(table.read("facts"))
 
 
 def start_facts_stream(spark: SparkSession, landing_glob: str, table: Warehouse, checkpoint: str):

@@ -52,3 +52,9 @@ def test_facts_do_not_depend_on_arrival(spark, scratch):
         facts.start_facts_stream(spark, f"{scratch}/landing/*", table, f"{scratch}/ck")
     got = {(r.profileLink, r.first_export_id, r.last_export_id, r.exports) for r in facts.stored_facts(table).collect()}
     assert got == {("p/a", 1, 2, 2), ("p/b", 2, 2, 1), ("p/c", 2, 2, 1)}
+
+
+def test_a_merge_stores_one_fact_per_person_and_post(spark, scratch):
+    table = facts.facts_table(spark, f"{scratch}/table")
+    facts.merge_exports(table, lines(spark, 1, "aab").unionByName(lines(spark, 2, "ab")))
+    assert sorted((r.profileLink, sorted(r.export_ids)) for r in table.read("facts").collect()) == [("p/a", [1, 2]), ("p/b", [1, 2])]
