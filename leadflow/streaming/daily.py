@@ -1,78 +1,60 @@
 """Daily distinct people per post, kept current as exports stream in.
 
-Lines of any lateness count, so there is no watermark: the stream keeps the
-distinct (post, day, person) triples in its state store and re-emits the full
-per-(post, day) count table after each export. Each export's table is written
-to its own ``batch=<id>`` folder under the table path and ``read_daily``
-returns the newest one that committed, so an update never deletes the
-previous table and a replayed batch rewrites only its own folder. On a
-cluster the state store should be RocksDB-backed.
+Lines of any lateness count, so every (post, day, person) seen is stored. A
+micro-batch adds those it is the first to show, and how many they are for each
+post and day; a day's figure is the sum of what the batches added. So an update
+writes only what is new, and a batch that is run again takes the place of its
+first try.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadflow.functions.text import utc_date
 from leadflow.sources.engagements import apply_null_tokens
+from leadflow.sources.warehouse import Warehouse
 from leadflow.streaming.exports import export_stream, run_until_caught_up
 
+POST_DAY = [T.StructField("postUrl", T.StringType()), T.StructField("day", T.DateType())]
+TABLES = {
+    "people": T.StructType([*POST_DAY, T.StructField("profileLink", T.StringType())]),
+    "days": T.StructType([*POST_DAY, T.StructField("engagers", T.LongType())]),
+}
 
-def daily_engagers(lines: DataFrame) -> DataFrame:
-    """(postUrl, day, engagers) over lines with post, person and reaction time."""
+
+def daily_people(lines: DataFrame) -> DataFrame:
+    """(postUrl, day, profileLink) of the lines with post, person and reaction time."""
     kept = lines.where(
         F.col("postUrl").isNotNull() & F.col("profileLink").isNotNull() & F.col("engaged_at").isNotNull()
-    ).select("postUrl", utc_date("engaged_at").alias("day"), "profileLink")
-    return (
-        kept.dropDuplicates(["postUrl", "day", "profileLink"])
-        .groupBy("postUrl", "day")
-        .agg(F.count("*").alias("engagers"))
     )
+    return kept.select("postUrl", utc_date("engaged_at").alias("day"), "profileLink")
 
 
-def start_daily_stream(
-    spark: SparkSession,
-    landing_glob: str,
-    table_path: str,
-    checkpoint: str,
-    state_partitions: int | None = None,
-):
-    """Update the stored daily table after each landed export.
-
-    ``state_partitions`` sets how many partitions hold the stream's state
-    (the session's shuffle partition count when omitted). It is fixed when
-    the checkpoint is first created; later restarts keep it.
-    """
-    counts = daily_engagers(apply_null_tokens(export_stream(spark, landing_glob)))
+def add_lines(table: Warehouse, lines: DataFrame, load_id: str) -> None:
+    """Bring the daily table up to date with ``lines``, as its load ``load_id``."""
+    known = table.read("people", exclude_load=load_id).withColumn("known", F.lit(True))
+    seen = daily_people(lines).withColumn("known", F.lit(False)).unionByName(known)
+    new = seen.groupBy("postUrl", "day", "profileLink").agg(F.max("known").alias("known")).where(~F.col("known"))
+    table.append("people", new, load_id, count=False)
+    added = table.load_rows("people", load_id).groupBy("postUrl", "day").agg(F.count("*").alias("engagers"))
+    table.append("days", added, load_id, count=False)
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:012d}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write)
-    if state_partitions is None:
-        return run_until_caught_up(writer, checkpoint)
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return run_until_caught_up(writer, checkpoint)
-    finally:
-        spark.conf.set(key, before)
+def start_daily_stream(spark: SparkSession, landing_glob: str, table_path: str, checkpoint: str):
+    """Update the stored daily table with every export landed since the last run, then stop."""
+    table = Warehouse(spark, table_path, TABLES)
+    writer = export_stream(spark, landing_glob).writeStream.foreachBatch(
+        lambda batch, batch_id: add_lines(table, apply_null_tokens(batch), f"b{batch_id:015d}")
+    )
+    return run_until_caught_up(writer, checkpoint)
 
 
 def read_daily(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored daily table: the newest committed batch folder."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = sorted(
-        status.getPath().getName()
-        for status in fs.listStatus(root)
-        if status.isDirectory()
-        and status.getPath().getName().startswith("batch=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-    )
-    if not batches:
+    """The stored daily table (postUrl, day, engagers)."""
+    table = Warehouse(spark, table_path, TABLES)
+    if table.is_empty("days"):
         raise FileNotFoundError(f"no committed daily table under {table_path}")
-    return spark.read.parquet(f"{table_path}/{batches[-1]}")
+    return table.read("days").groupBy("postUrl", "day").agg(F.sum("engagers").alias("engagers"))

@@ -133,6 +133,15 @@ def test_daily_stream_restart(spark, scratch):
                    ("u1", "2026-03-31"): 1}
 
 
+def test_daily_table_grows_by_new_people_only(spark, scratch):
+    table = Warehouse(spark, f"{scratch}/daily", daily.TABLES)
+    for load_id, people in (("b1", "ab"), ("b2", "bc"), ("b2", "bc"), ("b3", "a")):
+        rows = engagement_rows([dict(profileLink=p, postUrl="u1", engaged_at=T0) for p in people])
+        daily.add_lines(table, engagements_df(spark, rows), load_id)
+    assert sorted(r.profileLink for r in table.read("people").collect()) == ["a", "b", "c"]
+    assert [r.engagers for r in daily.read_daily(spark, f"{scratch}/daily").collect()] == [3]
+
+
 def test_reactions_stream_restart(spark, scratch):
     table = reactions.reactions_table(spark, f"{scratch}/table")
     land(spark, f"{scratch}/landing", 1)
