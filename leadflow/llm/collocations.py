@@ -13,6 +13,8 @@ anything is shuffled:
    first occurrence in the task gives the words, all others are compared with
    them, and phrases are counted again by their words. So phrases that share a
    fingerprint by accident are told apart, and only frequent ones become text.
+   Most tasks meet most frequent phrases, so this read has a few tasks for each
+   core, however large the table is: more would repeat every phrase more often.
 
 What is frequent reaches the tasks as a table of bits of fixed size. If very
 many phrases are frequent the table lets more through, which costs time but
@@ -53,6 +55,8 @@ SLICE_BYTES = 1 << 21
 HELD = 1 << 20
 #: Phrases that a task holds as text.
 HELD_PHRASES = 1 << 19
+#: Tasks for each core that count phrases by their words.
+TASKS_PER_CORE = 2
 #: Base of the polynomial, odd so that it has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -190,6 +194,34 @@ def same_added_up(tables: list[pa.Table]) -> pa.Table:
     return total.select([*PHRASE[:3], "n_sum"]).rename_columns(PHRASE)
 
 
+def tallied_phrases(docs: DataFrame, frequent: FrequentTable) -> DataFrame:
+    """(lang, size, phrase, n) of the ``frequent`` phrases, counted in each task; size 0 is the number of words."""
+
+    def by_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, tables, new = [], [], 0
+        for part in slices(batches):
+            found = [(0, pa.array([""]), np.array([len(part.ids)]))]
+            for size in range(1, LONGEST + 1):
+                found += [(size, *more) for more in spelled(part, size, frequent.holds)]
+            for size, phrases, n in found:
+                columns = [pa.array([part.lang] * len(n)), pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(n)]
+                tables.append(pa.table(columns, PHRASE))
+                new += len(n)
+            if new > HELD_PHRASES // 2:
+                every = same_added_up(total + tables)
+                if len(every) > HELD_PHRASES:
+                    # Those found most often will be found again, so they stay.
+                    often = pc.greater(every["n"], pc.quantile(every["n"], 0.5)[0])
+                    yield from every.filter(pc.invert(often)).to_batches()
+                    every = every.filter(often)
+                total, tables, new = [every], [], 0
+        if total or tables:
+            yield from same_added_up(total + tables).to_batches()
+
+    tasks = TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    return docs.select("text", "lang").coalesce(tasks).mapInArrow(by_words, "lang string, size int, phrase string, n long")
+
+
 def phrase_counts(docs: DataFrame, least: int = FREQUENT) -> DataFrame:
     """(lang, size, phrase, f) of all phrases that occur ``least`` times or more; size 0 is the number of words."""
 
@@ -210,28 +242,7 @@ def phrase_counts(docs: DataFrame, least: int = FREQUENT) -> DataFrame:
             yield prints[np.logical_and.reduce([pair[at + i] for i in range(size - 1)])]
 
     frequent = FrequentTable(few.unionByName(frequent_fingerprints(docs, long, least)))
-
-    def by_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, held = [], 0
-        for part in slices(batches):
-            found = [(0, pa.array([""]), np.array([len(part.ids)]))]
-            for size in range(1, LONGEST + 1):
-                found += [(size, *more) for more in spelled(part, size, frequent.holds)]
-            for size, phrases, n in found:
-                columns = [pa.array([part.lang] * len(n)), pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(n)]
-                tables.append(pa.table(columns, PHRASE))
-                held += len(n)
-            if held > HELD_PHRASES:
-                tables = [same_added_up(tables)]
-                held = len(tables[0])
-                if held > HELD_PHRASES // 2:
-                    yield from tables[0].to_batches()
-                    tables, held = [], 0
-        if held:
-            yield from same_added_up(tables).to_batches()
-
-    counts = docs.select("text", "lang").mapInArrow(by_words, "lang string, size int, phrase string, n long")
-    counts = counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("f"))
+    counts = tallied_phrases(docs, frequent).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("f"))
     return stored(counts.where((F.col("f") >= least) | (F.col("size") == 0)), "phrases")
 
 

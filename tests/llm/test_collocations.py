@@ -59,6 +59,28 @@ def test_same_as_by_counting(documents):
         assert {tuple(r) for r in got} == by_counting([r[1:3] for r in rows], 20, reported)
 
 
+def test_phrases_are_not_repeated_by_every_part_of_a_table(documents, spark):
+    """A table in many parts gives each frequent phrase once for each of a few tasks, not once for each part."""
+    docs = documents([(i, "one two three", "en", None) for i in range(2000)]).repartition(100)
+    prints = [int(p) for size in (1, 2, 3) for p in collocations.Slice("en", b"one two three").phrases(size)[1].view(np.int64)]
+    frequent = collocations.FrequentTable(spark.createDataFrame([(p,) for p in prints], "print long"))
+    tallied = collocations.tallied_phrases(docs, frequent)
+    tasks = collocations.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert tallied.where("phrase = 'one two'").count() <= tasks < 100
+    assert {tuple(r) for r in tallied.groupBy("size", "phrase").sum("n").collect()} == {
+        (0, "", 6000), (1, "one", 2000), (1, "two", 2000), (1, "three", 2000),
+        (2, "one two", 2000), (2, "two three", 2000), (3, "one two three", 2000),
+    }
+
+
+def test_more_phrases_than_a_task_holds(documents, monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_PHRASES", 40)
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 500)
+    rows = made_up_rows()
+    got = collocations.collocations(documents(rows), 20, 2000).collect()
+    assert {tuple(r) for r in got} == by_counting([r[1:3] for r in rows], 20, 2000)
+
+
 def test_equal_fingerprints_are_told_apart(monkeypatch):
     """With fingerprints of three bits nearly all phrases collide; the counts stay right."""
     exact = collocations.mixed
